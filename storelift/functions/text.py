@@ -17,6 +17,15 @@ def strip_text(col: Column | str) -> Column:
     return F.regexp_replace(_c(col), r"(?U)^\s+|\s+$", "")
 
 
+# White space removed by ``trim_cell``: ASCII white space and the no-break space.
+CELL_SPACE = " \t\n\r\x0b\x0c\u00a0"
+
+
+def trim_cell(col: Column | str) -> Column:
+    """Trim surrounding white space without a regular expression (cheap inside array lambdas)."""
+    return F.trim(_c(col), F.lit(CELL_SPACE))
+
+
 def underscore_spaces(col: Column | str) -> Column:
     """Replace each run of white space by a single ``_``."""
     return F.regexp_replace(_c(col), r"(?U)\s+", "_")
