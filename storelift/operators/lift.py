@@ -10,13 +10,36 @@ from pyspark.sql import functions as F
 from storelift.functions.numeric import percent_change
 
 
-def _period(rates: DataFrame, period: str, prefix: str) -> DataFrame:
-    return rates.filter(F.col("period") == period).select(
-        "campaign_id", "store_id", F.col("avg_sales").alias(prefix), F.col("total_sales").alias(f"{prefix}_total"))
-
-
-def _with_arms(df: DataFrame, arms: DataFrame) -> DataFrame:
-    return df.join(arms, ["campaign_id", "store_id"])
+def store_periods(rates: DataFrame, arms: DataFrame) -> DataFrame:
+    """One row per assigned store: campaign and history rates and totals side by side, with its arm."""
+    is_cur = F.col("period") == "campaign"
+    is_hist = F.col("period") == "history"
+    wide = rates.groupBy("campaign_id", "store_id").agg(
+        F.max(F.when(is_cur, F.col("avg_sales"))).alias("cur"), F.max(F.when(is_cur, F.col("total_sales"))).alias("cur_total"),
+        F.max(F.when(is_hist, F.col("avg_sales"))).alias("hist"),
+        F.max(F.when(is_hist, F.col("total_sales"))).alias("hist_total"))
+    return wide.join(arms, ["campaign_id", "store_id"])
+
+
+def store_lifts(periods: DataFrame) -> DataFrame:
+    """All three lifts of every test store from one pass over ``store_periods``.
+
+    incremental: 100·((cur − hist) − D)/D, D = control's mean cur − mean hist,
+    stores with both periods only; running rate: 100·(cur − C)/C, C =
+    control's mean cur; historical: 100·(cur − hist)/hist.
+    """
+    both = F.col("cur").isNotNull() & F.col("hist").isNotNull()
+    control = F.col("group_name") == "control"
+    per_campaign = periods.groupBy("campaign_id").agg(
+        (F.avg(F.when(control & both, F.col("cur"))) - F.avg(F.when(control & both, F.col("hist")))).alias("_d"),
+        F.avg(F.when(control & F.col("cur").isNotNull(), F.col("cur"))).alias("_c"))
+    test = periods.filter(F.col("group_name") == "test").join(per_campaign, "campaign_id", "left")
+    change = F.col("cur") - F.col("hist")
+    return test.select(
+        "campaign_id", "store_id", "cur", "hist", "cur_total", "hist_total", change.alias("change"),
+        F.when(both, F.try_divide(F.lit(100.0) * (change - F.col("_d")), F.col("_d"))).alias("incremental_lift"),
+        F.when(F.col("cur").isNotNull(), percent_change(F.col("cur"), F.col("_c"))).alias("running_rate_lift"),
+        F.when(both, percent_change(F.col("cur"), F.col("hist"))).alias("historical_lift"))
 
 
 def incremental_lift(rates: DataFrame, arms: DataFrame) -> DataFrame:
@@ -25,33 +48,37 @@ def incremental_lift(rates: DataFrame, arms: DataFrame) -> DataFrame:
     Only stores with both periods count, in both arms. The sign flips when
     control declines, as the business definition has it.
     """
-    both = _with_arms(_period(rates, "campaign", "cur").join(_period(rates, "history", "hist"),
-                                                             ["campaign_id", "store_id"]), arms)
-    control = (both.filter(F.col("group_name") == "control").groupBy("campaign_id")
-               .agg((F.avg("cur") - F.avg("hist")).alias("_d")))
-    test = both.filter(F.col("group_name") == "test").join(control, "campaign_id", "left")
-    change = F.col("cur") - F.col("hist")
-    return test.select("campaign_id", "store_id", "cur", "hist", "cur_total", "hist_total",
-                       change.alias("change"),
-                       F.try_divide(F.lit(100.0) * (change - F.col("_d")), F.col("_d")).alias("lift"))
+    lifts = store_lifts(store_periods(rates, arms))
+    return lifts.filter(F.col("cur").isNotNull() & F.col("hist").isNotNull()).select(
+        "campaign_id", "store_id", "cur", "hist", "cur_total", "hist_total", "change",
+        F.col("incremental_lift").alias("lift"))
 
 
 def running_rate_lift(rates: DataFrame, arms: DataFrame) -> DataFrame:
     """Per test store: 100·(cur − C)/C, C the control arm's mean campaign rate."""
-    cur = _with_arms(_period(rates, "campaign", "cur"), arms)
-    control = cur.filter(F.col("group_name") == "control").groupBy("campaign_id").agg(F.avg("cur").alias("_c"))
-    test = cur.filter(F.col("group_name") == "test").join(control, "campaign_id", "left")
-    return test.select("campaign_id", "store_id", "cur", "cur_total",
-                       percent_change(F.col("cur"), F.col("_c")).alias("lift"))
+    lifts = store_lifts(store_periods(rates, arms))
+    return lifts.filter(F.col("cur").isNotNull()).select(
+        "campaign_id", "store_id", "cur", "cur_total", F.col("running_rate_lift").alias("lift"))
 
 
 def historical_lift(rates: DataFrame, arms: DataFrame) -> DataFrame:
     """Per test store with both periods: 100·(cur − hist)/hist."""
-    both = _with_arms(_period(rates, "campaign", "cur").join(_period(rates, "history", "hist"),
-                                                             ["campaign_id", "store_id"]), arms)
-    return both.filter(F.col("group_name") == "test").select(
-        "campaign_id", "store_id", "cur", "hist", "cur_total", "hist_total",
-        percent_change(F.col("cur"), F.col("hist")).alias("lift"))
+    lifts = store_lifts(store_periods(rates, arms))
+    return lifts.filter(F.col("cur").isNotNull() & F.col("hist").isNotNull()).select(
+        "campaign_id", "store_id", "cur", "hist", "cur_total", "hist_total", F.col("historical_lift").alias("lift"))
+
+
+def lift_by_type(rates: DataFrame, arms: DataFrame, lift_types: DataFrame) -> DataFrame:
+    """Each campaign's store lifts by its own lift type (campaign_id, lift_type); other types give no rows."""
+    lifts = store_lifts(store_periods(rates, arms)).join(F.broadcast(lift_types), "campaign_id")
+    kind = F.col("lift_type")
+    both = F.col("cur").isNotNull() & F.col("hist").isNotNull()
+    keep = (((kind == "incremental lift") & both) | ((kind == "running rate lift") & F.col("cur").isNotNull())
+            | ((kind == "historical lift") & both))
+    lift = (F.when(kind == "incremental lift", F.col("incremental_lift"))
+            .when(kind == "running rate lift", F.col("running_rate_lift"))
+            .when(kind == "historical lift", F.col("historical_lift")))
+    return lifts.filter(keep).select("campaign_id", "store_id", "cur", lift.alias("lift"))
 
 
 def lift_histogram(lifts: DataFrame, bins: int = 10) -> DataFrame:

@@ -65,8 +65,9 @@ def similar_pairs(values: DataFrame, vocabulary: DataFrame, threshold: float = 7
     """
     slack = 1.0 - threshold / 100.0
     ratio = slack / (1.0 - slack) if slack < 1 else 1.0
-    v = values.select("value").distinct().filter(F.length("value") > 0)
-    c = vocabulary.select("candidate").distinct().filter(F.length("candidate") > 0)
+    # Both vocabularies are read by both cut directions; keep the distinct texts once.
+    v = values.select("value").distinct().filter(F.length("value") > 0).cache()
+    c = vocabulary.select("candidate").distinct().filter(F.length("candidate") > 0).cache()
     lengths = segment_lengths(threshold)
     pairs = []
     for short_df, short_col, long_df, long_col, strict in ((v, "value", c, "candidate", False),

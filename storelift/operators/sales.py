@@ -50,7 +50,9 @@ def campaign_sales(campaigns: DataFrame, sales: DataFrame, keep_zero: bool = Fal
             rows = rows.filter(F.col("retailer").isin(bounds["chains"]))
     if not keep_zero:
         rows = rows.filter(F.col("sales_dollars").isNull() | (F.col("sales_dollars") != 0))
-    spans = broadcast_if_small(spans)
+    # The span table has two rows per campaign; the count above proves its size.
+    if bounds["n"] <= 1_000_000:
+        spans = F.broadcast(spans)
     s, p = rows.alias("s"), spans.alias("p")
     joined = s.join(
         p,

@@ -41,15 +41,8 @@ def _labelled(t: Tables) -> DataFrame:
 
 def _lift_of_type(t: Tables) -> DataFrame:
     """Each campaign's store lifts by its own lift type; unknown types give no rows."""
-    rates, arms = _rates(t), _arms(t)
-    chosen = []
-    for name, frame in (("incremental lift", lift_ops.incremental_lift(rates, arms)),
-                        ("running rate lift", lift_ops.running_rate_lift(rates, arms)),
-                        ("historical lift", lift_ops.historical_lift(rates, arms))):
-        chosen.append(frame.select("campaign_id", "store_id", "cur", "lift").withColumn("lift_type", F.lit(name)))
-    all_lifts = chosen[0].unionByName(chosen[1]).unionByName(chosen[2])
     kinds = t.campaigns.select("campaign_id", "lift_type").filter(F.col("lift_type").isin(*LIFT_TYPES))
-    return all_lifts.join(F.broadcast(kinds), ["campaign_id", "lift_type"], "left_semi").drop("lift_type")
+    return lift_ops.lift_by_type(_rates(t), _arms(t), kinds)
 
 
 # ---------------------------------------------------------------- jobs
