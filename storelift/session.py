@@ -60,3 +60,27 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     if path.startswith("file:"):
         os.makedirs(path[len("file:"):], exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the package importable in Python workers (once per application).
+
+    Clusters that install the package on every node need nothing; otherwise
+    the package is zipped into the shared scratch folder and added with
+    ``addPyFile``, which serves it to executors from the Spark driver.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = scratch_dir(spark, "pyfiles")
+    local = target[len("file:"):] if target.startswith("file:") else target
+    archive = shutil.make_archive(os.path.join(local, "storelift"), "zip", os.path.dirname(package_dir), "storelift")
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
