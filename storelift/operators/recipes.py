@@ -1,12 +1,25 @@
-"""Recipe variables: small expressions over named values, evaluated as Spark SQL."""
+"""Recipes: JSON lists of column and table steps, and small expressions over recipe variables.
+
+A recipe is plain JSON:
+  {"metadata": [{"id": "week", "from": "period", "steps": [{"function": ..., ...}]}],
+   "steps": [{"function": "rename_headers", "rename": {...}}, ...]}
+Metadata chains turn one metadata cell per table into a column; table steps
+transform the table in order. Keys starting with "_comment" are ignored.
+Expressions are Spark SQL in which ``$name`` refers to a variable.
+"""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storelift.functions.dates import parse_date
+from storelift.functions.text import replace_pattern, strip_text
+from storelift.operators import columns as ops
+
 VARIABLE = re.compile(r"\$(\w+)")
 
 
@@ -23,3 +36,80 @@ def derive_value(expression: str, variables: dict[str, str]) -> Column:
         return "`" + variables[name].replace("`", "``") + "`"
 
     return F.expr(VARIABLE.sub(column_of, expression))
+
+
+def _args(step: dict) -> dict:
+    return {k: v for k, v in step.items() if k != "function" and not k.startswith("_comment")}
+
+
+TABLE_STEPS: dict[str, Callable[..., DataFrame]] = {
+    "rename_headers": lambda df, rename, ignorecase=False: ops.rename_columns(df, rename, ignorecase),
+    "filter_and_order_columns": lambda df, columns: ops.select_columns(df, columns),
+    "copy_columns": lambda df, columns_to_copy: ops.copy_columns(df, columns_to_copy),
+    "change_datatype": lambda df, dtype, strict=False: ops.cast_columns(df, dtype, strict),
+    "split_to_columns": lambda df, column_to_split, column_names, separator=":", drop_original=True:
+        ops.split_column(df, column_to_split, column_names, separator, drop_original),
+    "concatenate_values_to_column": lambda df, column_name, string, new_column_name=None, sep="_", location="prefix":
+        ops.affix_column(df, column_name, string, new_column_name, sep, location),
+    "strip_df": lambda df, column_names: ops.strip_columns(df, column_names),
+    "regex_replace_df": lambda df, column_name, pattern, replacement, case=False, regex=True, new_column_name=None:
+        ops.replace_in_column(df, column_name, pattern, replacement, not case, not regex, new_column_name),
+    "filter_query": lambda df, expr: ops.filter_rows(df, expr),
+    "convert_column_to_date": lambda df, column_name, date_format, new_column_name=None:
+        ops.to_date_column(df, column_name, date_format, new_column_name),
+    "add_end_of_week": lambda df, date_column, output_column="week", day="sat":
+        ops.add_week_end(df, date_column, output_column, day),
+    "standardize_column_names": lambda df: ops.standardize_names(df),
+    "standardize_dataframe": lambda df: ops.standardize_table(df),
+    "get_dataframe_with_standard_length_zipcode": lambda df, zipcode_actual="zipcode", zipcode_standard=None, size=5:
+        ops.standardize_zip_column(df, zipcode_actual, zipcode_standard, size),
+    "read_sql": lambda df, sql, table_name="df": _sql_step(df, sql, table_name),
+}
+
+META_STEPS: dict[str, Callable] = {
+    "regex_replace": lambda col, pattern, replacement, case=False: replace_pattern(col, pattern, replacement, not case),
+    "strip": lambda col: strip_text(col),
+    "get_date": lambda col, date_format: parse_date(col, date_format),
+    "convert_to_int": lambda col: col.try_cast("int"),
+    "convert_to_float": lambda col: col.try_cast("double"),
+}
+
+
+def _sql_step(df: DataFrame, sql: str, table_name: str) -> DataFrame:
+    df.createOrReplaceTempView(table_name)
+    return df.sparkSession.sql(sql)
+
+
+def apply_recipe(table: DataFrame, recipe: dict, metadata: DataFrame | None = None,
+                 keys: Sequence[str] = ("file_path", "sheet_key", "table_no")) -> DataFrame:
+    """Run a recipe over a table whose rows carry ``keys``.
+
+    ``metadata`` holds (keys…, meta_id, value) cells; each metadata chain
+    reads one cell, applies its steps (or an ``expression`` over earlier
+    chains' values) and becomes a column joined on ``keys``. Table steps then
+    run in order. Unknown steps raise.
+    """
+    chains = recipe.get("metadata", [])
+    if chains:
+        if metadata is None:
+            raise ValueError("the recipe has metadata chains but no metadata cells were given")
+        cells = sorted({c["from"] for c in chains if "from" in c})
+        wide = metadata.groupBy(*keys).pivot("meta_id", cells).agg(F.first("value"))
+        for chain in chains:
+            if "expression" in chain:
+                value = derive_value(chain["expression"], {c["id"]: c["id"] for c in chains})
+            else:
+                value = F.col(chain["from"])
+                for step in chain.get("steps", []):
+                    name = step["function"]
+                    if name not in META_STEPS:
+                        raise KeyError(f"unknown metadata step {name}")
+                    value = META_STEPS[name](value, **_args(step))
+            wide = wide.withColumn(chain["id"], value)
+        table = table.join(wide.select(*keys, *[c["id"] for c in chains]), list(keys), "left")
+    for step in recipe.get("steps", []):
+        name = step["function"]
+        if name not in TABLE_STEPS:
+            raise KeyError(f"unknown table step {name}")
+        table = TABLE_STEPS[name](table, **_args(step))
+    return table
