@@ -22,3 +22,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
 def with_sheet_key(df: DataFrame) -> DataFrame:
     """Add ``sheet_key``: the sheet name, '' for CSV files, usable as an equi-join key."""
     return df.withColumn("sheet_key", F.coalesce(F.col("sheet"), F.lit("")))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin an input with fewer partitions than the cluster's parallelism.
+
+    Small inputs (one Parquet row group) otherwise run every row-local step
+    in one task; inputs already split widely are returned unchanged.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(parallelism) if df.rdd.getNumPartitions() < parallelism else df
+
+
+def per_campaign(df: DataFrame) -> DataFrame:
+    """Broadcast hint for an aggregate with one row per campaign (bounded by the campaign table)."""
+    return F.broadcast(df)

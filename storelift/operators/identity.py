@@ -10,8 +10,7 @@ from storelift.functions.text import strip_text
 from storelift.operators.reports import TIME_CELL, table_rows
 
 
-def _matches(brands_col: str, text):
-    return F.filter(brands_col, lambda b: F.regexp_like(text, F.concat(F.lit("(?i)"), b["brand_regex"])))
+MAX_BRANDS = 10_000
 
 
 def identify_files(tables: DataFrame, rows: DataFrame, brands: DataFrame) -> DataFrame:
@@ -22,18 +21,30 @@ def identify_files(tables: DataFrame, rows: DataFrame, brands: DataFrame) -> Dat
     from the file name; otherwise it is an error. The chain is the path
     segment after the client's. Dates span the 'Time:Week Ending MM-DD-YY'
     cells and the 'Week Ending' column. On error the identity is null.
+
+    The brand dictionary is a small configuration table (at most
+    ``MAX_BRANDS`` rows); its patterns become literal expressions, so each is
+    compiled once per task, and one combined pattern skips rows naming no brand.
     """
-    # The brand dictionary is a small dimension, carried on every row as one array.
-    dictionary = brands.select(F.collect_list(F.struct("brand", "client", "brand_regex"))).scalar()
-    g = rows.withColumn("_dict", dictionary)
-    hit = F.array_distinct(F.transform(
-        F.filter("_dict", lambda b: F.exists("cells", lambda c: F.regexp_like(c, F.concat(F.lit("(?i)"), b["brand_regex"])))),
-        lambda b: b["brand"]))
-    first_hits = (g.withColumn("_hit", hit).filter(F.size("_hit") > 0)
+    dictionary = brands.select("brand", "client", "brand_regex").limit(MAX_BRANDS + 1).collect()
+    if len(dictionary) > MAX_BRANDS:
+        raise ValueError(f"brand dictionary larger than {MAX_BRANDS} rows")
+    joined = F.concat_ws("\u0001", "cells")
+    any_brand = "(?i)(" + "|".join(f"(?:{b['brand_regex']})" for b in dictionary) + ")" if dictionary else "$^"
+    def found_by(pattern: str):
+        return lambda c: c.rlike("(?i)" + pattern)
+
+    hits = F.array_compact(F.array(*[
+        F.when(F.exists("cells", found_by(b["brand_regex"])), F.lit(b["brand"])) for b in dictionary])) \
+        if dictionary else F.array().cast("array<string>")
+    first_hits = (rows.filter(joined.rlike(any_brand)).withColumn("_hit", F.array_distinct(hits))
+                  .filter(F.size("_hit") > 0)
                   .groupBy("file_path").agg(F.min_by("_hit", F.struct("sheet_key", "row_no")).alias("_row_brands")))
-    files = rows.select("file_path").distinct().withColumn("_dict", dictionary)
+    files = rows.select("file_path").distinct()
     name = F.regexp_extract("file_path", r"[^/]*$", 0)
-    files = files.withColumn("_name_brands", F.transform(_matches("_dict", name), lambda b: b["brand"]))
+    name_hits = F.array_compact(F.array(*[F.when(name.rlike("(?i)" + b["brand_regex"]), F.lit(b["brand"]))
+                                          for b in dictionary])) if dictionary else F.array().cast("array<string>")
+    files = files.withColumn("_name_brands", F.array_distinct(name_hits))
     time_dates = (rows.filter(F.col("_first").rlike(TIME_CELL))
                   .select("file_path", F.to_date(F.try_to_timestamp(F.regexp_extract("_first", TIME_CELL, 1),
                                                                     F.lit("MM-dd-yy"))).alias("_d")))
@@ -47,7 +58,9 @@ def identify_files(tables: DataFrame, rows: DataFrame, brands: DataFrame) -> Dat
     brand = (F.when(F.size(F.coalesce("_row_brands", F.array())) == 1, F.col("_row_brands")[0])
              .when(F.size("_name_brands") == 1, F.col("_name_brands")[0]))
     out = out.withColumn("_brand", brand)
-    client = F.try_element_at(F.filter("_dict", lambda b: b["brand"] == F.col("_brand")), F.lit(1))["client"]
+    clients = {b["brand"]: b["client"] for b in dictionary}
+    client = F.element_at(F.create_map(*[F.lit(x) for kv in clients.items() for x in kv]), F.col("_brand")) \
+        if clients else F.lit(None).cast("string")
     segments = F.split("file_path", "/")
     chain = F.try_element_at(segments, (F.array_position(segments, client) + 1).cast("int"))
     error = (F.when(F.col("_brand").isNull() & (F.size("_name_brands") > 1), F.lit("several brands match"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelift.functions.numeric import percent_change
+from storelift.operators.common import per_campaign
 
 
 def store_periods(rates: DataFrame, arms: DataFrame) -> DataFrame:
@@ -30,10 +31,10 @@ def store_lifts(periods: DataFrame) -> DataFrame:
     """
     both = F.col("cur").isNotNull() & F.col("hist").isNotNull()
     control = F.col("group_name") == "control"
-    per_campaign = periods.groupBy("campaign_id").agg(
+    control = periods.groupBy("campaign_id").agg(
         (F.avg(F.when(control & both, F.col("cur"))) - F.avg(F.when(control & both, F.col("hist")))).alias("_d"),
         F.avg(F.when(control & F.col("cur").isNotNull(), F.col("cur"))).alias("_c"))
-    test = periods.filter(F.col("group_name") == "test").join(per_campaign, "campaign_id", "left")
+    test = periods.filter(F.col("group_name") == "test").join(per_campaign(control), "campaign_id", "left")
     change = F.col("cur") - F.col("hist")
     return test.select(
         "campaign_id", "store_id", "cur", "hist", "cur_total", "hist_total", change.alias("change"),
@@ -92,13 +93,13 @@ def lift_histogram(lifts: DataFrame, bins: int = 10) -> DataFrame:
         raw = F.floor(F.lit(bins) * (F.col(x) - F.col(lo)) / (F.col(hi) - F.col(lo))) + 1
         return F.when(F.col(hi) == F.col(lo), F.lit(1)).otherwise(F.least(F.lit(bins), raw)).cast("int")
 
-    binned = rows.join(stats, "campaign_id").select(
+    binned = rows.join(per_campaign(stats), "campaign_id").select(
         "campaign_id", bin_of("lift", "_lmin", "_lmax").alias("lift_bin"), bin_of("cur", "_cmin", "_cmax").alias("cur_bin"))
     counts = binned.groupingSets(
         [["campaign_id", "lift_bin", "cur_bin"], ["campaign_id", "lift_bin"], ["campaign_id", "cur_bin"],
          ["campaign_id"]],
         "campaign_id", "lift_bin", "cur_bin").agg(F.count("*").alias("stores"))
-    return counts.join(stats.select("campaign_id", "mean_lift", "mean_cur"), "campaign_id").select(
+    return counts.join(per_campaign(stats.select("campaign_id", "mean_lift", "mean_cur")), "campaign_id").select(
         "campaign_id", "lift_bin", "cur_bin", "stores", "mean_lift", "mean_cur")
 
 
@@ -117,6 +118,7 @@ def lift_density(lifts: DataFrame, points: int = 200) -> DataFrame:
     # One row per store and grid point: linear in stores, the grid is a fixed parameter.
     pairs = rows.select("campaign_id", "lift").join(grid.select("campaign_id", "point_no", "x", "_n", "_h"),
                                                     "campaign_id")
+    # The grid is campaigns × points, a fixed multiple of the campaign table.
     kernel = F.exp(-F.pow(F.col("x") - F.col("lift"), 2) / (F.lit(2.0) * F.pow(F.col("_h"), 2)))
     return (pairs.groupBy("campaign_id", "point_no", "x", "_n", "_h").agg(F.sum(kernel).alias("_k"))
             .select("campaign_id", F.col("point_no").cast("int").alias("point_no"), "x",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from storelift.functions.dates import parse_date
 from storelift.functions.text import (bad_money, parse_money, parse_number, standard_column_name_expr,
                                       standard_zip, strip_text, trim_cell)
-from storelift.operators.common import with_sheet_key
+from storelift.operators.common import spread, with_sheet_key
 from storelift.operators.scan import running_max, running_sum
 from storelift.operators.stores import with_standard_ids
 
@@ -34,7 +34,7 @@ def classify_rows(grid: DataFrame) -> DataFrame:
     Blocks are maximal runs of non-blank rows: the running count of blank
     rows up to each row.
     """
-    rows = (with_sheet_key(grid)
+    rows = (with_sheet_key(spread(grid))
             .withColumn("_filled", F.size(F.filter("cells", _nonempty)))
             .withColumn("_first", F.try_element_at(F.filter("cells", _nonempty), F.lit(1))))
     return running_sum(rows, FILE_KEYS, "row_no", (F.col("_filled") == 0).cast("long"), "_block")

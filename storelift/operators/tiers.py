@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelift.operators.common import per_campaign
+
 K_START = 0.10
 K_STEP = 0.01
 
@@ -45,7 +47,7 @@ def tier_stores(lifts: DataFrame, lower_limit: float = 0.5, upper_limit: float =
         raise ValueError("limits must lie in (0, 1]")
     v = F.col(value)
     stats = lifts.filter(v.isNotNull()).groupBy(by).agg(F.avg(value).alias("_m"), F.stddev_pop(value).alias("_sd"))
-    base = lifts.join(stats, by, "left").withColumn("_side", F.when(v < F.col("_m"), "lower").otherwise("upper"))
+    base = lifts.join(per_campaign(stats), by, "left").withColumn("_side", F.when(v < F.col("_m"), "lower").otherwise("upper"))
     steps = (base.filter(v.isNotNull() & (F.col("_sd") > 0))
              .withColumn("_step", _first_step(F.abs(v - F.col("_m")) / F.col("_sd")))
              .withColumn("_limit", F.when(F.col("_side") == "lower", F.lit(lower_limit)).otherwise(F.lit(upper_limit))))
@@ -54,7 +56,7 @@ def tier_stores(lifts: DataFrame, lower_limit: float = 0.5, upper_limit: float =
     cuts = _cut_steps(steps, [by, "_side"], "_limit", "_side_n")
     edges = cuts.groupBy(by).agg(F.max(F.when(F.col("_side") == "lower", F.col("_cut"))).alias("_cut_lo"),
                                  F.max(F.when(F.col("_side") == "upper", F.col("_cut"))).alias("_cut_hi"))
-    out = base.join(edges, by, "left")
+    out = base.join(per_campaign(edges), by, "left")
     step = _first_step(F.abs(v - F.col("_m")) / F.col("_sd"))
     own_cut = F.when(F.col("_side") == "lower", F.col("_cut_lo")).otherwise(F.col("_cut_hi"))
     high = F.when(v.isNull(), F.lit(False)).when(F.col("_sd") == 0, F.lit(True)).otherwise(
@@ -74,12 +76,12 @@ def tier_stores_symmetric(lifts: DataFrame, threshold: float = 0.5, by: str = "c
     v = F.col(value)
     stats = lifts.filter(v.isNotNull()).groupBy(by).agg(
         F.avg(value).alias("_m"), F.stddev_pop(value).alias("_sd"), F.count("*").alias("_n"))
-    base = lifts.join(stats, by, "left")
+    base = lifts.join(per_campaign(stats), by, "left")
     steps = (base.filter(v.isNotNull() & (F.col("_sd") > 0))
              .withColumn("_step", _first_step(F.abs(v - F.col("_m")) / F.col("_sd")))
              .withColumn("_limit", F.lit(threshold)))
     cuts = _cut_steps(steps, [by], "_limit", "_n")
-    out = base.join(cuts, by, "left")
+    out = base.join(per_campaign(cuts), by, "left")
     step = _first_step(F.abs(v - F.col("_m")) / F.col("_sd"))
     high = F.when(v.isNull(), F.lit(False)).when(F.col("_sd") == 0, F.lit(True)).otherwise(
         F.coalesce(step <= F.col("_cut"), F.lit(False)))
