@@ -15,6 +15,7 @@ from storelift.operators import sales as sales_ops
 from storelift.operators import tiers as tier_ops
 from storelift.plans.sql_parts import (ARMS_CTE, CAMPAIGN_SALES_CTE, INCREMENTAL_CTE, LABELLED_CTE, LIFT_BASE_CTE,
                                        RATES_CTE, campaign_sales_cte, overall_cte, weekly_lift_ctes, with_ctes)
+from storelift.session import scratch_dir
 from storelift.tables import Tables
 
 LIFT_TYPES = ("incremental lift", "running rate lift", "historical lift")
@@ -143,7 +144,16 @@ OVERALL_LIFT_SQL = with_ctes(CAMPAIGN_SALES_CTE, ARMS_CTE, LABELLED_CTE, weekly_
 
 
 def measure_campaign(spark: SparkSession, folder: str) -> DataFrame:
-    """Weekly lift reports per campaign and report level, each closed by an Overall row."""
+    """Weekly lift reports per campaign and report level, each closed by an Overall row.
+
+    Runs the whole measurement into a fresh folder (report tables per
+    campaign and level, formatted report, coverage) and returns the reports.
+    """
+    return run_measurement(spark, folder, scratch_dir(spark, "measurement"))
+
+
+def measurement_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The measurement reports as a lazy result, without writing anything."""
     t = Tables(spark, folder)
     return measure_ops.measure_campaign(_labelled(t), t.campaigns)
 
@@ -169,7 +179,7 @@ SELECT campaign_id, level, NULL, 'Overall', test_sales, control_sales, test_stor
 
 def format_lift_report(spark: SparkSession, folder: str) -> DataFrame:
     """The measurement report rendered with currency, percentages and short dates."""
-    return measure_ops.format_lift_report(measure_campaign(spark, folder))
+    return measure_ops.format_lift_report(measurement_report(spark, folder))
 
 
 FORMAT_LIFT_REPORT_SQL = "WITH mc AS (" + MEASURE_CAMPAIGN_SQL + """)
@@ -254,7 +264,16 @@ def tier_stores_2d(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def optimize_campaign(spark: SparkSession, folder: str) -> DataFrame:
-    """Store lift by each campaign's lift type, tiered High or Low (limits 0.5 and 0.5)."""
+    """Store lift by each campaign's lift type, tiered High or Low (limits 0.5 and 0.5).
+
+    Runs the whole optimization into a fresh folder (store and ZIP tiers,
+    counts, chart tables) and returns the store tiers.
+    """
+    return run_optimization(spark, folder, scratch_dir(spark, "optimization"))
+
+
+def store_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    """The optimization's store tiers as a lazy result, without writing anything."""
     tiers = tier_ops.tier_stores(_lift_of_type(Tables(spark, folder)))
     return tiers.select("campaign_id", "store_id", "lift", "performance")
 
@@ -262,7 +281,7 @@ def optimize_campaign(spark: SparkSession, folder: str) -> DataFrame:
 def tier_zips(spark: SparkSession, folder: str) -> DataFrame:
     """Test ZIPs tiered High when any test store targeting them is High after optimization."""
     t = Tables(spark, folder)
-    tiers = optimize_campaign(spark, folder)
+    tiers = store_tiers(spark, folder)
     kinds = t.campaigns.filter(F.col("lift_type").isin(*LIFT_TYPES)).select("campaign_id")
     rows = (t.arm_members.filter(F.col("group_name") == "test")
             .join(F.broadcast(kinds), "campaign_id", "left_semi")
@@ -305,3 +324,60 @@ SELECT g.campaign_id, g.point_no, g.x,
        SUM(exp(-pow(g.x - r.lift, 2) / (2.0 * pow(g.h, 2)))) / (g.n * g.h * sqrt(2 * pi())) AS density
 FROM grid g JOIN rows_ r ON g.campaign_id = r.campaign_id
 GROUP BY g.campaign_id, g.point_no, g.x, g.n, g.h"""
+
+
+# ---------------------------------------------------------------- end-to-end jobs with outputs
+
+REPORT_SCHEMA = ("campaign_id bigint, level string, level_value string, week string, test_sales bigint, "
+                 "control_sales bigint, test_stores bigint, control_stores bigint, test_avg double, "
+                 "control_avg double, sales_lift double")
+
+
+def run_measurement(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Measure every campaign and write its report tables under ``out_dir``.
+
+    Writes one report table per campaign and level (Parquet partitioned by
+    campaign and level), the formatted report (CSV per campaign) and the
+    reporting coverage. Returns the reports as read back.
+    """
+    t = Tables(spark, folder)
+    labelled = _labelled(t)
+    report = measure_ops.measure_campaign(labelled, t.campaigns)
+    report.write.mode("overwrite").partitionBy("campaign_id", "level").parquet(f"{out_dir}/reports")
+    written = spark.read.schema(REPORT_SCHEMA).parquet(f"{out_dir}/reports").select(
+        *[c.split()[0] for c in REPORT_SCHEMA.split(", ")])
+    measure_ops.format_lift_report(written).write.mode("overwrite").partitionBy("campaign_id").csv(
+        f"{out_dir}/formatted", header=True)
+    measure_ops.reporting_coverage(labelled, _arms(t)).write.mode("overwrite").partitionBy("campaign_id").parquet(
+        f"{out_dir}/coverage")
+    return written
+
+
+def run_optimization(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Tier every campaign's test stores and ZIPs and write the results under ``out_dir``.
+
+    Campaigns with an unknown lift type are written to ``rejected_campaigns``
+    and yield no rows. Writes store tiers, tier counts and shares, test store
+    rows with their ZIP tier, the ZIP tier list, and the histogram and
+    density tables. Returns the store tiers as read back.
+    """
+    t = Tables(spark, folder)
+    t.campaigns.filter(~F.col("lift_type").isin(*LIFT_TYPES)).select(
+        "campaign_id", "campaign_name", "lift_type").write.mode("overwrite").parquet(f"{out_dir}/rejected_campaigns")
+    lifts = _lift_of_type(t)
+    tiers = tier_ops.tier_stores(lifts)
+    tiers.write.mode("overwrite").parquet(f"{out_dir}/store_tiers")
+    tiers = spark.read.schema(tiers.schema).parquet(f"{out_dir}/store_tiers")
+    tier_ops.tier_counts(tiers).write.mode("overwrite").parquet(f"{out_dir}/tier_counts")
+    kinds = t.campaigns.filter(F.col("lift_type").isin(*LIFT_TYPES)).select("campaign_id")
+    test_rows = (t.arm_members.filter(F.col("group_name") == "test").join(F.broadcast(kinds), "campaign_id", "left_semi")
+                 .select("campaign_id", "store_id", "zipcode_expanded"))
+    zip_tiers = tier_ops.tier_zips(test_rows, tiers)
+    zip_tiers.write.mode("overwrite").parquet(f"{out_dir}/zip_tiers")
+    (test_rows.filter(F.col("zipcode_expanded").isNotNull())
+     .join(spark.read.schema(zip_tiers.schema).parquet(f"{out_dir}/zip_tiers").select("campaign_id", "zipcode_expanded", "io"),
+           ["campaign_id", "zipcode_expanded"])
+     .write.mode("overwrite").parquet(f"{out_dir}/test_store_rows"))
+    lift_ops.lift_histogram(lifts).write.mode("overwrite").parquet(f"{out_dir}/lift_histogram")
+    lift_ops.lift_density(lifts).write.mode("overwrite").parquet(f"{out_dir}/lift_density")
+    return tiers.select("campaign_id", "store_id", "lift", "performance")

@@ -91,6 +91,16 @@ WHERE e.validated AND (e.radius <= CASE WHEN a.group_name = 'control' THEN c.con
                        OR e.is_original_zipcode)"""
 
 
+def run_targeting(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Write per-group store lists (store × ZIP rows) and per-group ZIP lists of past arm files."""
+    t = Tables(spark, folder)
+    rows = design.targeting_rows(sales.store_arms(t.arm_members), _wide_expansion(t), _radii(t))
+    rows.write.mode("overwrite").partitionBy("campaign_id", "group_name").parquet(f"{out_dir}/store_zip_lists")
+    package = design.targeting_package(spark.read.parquet(f"{out_dir}/store_zip_lists"))
+    package.write.mode("overwrite").partitionBy("campaign_id", "group_name").csv(f"{out_dir}/zip_lists", header=True)
+    return package
+
+
 def split_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Stores, store share, score sum and mean per campaign arm of past arm files."""
     t = Tables(spark, folder)

@@ -216,3 +216,21 @@ g AS (SELECT week, fy, make_date(fy, 2, 1) + CAST((7 - dayofweek(make_date(fy, 2
 SELECT week, CAST(fy AS INTEGER) AS fiscal_year, CAST((week - st) // 7 + 1 AS INTEGER) AS fiscal_week,
        CAST(st + CAST(7 * ((week - st) // 7 + 1) - 1 AS INTEGER) AS DATE) AS fiscal_week_end
 FROM g"""
+
+
+def run_profiles(spark: SparkSession, folder: str, out_dir: str) -> None:
+    """Write the product and store profiles and their count tables under ``out_dir``.
+
+    Product counts and shares per recent flag; store counts and shares per
+    week count and per recent flag.
+    """
+    sales = _sales(spark, folder)
+    products = profile.product_profile(sales)
+    products.write.mode("overwrite").parquet(f"{out_dir}/product_profile")
+    products = spark.read.parquet(f"{out_dir}/product_profile")
+    profile.counts_by(products, "recent").write.mode("overwrite").parquet(f"{out_dir}/product_counts_by_recent")
+    stores = profile.store_profile(sales)
+    stores.write.mode("overwrite").parquet(f"{out_dir}/store_profile")
+    stores = spark.read.parquet(f"{out_dir}/store_profile")
+    profile.counts_by(stores, "week_count").write.mode("overwrite").parquet(f"{out_dir}/store_counts_by_weeks")
+    profile.counts_by(stores, "recent").write.mode("overwrite").parquet(f"{out_dir}/store_counts_by_recent")
