@@ -365,6 +365,9 @@ def run_optimization(spark: SparkSession, folder: str, out_dir: str) -> DataFram
     t.campaigns.filter(~F.col("lift_type").isin(*LIFT_TYPES)).select(
         "campaign_id", "campaign_name", "lift_type").write.mode("overwrite").parquet(f"{out_dir}/rejected_campaigns")
     lifts = _lift_of_type(t)
+    # Store lifts feed the tiers and both chart tables; write them once and read them back.
+    lifts.write.mode("overwrite").parquet(f"{out_dir}/store_lifts")
+    lifts = spark.read.schema(lifts.schema).parquet(f"{out_dir}/store_lifts")
     tiers = tier_ops.tier_stores(lifts)
     tiers.write.mode("overwrite").parquet(f"{out_dir}/store_tiers")
     tiers = spark.read.schema(tiers.schema).parquet(f"{out_dir}/store_tiers")
