@@ -137,3 +137,33 @@ def standardize_table(df: DataFrame) -> DataFrame:
     if "sales_dollars" in df.columns and dict(df.dtypes)["sales_dollars"] == "string":
         df = df.withColumn("sales_dollars", parse_money("sales_dollars"))
     return df
+
+
+def include_values(df: DataFrame, lists: Mapping[str, Sequence[object] | None]) -> DataFrame:
+    """Keep rows whose column is in its list, for every listed column (AND). An empty list keeps nothing."""
+    missing = [c for c in lists if c not in df.columns]
+    if missing:
+        raise KeyError(f"unknown columns {missing}")
+    for column, values in lists.items():
+        if values is not None:
+            df = df.filter(F.col(f"`{column}`").isin(list(values))) if values else df.limit(0)
+    return df
+
+
+def exclude_values(df: DataFrame, lists: Mapping[str, Sequence[object] | None]) -> DataFrame:
+    """Drop rows whose column is in its list, for every listed column; nulls survive."""
+    missing = [c for c in lists if c not in df.columns]
+    if missing:
+        raise KeyError(f"unknown columns {missing}")
+    for column, values in lists.items():
+        if values:
+            df = df.filter(~F.coalesce(F.col(f"`{column}`").isin(list(values)), F.lit(False)))
+    return df
+
+
+def union_tables(frames: Sequence[DataFrame]) -> DataFrame:
+    """Bag union by column name; columns absent from a frame become null."""
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out

@@ -101,9 +101,19 @@ def expand_stores_to_zips(stores: DataFrame, zip_points: DataFrame, denylist: Da
 
 
 def within_radius(expansion: DataFrame, r: float = 2, max_radius: float = 10) -> DataFrame:
-    """Valid pairs inside radius ``r``, always keeping the home ZIP."""
+    """Valid pairs inside radius ``r``, always keeping the home ZIP.
+
+    A missing ``is_original_zipcode`` is derived from the two ZIP columns
+    (false without them); a missing ``validated`` counts as true.
+    """
     if r > max_radius:
         raise ValueError(f"radius {r} is above the maximum {max_radius}")
+    if "is_original_zipcode" not in expansion.columns:
+        home = (F.coalesce(F.col("zipcode") == F.col("zipcode_expanded"), F.lit(False))
+                if {"zipcode", "zipcode_expanded"} <= set(expansion.columns) else F.lit(False))
+        expansion = expansion.withColumn("is_original_zipcode", home)
+    if "validated" not in expansion.columns:
+        expansion = expansion.withColumn("validated", F.lit(True))
     return expansion.filter(((F.col("radius") <= r) | F.col("is_original_zipcode")) & F.col("validated"))
 
 

@@ -268,3 +268,35 @@ def metadata_cells(tables: DataFrame, rows: DataFrame, common: list[tuple[str, i
     joined = wanted.join(cells, [*FILE_KEYS, "_row"], "left")
     value = F.coalesce(F.try_element_at("cells", (F.col("_s.c") + 1).cast("int")), F.lit(""))
     return joined.select("file_path", "sheet", "table_no", F.col("_s.meta_id").alias("meta_id"), value.alias("value"))
+
+
+def region_frame(tables: DataFrame, rows: DataFrame, header: list[str], header_rows: int = 1,
+                 names: list[str] | None = None) -> DataFrame:
+    """Rows of the tables whose first header row is ``header``, as a frame with one column per header cell.
+
+    Data rows start after ``header_rows`` header rows; the number of data
+    rows of a table is end − start − header_rows + 1. Columns are named by
+    ``names`` (default: the header texts) and keep the table keys.
+    """
+    wanted = tables.filter(F.col("h1t") == F.array(*[F.lit(h) for h in header]))
+    data = table_rows(wanted, rows).filter(F.col("offset") >= header_rows)
+    labels = names or header
+    return data.select("file_path", "sheet", "sheet_key", "table_no", "row_no",
+                       *[F.try_element_at("cells", F.lit(i + 1)).alias(n) for i, n in enumerate(labels)])
+
+
+def header_depth_from_merges(tables: DataFrame, merges: DataFrame) -> DataFrame:
+    """Header rows per table from a workbook's merged ranges.
+
+    The ranges crossing the table's first row span the header: it runs from
+    their smallest first row to their largest last row (header_start may lie
+    above the detected start). Tables crossed by no range have one header row.
+    """
+    m = merges.select("file_path", "sheet", "first_row", "last_row")
+    joined = tables.select("file_path", "sheet", "table_no", "start_row").join(m, ["file_path", "sheet"], "left")
+    crosses = (F.col("first_row") <= F.col("start_row")) & (F.col("start_row") <= F.col("last_row"))
+    out = joined.groupBy("file_path", "sheet", "table_no", "start_row").agg(
+        F.min(F.when(crosses, F.col("first_row"))).alias("_top"), F.max(F.when(crosses, F.col("last_row"))).alias("_bottom"))
+    return out.select("file_path", "sheet", "table_no",
+                      F.coalesce(F.col("_top"), F.col("start_row")).alias("header_start"),
+                      F.coalesce(F.col("_bottom") - F.col("_top") + 1, F.lit(1)).cast("int").alias("header_rows"))

@@ -104,9 +104,7 @@ def apply_recipe(spark: SparkSession, folder: str, recipe: dict | None = None) -
     t = Tables(spark, folder)
     tables, rows = reports.detect_tables(t.report_rows)
     stacked = tables.filter((F.col("layout") == "stacked") & (F.col("h1t") == F.array(*[F.lit(h) for h in STACKED_HEADER])))
-    data = reports.table_rows(stacked, rows).filter(F.col("offset") >= 1)
-    table = data.select("file_path", "sheet", "sheet_key", "table_no", "row_no",
-                        *[F.try_element_at("cells", F.lit(i + 1)).alias(name) for i, name in enumerate(STACKED_HEADER)])
+    table = reports.region_frame(stacked, rows, list(STACKED_HEADER))
     cells = reports.metadata_cells(stacked.withColumn("sheet_key", F.coalesce("sheet", F.lit(""))), rows,
                                    common=[], specific=[("title", -2, 0), ("period", -1, 0)])
     cells = cells.withColumn("sheet_key", F.coalesce("sheet", F.lit(""))).drop("sheet")

@@ -164,3 +164,18 @@ def test_cast_columns(spark):
     df = spark.createDataFrame([(1, 2, 3.0)], "col1 long, col2 long, col3 double")
     assert dict(columns.cast_columns(df, "string").dtypes) == {"col1": "string", "col2": "string", "col3": "string"}
     assert dict(columns.cast_columns(df, {"col1": "double", "col2": "string"}).dtypes)["col1"] == "double"
+
+
+def test_include_and_exclude_values(spark):
+    df = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "p string, n int")
+    assert columns.include_values(df, {"p": ["a"]}).count() == 1
+    assert columns.include_values(df, {"p": []}).count() == 0
+    assert sorted(r["n"] for r in columns.exclude_values(df, {"p": ["a"]}).collect()) == [2, 3]
+    with pytest.raises(KeyError):
+        columns.include_values(df, {"weeks": ["x"]})
+
+
+def test_union_tables_fills_missing_columns(spark):
+    a = spark.createDataFrame([(1, "x")], "n int, s string")
+    b = spark.createDataFrame([(2,)], "n int")
+    assert sorted((r["n"], r["s"]) for r in columns.union_tables([a, b]).collect()) == [(1, "x"), (2, None)]
