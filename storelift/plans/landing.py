@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from storelift.operators import identity, recipes, reports
-from storelift.session import scratch_dir
+from storelift.session import ensure_checkpoint_dir, scratch_dir
 from storelift.tables import Tables
 
 MANIFEST_SCHEMA = "file_path string, file_key string, partition_path string, status string, row_count bigint"
@@ -31,6 +31,7 @@ def land_reports(spark: SparkSession, rows: DataFrame, ident: DataFrame, lake_di
     overwrite per file key, then the manifest is appended, so a run that stops
     half-way lands each file exactly once when restarted.
     """
+    ensure_checkpoint_dir(spark)
     keys = identity.canonical_paths(ident)
     counts = rows.groupBy("file_path").agg(F.count("*").alias("_rows"))
     files = (ident.select("file_path", "client", "brand", "chain", "start_date", "error")
