@@ -343,12 +343,12 @@ def run_measurement(spark: SparkSession, folder: str, out_dir: str) -> DataFrame
     t = Tables(spark, folder)
     labelled = _labelled(t)
     report = measure_ops.measure_campaign(labelled, t.campaigns)
-    report.write.mode("overwrite").partitionBy("campaign_id", "level").parquet(f"{out_dir}/reports")
+    report.write.mode("errorifexists").partitionBy("campaign_id", "level").parquet(f"{out_dir}/reports")
     written = spark.read.schema(REPORT_SCHEMA).parquet(f"{out_dir}/reports").select(
         *[c.split()[0] for c in REPORT_SCHEMA.split(", ")])
-    measure_ops.format_lift_report(written).write.mode("overwrite").partitionBy("campaign_id").csv(
+    measure_ops.format_lift_report(written).write.mode("errorifexists").partitionBy("campaign_id").csv(
         f"{out_dir}/formatted", header=True)
-    measure_ops.reporting_coverage(labelled, _arms(t)).write.mode("overwrite").partitionBy("campaign_id").parquet(
+    measure_ops.reporting_coverage(labelled, _arms(t)).write.mode("errorifexists").partitionBy("campaign_id").parquet(
         f"{out_dir}/coverage")
     return written
 
@@ -363,24 +363,24 @@ def run_optimization(spark: SparkSession, folder: str, out_dir: str) -> DataFram
     """
     t = Tables(spark, folder)
     t.campaigns.filter(~F.col("lift_type").isin(*LIFT_TYPES)).select(
-        "campaign_id", "campaign_name", "lift_type").write.mode("overwrite").parquet(f"{out_dir}/rejected_campaigns")
+        "campaign_id", "campaign_name", "lift_type").write.mode("errorifexists").parquet(f"{out_dir}/rejected_campaigns")
     lifts = _lift_of_type(t)
     # Store lifts feed the tiers and both chart tables; write them once and read them back.
-    lifts.write.mode("overwrite").parquet(f"{out_dir}/store_lifts")
+    lifts.write.mode("errorifexists").parquet(f"{out_dir}/store_lifts")
     lifts = spark.read.schema(lifts.schema).parquet(f"{out_dir}/store_lifts")
     tiers = tier_ops.tier_stores(lifts)
-    tiers.write.mode("overwrite").parquet(f"{out_dir}/store_tiers")
+    tiers.write.mode("errorifexists").parquet(f"{out_dir}/store_tiers")
     tiers = spark.read.schema(tiers.schema).parquet(f"{out_dir}/store_tiers")
-    tier_ops.tier_counts(tiers).write.mode("overwrite").parquet(f"{out_dir}/tier_counts")
+    tier_ops.tier_counts(tiers).write.mode("errorifexists").parquet(f"{out_dir}/tier_counts")
     kinds = t.campaigns.filter(F.col("lift_type").isin(*LIFT_TYPES)).select("campaign_id")
     test_rows = (t.arm_members.filter(F.col("group_name") == "test").join(F.broadcast(kinds), "campaign_id", "left_semi")
                  .select("campaign_id", "store_id", "zipcode_expanded"))
     zip_tiers = tier_ops.tier_zips(test_rows, tiers)
-    zip_tiers.write.mode("overwrite").parquet(f"{out_dir}/zip_tiers")
+    zip_tiers.write.mode("errorifexists").parquet(f"{out_dir}/zip_tiers")
     (test_rows.filter(F.col("zipcode_expanded").isNotNull())
      .join(spark.read.schema(zip_tiers.schema).parquet(f"{out_dir}/zip_tiers").select("campaign_id", "zipcode_expanded", "io"),
            ["campaign_id", "zipcode_expanded"])
-     .write.mode("overwrite").parquet(f"{out_dir}/test_store_rows"))
-    lift_ops.lift_histogram(lifts).write.mode("overwrite").parquet(f"{out_dir}/lift_histogram")
-    lift_ops.lift_density(lifts).write.mode("overwrite").parquet(f"{out_dir}/lift_density")
+     .write.mode("errorifexists").parquet(f"{out_dir}/test_store_rows"))
+    lift_ops.lift_histogram(lifts).write.mode("errorifexists").parquet(f"{out_dir}/lift_histogram")
+    lift_ops.lift_density(lifts).write.mode("errorifexists").parquet(f"{out_dir}/lift_density")
     return tiers.select("campaign_id", "store_id", "lift", "performance")

@@ -72,10 +72,10 @@ LOAD_COUNTER_SNAPSHOTS_SQL = DAILY_COUNTER_DELTAS_SQL
 def run_counter_load(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Write quarantined lines, typed snapshots (partitioned by date) and daily deltas under ``out_dir``."""
     good, bad = _parsed(spark, folder)
-    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    good.write.mode("overwrite").partitionBy("date").parquet(f"{out_dir}/snapshots")
+    bad.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    good.write.mode("errorifexists").partitionBy("date").parquet(f"{out_dir}/snapshots")
     snapshots = spark.read.parquet(f"{out_dir}/snapshots")
-    counters.daily_counter_deltas(snapshots).write.mode("overwrite").parquet(f"{out_dir}/daily_deltas")
+    counters.daily_counter_deltas(snapshots).write.mode("errorifexists").parquet(f"{out_dir}/daily_deltas")
     return spark.read.parquet(f"{out_dir}/daily_deltas")
 
 

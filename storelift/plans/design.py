@@ -95,9 +95,9 @@ def run_targeting(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Write per-group store lists (store × ZIP rows) and per-group ZIP lists of past arm files."""
     t = Tables(spark, folder)
     rows = design.targeting_rows(sales.store_arms(t.arm_members), _wide_expansion(t), _radii(t))
-    rows.write.mode("overwrite").partitionBy("campaign_id", "group_name").parquet(f"{out_dir}/store_zip_lists")
+    rows.write.mode("errorifexists").partitionBy("campaign_id", "group_name").parquet(f"{out_dir}/store_zip_lists")
     package = design.targeting_package(spark.read.parquet(f"{out_dir}/store_zip_lists"))
-    package.write.mode("overwrite").partitionBy("campaign_id", "group_name").csv(f"{out_dir}/zip_lists", header=True)
+    package.write.mode("errorifexists").partitionBy("campaign_id", "group_name").csv(f"{out_dir}/zip_lists", header=True)
     return package
 
 
@@ -143,21 +143,21 @@ def run_design(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """
     t = Tables(spark, folder)
     influence = _influence(t)
-    influence.write.mode("overwrite").partitionBy("campaign_id").json(f"{out_dir}/influence_sets")
+    influence.write.mode("errorifexists").partitionBy("campaign_id").json(f"{out_dir}/influence_sets")
     influence = spark.read.json(f"{out_dir}/influence_sets", schema="store_id string, score double, "
                                 "test_influence array<string>, control_influence array<string>, campaign_id bigint")
     assignment = design.assign_groups(influence, t.campaigns.select("campaign_id", "test_share"))
-    assignment.write.mode("overwrite").parquet(f"{out_dir}/assignment")
+    assignment.write.mode("errorifexists").parquet(f"{out_dir}/assignment")
     assignment = spark.read.parquet(f"{out_dir}/assignment")
     arms = assignment.select("campaign_id", "store_id", "group_name")
     rows = design.targeting_rows(arms, _wide_expansion(t), _radii(t))
-    rows.write.mode("overwrite").partitionBy("campaign_id", "group_name").parquet(f"{out_dir}/store_zip_lists")
-    design.targeting_package(spark.read.parquet(f"{out_dir}/store_zip_lists")).write.mode("overwrite").partitionBy(
+    rows.write.mode("errorifexists").partitionBy("campaign_id", "group_name").parquet(f"{out_dir}/store_zip_lists")
+    design.targeting_package(spark.read.parquet(f"{out_dir}/store_zip_lists")).write.mode("errorifexists").partitionBy(
         "campaign_id", "group_name").csv(f"{out_dir}/zip_lists", header=True)
-    design.split_balance(arms, assignment.select("campaign_id", "store_id", "score")).write.mode("overwrite").parquet(
+    design.split_balance(arms, assignment.select("campaign_id", "store_id", "score")).write.mode("errorifexists").parquet(
         f"{out_dir}/balance")
     history = sales.campaign_sales(t.campaigns, t.pos_weekly, periods=("history",))
-    design.group_baseline(history, arms).write.mode("overwrite").parquet(f"{out_dir}/baselines")
+    design.group_baseline(history, arms).write.mode("errorifexists").parquet(f"{out_dir}/baselines")
     return assignment
 
 

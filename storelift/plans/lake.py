@@ -226,11 +226,11 @@ def run_profiles(spark: SparkSession, folder: str, out_dir: str) -> None:
     """
     sales = _sales(spark, folder)
     products = profile.product_profile(sales)
-    products.write.mode("overwrite").parquet(f"{out_dir}/product_profile")
+    products.write.mode("errorifexists").parquet(f"{out_dir}/product_profile")
     products = spark.read.parquet(f"{out_dir}/product_profile")
-    profile.counts_by(products, "recent").write.mode("overwrite").parquet(f"{out_dir}/product_counts_by_recent")
+    profile.counts_by(products, "recent").write.mode("errorifexists").parquet(f"{out_dir}/product_counts_by_recent")
     stores = profile.store_profile(sales)
-    stores.write.mode("overwrite").parquet(f"{out_dir}/store_profile")
+    stores.write.mode("errorifexists").parquet(f"{out_dir}/store_profile")
     stores = spark.read.parquet(f"{out_dir}/store_profile")
-    profile.counts_by(stores, "week_count").write.mode("overwrite").parquet(f"{out_dir}/store_counts_by_weeks")
-    profile.counts_by(stores, "recent").write.mode("overwrite").parquet(f"{out_dir}/store_counts_by_recent")
+    profile.counts_by(stores, "week_count").write.mode("errorifexists").parquet(f"{out_dir}/store_counts_by_weeks")
+    profile.counts_by(stores, "recent").write.mode("errorifexists").parquet(f"{out_dir}/store_counts_by_recent")

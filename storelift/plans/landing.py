@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -28,8 +30,9 @@ def land_reports(spark: SparkSession, rows: DataFrame, ident: DataFrame, lake_di
     A file is 'failed' when its identity or ingest failed, 'skipped' when its
     key was landed before (unless ``replace``) or another file of this run has
     the same key, else 'landed'. Data are written with dynamic partition
-    overwrite per file key, then the manifest is appended, so a run that stops
-    half-way lands each file exactly once when restarted.
+    overwrite per file key (only the keys landed now are replaced), then the
+    manifest is appended, so a run that stops half-way lands each file
+    exactly once when restarted.
     """
     ensure_checkpoint_dir(spark)
     keys = identity.canonical_paths(ident)
@@ -64,9 +67,11 @@ def run_ingest(spark: SparkSession, folder: str, lake_dir: str, replace: bool =
     t = Tables(spark, folder)
     tables, rows = reports.detect_tables(t.report_rows)
     good, rejected = reports.ingest(tables, rows)
-    rejected.write.mode("overwrite").parquet(f"{lake_dir}/_rejected_rows")
+    run = F.lit(uuid.uuid4().hex).alias("run_id")
+    rejected.select("*", run).write.mode("append").parquet(f"{lake_dir}/_rejected_rows")
     ident = identity.identify_files(tables, rows, t.brand_rules)
-    ident.filter(F.col("error").isNotNull()).write.mode("overwrite").parquet(f"{lake_dir}/_quarantined_files")
+    ident.filter(F.col("error").isNotNull()).select("*", run).write.mode("append").parquet(
+        f"{lake_dir}/_quarantined_files")
     return land_reports(spark, good, ident, lake_dir, replace)
 
 

@@ -21,4 +21,4 @@ def read_brand_dictionary(spark: SparkSession, path: str) -> DataFrame:
 
 def write_brand_dictionary(brands: DataFrame, path: str) -> None:
     """Write the dictionary as JSON lines."""
-    brands.select("brand", "client", "display_name", "brand_regex").write.mode("overwrite").json(path)
+    brands.select("brand", "client", "display_name", "brand_regex").write.mode("errorifexists").json(path)

@@ -2,7 +2,7 @@
 
 Each micro-batch writes its partial sums and its distinct (chain, week,
 store) and (chain, week, product) keys under its own batch number; a retried
-batch overwrites its own partials, so nothing is counted twice. The result
+batch replaces only the partials it wrote itself, so nothing is counted twice. The result
 combines the partials: sums add up, distinct counts count the union.
 """
 
