@@ -252,6 +252,27 @@ def tier_stores(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("campaign_id", "store_id", "lift", "performance", "lower_edge", "upper_edge")
 
 
+TIER_STORES_SQL = with_ctes(CAMPAIGN_SALES_CTE, RATES_CTE, ARMS_CTE, INCREMENTAL_CTE) + """,
+st AS (SELECT campaign_id, AVG(lift) AS m, stddev_pop(lift) AS sd FROM incremental WHERE lift IS NOT NULL
+       GROUP BY campaign_id),
+b AS (SELECT i.campaign_id, i.store_id, i.lift, st.m, st.sd,
+             CASE WHEN i.lift < st.m THEN 'lower' ELSE 'upper' END AS side,
+             CASE WHEN i.lift IS NOT NULL AND st.sd > 0
+                  THEN greatest(0, CAST(floor((abs(i.lift - st.m) / st.sd - 0.10) / 0.01) AS BIGINT) + 1) END AS step
+      FROM incremental i LEFT JOIN st ON i.campaign_id = st.campaign_id),
+h AS (SELECT campaign_id, side, step, COUNT(*) AS cnt FROM b WHERE step IS NOT NULL GROUP BY campaign_id, side, step),
+r AS (SELECT *, SUM(cnt) OVER (PARTITION BY campaign_id, side ORDER BY step ROWS UNBOUNDED PRECEDING) AS cum,
+             SUM(cnt) OVER (PARTITION BY campaign_id, side) AS n FROM h),
+cut AS (SELECT campaign_id, MIN(step) FILTER (WHERE side = 'lower' AND cum >= 0.5 * n) AS cut_lo,
+               MIN(step) FILTER (WHERE side = 'upper' AND cum >= 0.5 * n) AS cut_hi FROM r GROUP BY campaign_id)
+SELECT b.campaign_id, b.store_id, b.lift,
+  CASE WHEN b.lift IS NULL THEN 'Low' WHEN b.sd = 0 THEN 'High'
+       WHEN b.step <= CASE WHEN b.side = 'lower' THEN c.cut_lo ELSE c.cut_hi END THEN 'High' ELSE 'Low' END AS performance,
+  CASE WHEN b.sd > 0 THEN b.m - (0.10 + 0.01 * c.cut_lo) * b.sd END AS lower_edge,
+  CASE WHEN b.sd > 0 THEN b.m + (0.10 + 0.01 * c.cut_hi) * b.sd END AS upper_edge
+FROM b LEFT JOIN cut c ON b.campaign_id = c.campaign_id"""
+
+
 def tier_stores_symmetric(spark: SparkSession, folder: str) -> DataFrame:
     """Legacy tiering with one band half-width for both sides."""
     out = tier_ops.tier_stores_symmetric(incremental_lift(spark, folder))

@@ -216,6 +216,22 @@ def parse_location(spark: SparkSession, folder: str) -> DataFrame:
                        lat.alias("latitude"), lon.alias("longitude"))
 
 
+PARSE_LOCATION_SQL = """
+WITH a AS (SELECT store_id, crawled_at, result_address, map_url, string_split(result_address, ',') AS f,
+                  position('@' IN map_url) AS at_pos FROM geocode_hits),
+b AS (SELECT *, CASE WHEN len(f) >= 2 THEN f[-2] END AS sl, f[-1] AS last_field,
+             CASE WHEN at_pos > 0 THEN string_split(substr(map_url, at_pos + 1), ',') END AS coords FROM a),
+c AS (SELECT *, trim(string_split(sl, ' ')[-1]) AS c1, trim(string_split(last_field, ' ')[-1]) AS c2, trim(sl) AS t FROM b)
+SELECT store_id, crawled_at,
+  CASE WHEN result_address IS NULL OR len(f) < 2 THEN NULL
+       WHEN regexp_matches(c1, '\\b[\\d+_-]+\\b') THEN c1
+       WHEN regexp_matches(c2, '\\b[\\d+_-]+\\b') THEN c2
+       WHEN position(' ' IN t) > 0 THEN trim(substr(t, position(' ' IN t)))
+  END AS postal_code,
+  TRY_CAST(coords[1] AS DOUBLE) AS latitude, TRY_CAST(coords[2] AS DOUBLE) AS longitude
+FROM c"""
+
+
 def geocode_stores(spark: SparkSession, folder: str) -> DataFrame:
     """Latest geocoder result per standardized store with parsed postal code and coordinates."""
     t = Tables(spark, folder)
