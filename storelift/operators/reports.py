@@ -47,14 +47,17 @@ def detect_tables(grid: DataFrame) -> tuple[DataFrame, DataFrame]:
     end_row, metadata, h1, h2 (the first two rows), layout ('stacked', 'wide'
     or null when the header has no 'Product' cell).
     """
-    rows = classify_rows(grid)
+    # The classified rows and the block list feed every branch below and the callers'
+    # steps; keeping them once stops each branch from re-deriving the grid.
+    rows = classify_rows(grid).cache()
     nonblank = rows.filter(F.col("_filled") > 0)
     blocks = nonblank.groupBy("file_path", "sheet", "sheet_key", "_block").agg(
         F.min(F.when(F.col("_filled") >= 2, F.col("row_no"))).alias("start_row"), F.max("row_no").alias("end_row"))
     # Blocks are far fewer than rows; the next block holding a table is a suffix minimum over blocks.
     later = Window.partitionBy(*FILE_KEYS).orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding,
                                                                                  Window.currentRow)
-    blocks = blocks.withColumn("_table_block", F.min(F.when(F.col("start_row").isNotNull(), F.col("_block"))).over(later))
+    blocks = blocks.withColumn("_table_block",
+                               F.min(F.when(F.col("start_row").isNotNull(), F.col("_block"))).over(later)).cache()
     tables = blocks.filter(F.col("start_row").isNotNull()).withColumn(
         "table_no", (F.row_number().over(Window.partitionBy(*FILE_KEYS).orderBy("start_row")) - 1).cast("int"))
     meta_rows = (nonblank.filter(F.col("_filled") == 1)
@@ -75,7 +78,7 @@ def detect_tables(grid: DataFrame) -> tuple[DataFrame, DataFrame]:
               .withColumn("h2t", F.transform(F.coalesce("h2", F.array().cast("array<string>")), lambda c: trim_cell(c))))
     wide = F.exists("h1t", lambda c: c.rlike(STORE_LABEL)) & F.array_contains("h2t", "Product")
     layout = F.when(wide, F.lit("wide")).when(F.array_contains("h1t", "Product"), F.lit("stacked"))
-    return tables.withColumn("layout", layout), rows
+    return tables.withColumn("layout", layout).cache(), rows
 
 
 def table_rows(tables: DataFrame, rows: DataFrame) -> DataFrame:
