@@ -1,6 +1,6 @@
 """Store tiering around the mean lift, without an iterative search.
 
-The reference rule widens a band k·σ around the mean, k = 0.10, 0.11, …,
+The business rule widens a band k·σ around the mean, k = 0.10, 0.11, …,
 until a share of stores lies strictly inside. A store at z = |x − m|/σ is
 inside from step b = max(0, floor((z − 0.10)/0.01) + 1) on, so counting
 stores per step and taking the first step whose running share reaches the
