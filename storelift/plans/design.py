@@ -134,6 +134,40 @@ UNION ALL
 SELECT campaign_id, group_name, NULL, CAST(SUM(s) AS DOUBLE) / COUNT(*) FROM sw GROUP BY campaign_id, group_name"""
 
 
+def arm_population_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per campaign and arm of past arm files: distinct targeted ZIPs, their population and its share.
+
+    The reach counterpart of the score balance: a split can match scores and
+    still target very different populations. A store's arm is control if it
+    has any control row; unknown or null populations count as 0.
+    """
+    t = Tables(spark, folder)
+    arms = sales.store_arms(t.arm_members)
+    rows = (t.arm_members.filter(F.col("zipcode_expanded").isNotNull())
+            .select("campaign_id", "store_id", F.col("zipcode_expanded").alias("zipcode"))
+            .join(arms, ["campaign_id", "store_id"])
+            .select("campaign_id", "group_name", "zipcode").distinct())
+    with_pop = geo.zip_attributes(rows, t.zip_points)
+    per_arm = with_pop.groupBy("campaign_id", "group_name").agg(
+        F.count("*").alias("zips"), F.sum("population_count").alias("population"))
+    totals = per_arm.groupBy("campaign_id").agg(F.sum("population").alias("_all"))
+    return per_arm.join(F.broadcast(totals), "campaign_id").select(
+        "campaign_id", "group_name", "zips", "population",
+        F.try_divide(F.col("population").cast("double"), F.col("_all").cast("double")).alias("population_share"))
+
+
+ARM_POPULATION_BALANCE_SQL = with_ctes(ARMS_CTE) + """,
+r AS (SELECT DISTINCT m.campaign_id, a.group_name, m.zipcode_expanded AS zipcode
+      FROM arm_members m JOIN arms a ON m.campaign_id = a.campaign_id AND m.store_id = a.store_id
+      WHERE m.zipcode_expanded IS NOT NULL),
+p AS (SELECT r.campaign_id, r.group_name, COUNT(*) AS zips, SUM(CAST(coalesce(z.population_count, 0) AS BIGINT)) AS population
+      FROM r LEFT JOIN zip_points z ON r.zipcode = z.zipcode GROUP BY r.campaign_id, r.group_name)
+SELECT campaign_id, group_name, zips, population,
+       CASE WHEN SUM(population) OVER (PARTITION BY campaign_id) = 0 THEN NULL
+            ELSE population::DOUBLE / SUM(population) OVER (PARTITION BY campaign_id) END AS population_share
+FROM p"""
+
+
 def run_design(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Design every campaign and write its artefacts under ``out_dir``.
 

@@ -255,3 +255,19 @@ def distance_miles(spark: SparkSession, folder: str) -> DataFrame:
         & F.col("store_latitude").isNotNull() & F.col("store_longitude").isNotNull())
     args = (F.col("store_latitude"), F.col("store_longitude"), F.col("geo_latitude"), F.col("geo_longitude"))
     return g.select("store_id", cosine_miles(*args).alias("distance"), haversine_miles(*args).alias("haversine_miles"))
+
+
+def geocode_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores whose latest geocoded US postal code differs from their standardized store-list ZIP.
+
+    These are the store-master rows worth fixing; the distance between the
+    two positions is given when all coordinates are known.
+    """
+    t = Tables(spark, folder)
+    homes = _stores(t).groupBy("store_id").agg(F.min("zipcode").alias("zipcode"))
+    hits = geocode_stores(spark, folder).filter(F.col("postal_code").rlike(r"^\d{5}(-\d{4})?$"))
+    args = (F.col("store_latitude"), F.col("store_longitude"), F.col("geo_latitude"), F.col("geo_longitude"))
+    return (hits.join(homes, "store_id")
+            .withColumn("geo_zipcode", F.substring("postal_code", 1, 5))
+            .filter(F.col("zipcode").isNull() | (F.col("geo_zipcode") != F.col("zipcode")))
+            .select("store_id", "zipcode", "geo_zipcode", cosine_miles(*args).alias("distance"), "crawled_at"))
