@@ -16,10 +16,13 @@ from storelift.operators.common import per_campaign
 
 K_START = 0.10
 K_STEP = 0.01
+# Values within 1e-9·σ of a band edge may fall either way; this nudge settles them the same way
+# whatever the last bits of the mean and deviation are.
+EDGE_NUDGE = 1e-7
 
 
 def _first_step(z):
-    return F.greatest(F.lit(0), (F.floor((z - F.lit(K_START)) / F.lit(K_STEP)) + 1).cast("int"))
+    return F.greatest(F.lit(0), (F.floor((z - F.lit(K_START)) / F.lit(K_STEP) + F.lit(EDGE_NUDGE)) + 1).cast("int"))
 
 
 def _k(step):

@@ -258,7 +258,7 @@ st AS (SELECT campaign_id, AVG(lift) AS m, stddev_pop(lift) AS sd FROM increment
 b AS (SELECT i.campaign_id, i.store_id, i.lift, st.m, st.sd,
              CASE WHEN i.lift < st.m THEN 'lower' ELSE 'upper' END AS side,
              CASE WHEN i.lift IS NOT NULL AND st.sd > 0
-                  THEN greatest(0, CAST(floor((abs(i.lift - st.m) / st.sd - 0.10) / 0.01) AS BIGINT) + 1) END AS step
+                  THEN greatest(0, CAST(floor((abs(i.lift - st.m) / st.sd - 0.10) / 0.01 + 1e-7) AS BIGINT) + 1) END AS step
       FROM incremental i LEFT JOIN st ON i.campaign_id = st.campaign_id),
 h AS (SELECT campaign_id, side, step, COUNT(*) AS cnt FROM b WHERE step IS NOT NULL GROUP BY campaign_id, side, step),
 r AS (SELECT *, SUM(cnt) OVER (PARTITION BY campaign_id, side ORDER BY step ROWS UNBOUNDED PRECEDING) AS cum,
