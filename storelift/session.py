@@ -66,15 +66,15 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make the package importable in Python workers (once per application).
+    """Make the package importable in local-mode Python workers (once per application).
 
-    Clusters that install the package on every node need nothing; otherwise
-    the package is zipped into the shared scratch folder and added with
-    ``addPyFile``, which serves it to executors from the Spark driver.
+    On a cluster the package is installed on every node (``pip install`` or
+    ``--py-files`` at submit time), so nothing is done. In local mode the
+    package is zipped into the scratch folder and added with ``addPyFile``.
     """
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not sc.master.startswith("local"):
         return
     import shutil
 
