@@ -206,3 +206,31 @@ def test_landing_twice_skips_and_replace_rewrites(spark, data_root):
     assert spark.read.parquet(f"{lake_dir}/data").count() == written
     assert all(re.match(r"^[a-z0-9_]+/[a-z0-9_]+/[a-z0-9_]+/\d{4}/\d{2}$", r["partition_path"] or "x/x/x/0000/00")
                for r in landing.run_ingest(spark, folder, lake_dir).collect())
+
+
+def test_geocode_conflicts_on_a_small_folder(spark):
+    import datetime as _dt
+
+    from storelift.plans import geography
+
+    folder = tempfile.mkdtemp(prefix="storelift-test-folder-")
+    # Made-up stores and geocoder results.
+    spark.createDataFrame(
+        [("1", "Acme", "1 Main St", "Town", "ST", "501", 40.0, -100.0, None),
+         ("2", "Acme", "2 Main St", "Town", "ST", "00502", 40.1, -100.1, None),
+         ("3", "Acme", "3 Main St", "Town", "ST", "503", 40.2, -100.2, None)],
+        "store_id string, store_banner string, store_address string, city string, state string, zipcode string, "
+        "latitude double, longitude double, url string").write.parquet(os.path.join(folder, "store_list.parquet"))
+    spark.createDataFrame(
+        [("acme_1", "q", "1 Main St, Town, ST 00501, United States", "https://m.example.invalid/@40.0,-100.0,17z",
+          _dt.datetime(2024, 1, 1)),
+         ("acme_2", "q", "2 Main St, Town, ST 99999", "https://m.example.invalid/@41.1,-100.1,17z",
+          _dt.datetime(2024, 1, 1)),
+         ("acme_2", "q", "2 Main St, Town, ST 00502", None, _dt.datetime(2023, 1, 1)),
+         ("acme_3", "q", "3 Main St, Town, ON M4M 3G6, Canada", None, _dt.datetime(2024, 1, 1))],
+        "store_id string, search_text string, result_address string, map_url string, crawled_at timestamp_ntz"
+    ).write.parquet(os.path.join(folder, "geocode_hits.parquet"))
+    got = {r["store_id"]: (r["zipcode"], r["geo_zipcode"], r["distance"]) for r in
+           geography.geocode_conflicts(spark, folder).collect()}
+    assert set(got) == {"acme_2"}
+    assert got["acme_2"][:2] == ("00502", "99999") and 68 < got["acme_2"][2] < 70
