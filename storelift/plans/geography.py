@@ -232,6 +232,40 @@ SELECT store_id, crawled_at,
 FROM c"""
 
 
+GEOCODE_STORES_CTE = STD_STORES_CTE + """,
+st AS (SELECT DISTINCT store_id, latitude AS store_latitude, longitude AS store_longitude FROM stores_d),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY store_id ORDER BY crawled_at DESC) AS rk FROM geocode_hits),
+a AS (SELECT store_id, crawled_at, result_address, map_url, string_split(result_address, ',') AS f,
+             position('@' IN map_url) AS at_pos FROM ranked WHERE rk = 1),
+b AS (SELECT *, CASE WHEN len(f) >= 2 THEN f[-2] END AS sl, f[-1] AS last_field,
+             CASE WHEN at_pos > 0 THEN string_split(substr(map_url, at_pos + 1), ',') END AS coords FROM a),
+c AS (SELECT *, trim(string_split(sl, ' ')[-1]) AS c1, trim(string_split(last_field, ' ')[-1]) AS c2, trim(sl) AS t FROM b),
+geo AS (
+  SELECT c.store_id,
+    CASE WHEN result_address IS NULL OR len(f) < 2 THEN NULL
+         WHEN regexp_matches(c1, '\\b[\\d+_-]+\\b') THEN c1
+         WHEN regexp_matches(c2, '\\b[\\d+_-]+\\b') THEN c2
+         WHEN position(' ' IN t) > 0 THEN trim(substr(t, position(' ' IN t)))
+    END AS postal_code,
+    TRY_CAST(coords[1] AS DOUBLE) AS geo_latitude, TRY_CAST(coords[2] AS DOUBLE) AS geo_longitude,
+    st.store_latitude, st.store_longitude, c.crawled_at
+  FROM c JOIN st ON c.store_id = st.store_id)"""
+
+GEOCODE_STORES_SQL = "WITH " + GEOCODE_STORES_CTE.strip() + " SELECT * FROM geo"
+
+DISTANCE_MILES_SQL = "WITH " + GEOCODE_STORES_CTE.strip() + """
+SELECT store_id,
+  69.0 * degrees(acos(least(1.0, cos(radians(store_latitude)) * cos(radians(geo_latitude))
+        * cos(radians(store_longitude - geo_longitude)) + sin(radians(store_latitude)) * sin(radians(geo_latitude)))))
+    AS distance,
+  2 * 3958.75 * asin(sqrt(pow(sin((radians(geo_latitude) - radians(store_latitude)) / 2), 2)
+        + cos(radians(store_latitude)) * cos(radians(geo_latitude))
+        * pow(sin((radians(geo_longitude) - radians(store_longitude)) / 2), 2))) AS haversine_miles
+FROM geo
+WHERE geo_latitude IS NOT NULL AND geo_longitude IS NOT NULL AND store_latitude IS NOT NULL
+  AND store_longitude IS NOT NULL"""
+
+
 def geocode_stores(spark: SparkSession, folder: str) -> DataFrame:
     """Latest geocoder result per standardized store with parsed postal code and coordinates."""
     t = Tables(spark, folder)
