@@ -279,6 +279,23 @@ def tier_stores_symmetric(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("campaign_id", "store_id", "lift", "performance", "half_width")
 
 
+TIER_STORES_SYMMETRIC_SQL = with_ctes(CAMPAIGN_SALES_CTE, RATES_CTE, ARMS_CTE, INCREMENTAL_CTE) + """,
+st AS (SELECT campaign_id, AVG(lift) AS m, stddev_pop(lift) AS sd, COUNT(lift) AS n FROM incremental
+       WHERE lift IS NOT NULL GROUP BY campaign_id),
+b AS (SELECT i.campaign_id, i.store_id, i.lift, st.m, st.sd, st.n,
+             CASE WHEN i.lift IS NOT NULL AND st.sd > 0
+                  THEN greatest(0, CAST(floor((abs(i.lift - st.m) / st.sd - 0.10) / 0.01 + 1e-7) AS BIGINT) + 1) END AS step
+      FROM incremental i LEFT JOIN st ON i.campaign_id = st.campaign_id),
+h AS (SELECT campaign_id, step, MAX(n) AS n, COUNT(*) AS cnt FROM b WHERE step IS NOT NULL GROUP BY campaign_id, step),
+r AS (SELECT *, SUM(cnt) OVER (PARTITION BY campaign_id ORDER BY step ROWS UNBOUNDED PRECEDING) AS cum FROM h),
+cut AS (SELECT campaign_id, MIN(step) FILTER (WHERE cum >= 0.5 * n) AS k FROM r GROUP BY campaign_id)
+SELECT b.campaign_id, b.store_id, b.lift,
+  CASE WHEN b.lift IS NULL THEN 'Low' WHEN b.sd = 0 THEN 'High' WHEN b.step <= c.k THEN 'High' ELSE 'Low' END
+    AS performance,
+  CASE WHEN b.sd > 0 THEN (0.10 + 0.01 * c.k) * b.sd WHEN b.sd = 0 THEN 0.0 END AS half_width
+FROM b LEFT JOIN cut c ON b.campaign_id = c.campaign_id"""
+
+
 def tier_stores_2d(spark: SparkSession, folder: str) -> DataFrame:
     """Legacy tiering on scaled lift and campaign rate."""
     return tier_ops.tier_stores_2d(incremental_lift(spark, folder))
