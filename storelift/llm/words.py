@@ -19,6 +19,10 @@ BASE_INVERSE = pow(BASE, -1, 1 << 64)
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+# Kinds of bytes: white space 0, all else 1; or letters and digits 1, other signs 2.
+WORDS = np.where(_SPACE, 0, 1).astype(np.uint8)
+WORDS_AND_SIGNS = WORDS * 2
+WORDS_AND_SIGNS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = 1
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -71,24 +75,24 @@ def _spans(data: np.ndarray, bounds: np.ndarray):
         lo = hi
 
 
-def hash_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def hash_words(texts: pa.Array, lower: bool = False, kinds: np.ndarray = WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Words of every row, in order.
 
     Returns the column's bytes, the first byte and the end of each word, its
     64-bit hash, and the index of each row's first word (rows + 1 numbers).
-    ``lower`` folds A-Z to a-z before hashing.
+    ``lower`` folds A-Z to a-z before hashing; ``kinds`` can split words from the
+    signs beside them.
     """
     data, bounds = utf8(texts)
     starts, ends, hashes = [], [], []
     for lo, hi in _spans(data, bounds):
         part = _LOWER[data[lo:hi]] if lower else data[lo:hi]
-        word = ~_SPACE[part]
+        kind = kinds[part]
         rows = bounds[np.searchsorted(bounds, lo, side="right"):np.searchsorted(bounds, hi)] - lo
-        first, last = word.copy(), word.copy()
-        first[1:] &= ~word[:-1]
-        last[:-1] &= ~word[1:]
-        first[rows] = word[rows]
-        last[rows - 1] = word[rows - 1]
+        change = np.ones(hi - lo + 1, dtype=bool)
+        np.not_equal(kind[1:], kind[:-1], out=change[1:-1])
+        change[rows] = True
+        first, last = (kind > 0) & change[:-1], (kind > 0) & change[1:]
         start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
         size = 1 << max(20, int(hi - lo).bit_length())
         sums = np.zeros(hi - lo + 1, dtype=np.uint64)
