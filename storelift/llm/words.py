@@ -75,6 +75,21 @@ def _spans(data: np.ndarray, bounds: np.ndarray):
         lo = hi
 
 
+def run_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hash of each run of bytes ``data[start:end]``."""
+    size = 1 << max(20, len(data).bit_length())
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(BASE, size)[:len(data)], out=sums[1:])
+    return mix((sums[end] - sums[start]) * powers(BASE_INVERSE, size)[start])
+
+
+def gather_runs(values: np.ndarray, offsets: np.ndarray, picked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Concatenate the runs ``values[offsets[i]:offsets[i + 1]]`` of all picked i; returns them with their own offsets."""
+    lengths = offsets[picked + 1] - offsets[picked]
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    return values[np.arange(ends[-1]) + np.repeat(offsets[picked] - ends[:-1], lengths)], ends
+
+
 def hash_words(texts: pa.Array, lower: bool = False, kinds: np.ndarray = WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Words of every row, in order.
 
@@ -94,10 +109,7 @@ def hash_words(texts: pa.Array, lower: bool = False, kinds: np.ndarray = WORDS)
         change[rows] = True
         first, last = (kind > 0) & change[:-1], (kind > 0) & change[1:]
         start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
-        size = 1 << max(20, int(hi - lo).bit_length())
-        sums = np.zeros(hi - lo + 1, dtype=np.uint64)
-        np.cumsum((part.astype(np.uint64) + np.uint64(1)) * powers(BASE, size)[:hi - lo], out=sums[1:])
-        hashes.append(mix((sums[end] - sums[start]) * powers(BASE_INVERSE, size)[start]))
+        hashes.append(run_hashes(part, start, end))
         starts.append(start + lo)
         ends.append(end + lo)
     empty = np.zeros(0, dtype=np.int64)
