@@ -291,3 +291,8 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document, decoded again as a check."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     return encode_texts(documents, load_vocabulary(default_model())).drop("text")
+
+
+def encode_corpus(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+    """Add the token ids of every document."""
+    return encode_texts(documents, load_vocabulary(default_model()))
