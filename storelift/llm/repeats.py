@@ -25,7 +25,7 @@ from storelift.session import ship_package
 from storelift.tables import read_table
 
 PASSAGE_WORDS = 35
-GROUP_BYTES, RANGE_BYTES = 12 << 20, 32 << 20
+GROUP_BYTES, RANGE_BYTES = 8 << 20, 24 << 20
 
 _BYTES = [f"byte_{i}" for i in range(8)]
 PROBE_SCHEMA = "part int, bucket int, asked binary, places binary, known binary, " + ", ".join(f"{x} binary" for x in _BYTES)
