@@ -85,8 +85,8 @@ def fit_logistic(held: np.ndarray, label: np.ndarray, ridge: float = 1.0, steps:
 def train_quality(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> dict[str, np.ndarray]:
     """Weights of every feature for each label, fitted to a bounded sample of the labelled documents.
 
-    Labels other than 0 and 1 are left out. Without any documents of both kinds a
-    label's weights are 0, so every document scores one half.
+    Labels other than 0 and 1 are left out. Without documents of both kinds, every
+    document scores the same: near the label that all have, or one half without any.
     """
     ship_package(documents.sparkSession)
     ensure_checkpoint_dir(documents.sparkSession)
@@ -106,6 +106,8 @@ def train_quality(documents: DataFrame, labels: DataFrame, most: int = TRAINING_
         weights[label] = np.zeros(BUCKETS + SHAPES + 1)
         ones, n = total[label] or 0, total["n"]
         if not 0 < ones < n:
+            # All alike, or none: the sample tells no features apart, only how common the label is.
+            weights[label][-1] = np.log((ones + 0.5) / (n - ones + 0.5))
             continue
         # How many standard errors the share of ones among its documents lies from the overall share.
         rate = ones / n
@@ -189,7 +191,7 @@ def classify_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Probability of good quality and of toxic content of every document, and whether to keep it.
 
     Reads doc_id, text, source and lang; returns doc_id, quality, toxic and kept
-    (quality of at least one half, toxic below it). A source's host is the site,
+    (quality of at least one half, toxic of no more). A source's host is the site,
     its first folder, or else the language, the section. Null texts are empty, and
     null sources and languages are sites and sections of their own. Repeated rows
     stay; an empty table gives an empty result; other columns are ignored.
@@ -202,7 +204,7 @@ def classify_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     scored = score_documents(placed, weights).checkpoint()
     for label in LABELS:
         scored = combine_with_sites(scored, label)
-    return scored.select("doc_id", *LABELS, ((F.col("quality") >= 0.5) & (F.col("toxic") < 0.5)).alias("kept"))
+    return scored.select("doc_id", *LABELS, ((F.col("quality") >= 0.5) & (F.col("toxic") <= 0.5)).alias("kept"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
