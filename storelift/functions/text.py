@@ -57,22 +57,25 @@ def standard_zip(col: Column | str, size: int = 5) -> Column:
     return F.lpad(F.substring_index(as_int, "-", 1), size, "0")
 
 
+def _plain_number(cleaned: Column) -> Column:
+    """Digits with an optional sign and decimal point as a double; any other text gives null."""
+    return F.when(cleaned.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"), cleaned.try_cast("double"))
+
+
 def parse_money(col: Column | str) -> Column:
-    """Money text to a double: '$' and ',' removed, sign kept; '' gives null."""
-    cleaned = strip_text(F.translate(_c(col), "$,", ""))
-    return F.when(cleaned == "", F.lit(None).cast("double")).otherwise(cleaned.try_cast("double"))
+    """Money text to a double: '$' and ',' removed, sign kept; '' and other unreadable text give null."""
+    return _plain_number(strip_text(F.translate(_c(col), "$,", "")))
 
 
 def bad_money(col: Column | str) -> Column:
     """True when non-empty money text cannot be read as a number."""
     cleaned = strip_text(F.translate(_c(col), "$,", ""))
-    return F.coalesce((cleaned != "") & cleaned.try_cast("double").isNull(), F.lit(False))
+    return F.coalesce((cleaned != "") & _plain_number(cleaned).isNull(), F.lit(False))
 
 
 def parse_number(col: Column | str) -> Column:
     """A decimal number from text; '' and unreadable text give null."""
-    cleaned = strip_text(_c(col))
-    return F.when(cleaned == "", F.lit(None).cast("double")).otherwise(cleaned.try_cast("double"))
+    return _plain_number(strip_text(_c(col)))
 
 
 def product_stem(col: Column | str) -> Column:
@@ -101,12 +104,9 @@ def replace_pattern(col: Column | str, pattern: str, replacement: str, ignore_ca
 
 # Header vocabulary: whole-name renames applied after lower-casing.
 WHOLE_NAME_RENAMES = {"zip": "zipcode", "zip_code": "zipcode", "banner": "store_banner"}
-# Measure names: the first match and everything after it become the standard name.
-MEASURE_PATTERNS = (
-    (r"(dollar(_|\s)sales|sales(_|\s)dollar).*", "sales_dollars"),
-    (r"(unit(_|\s)sales|sales(_|\s)unit).*", "sales_units"),
-    (r"(volume(_|\s)sales|sales(_|\s)volume).*", "sales_volume"),
-)
+# A measure is named in either word order; the first such name and all that follows it become the standard one.
+MEASURE_PATTERNS = tuple((f"(?:{measure}_sales|sales_{measure}).*$", standard) for measure, standard in (
+    ("dollar", "sales_dollars"), ("unit", "sales_units"), ("volume", "sales_volume")))
 
 
 def standard_column_name(name: str) -> str:

@@ -35,8 +35,9 @@ def pairs_within(left: DataFrame, right: DataFrame, radius_miles: float,
 
     Adds ``distance``. Rows with null coordinates never pair.
     """
-    cell_deg = radius_miles / MILES_PER_DEGREE
-    lon_cells = int(math.ceil(360.0 / cell_deg))
+    # Cells are at least as wide as the radius, and a whole number of them goes round the globe.
+    lon_cells = max(1, math.floor(360.0 * MILES_PER_DEGREE / max(radius_miles, 0.1)))
+    cell_deg = 360.0 / lon_cells
     y_of, x_of = _cells(lon_cells, cell_deg)
     llat, llon = F.col(left_pos[0]), F.col(left_pos[1])
     rlat, rlon = F.col(right_pos[0]), F.col(right_pos[1])

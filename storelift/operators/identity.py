@@ -10,9 +10,6 @@ from storelift.functions.text import strip_text
 from storelift.operators.reports import TIME_CELL, table_rows
 
 
-MAX_BRANDS = 10_000
-
-
 def identify_files(tables: DataFrame, rows: DataFrame, brands: DataFrame) -> DataFrame:
     """Client, brand, chain and covered weeks of every file of a grid.
 
@@ -22,14 +19,11 @@ def identify_files(tables: DataFrame, rows: DataFrame, brands: DataFrame) -> Dat
     segment after the client's. Dates span the 'Time:Week Ending MM-DD-YY'
     cells and the 'Week Ending' column. On error the identity is null.
 
-    The brand dictionary is a small configuration table (at most
-    ``MAX_BRANDS`` rows); its patterns become literal expressions, so each is
-    compiled once per task, and one combined pattern skips rows naming no brand.
+    The brand dictionary is a small configuration table; its patterns become
+    literal expressions, so each is compiled once per task, and one combined
+    pattern skips the cells that name no brand.
     """
-    dictionary = brands.select("brand", "client", "brand_regex").limit(MAX_BRANDS + 1).collect()
-    if len(dictionary) > MAX_BRANDS:
-        raise ValueError(f"brand dictionary larger than {MAX_BRANDS} rows")
-    joined = F.concat_ws("\u0001", "cells")
+    dictionary = brands.select("brand", "client", "brand_regex").collect()
     any_brand = "(?i)(" + "|".join(f"(?:{b['brand_regex']})" for b in dictionary) + ")" if dictionary else "$^"
     def found_by(pattern: str):
         return lambda c: c.rlike("(?i)" + pattern)
@@ -37,7 +31,7 @@ def identify_files(tables: DataFrame, rows: DataFrame, brands: DataFrame) -> Dat
     hits = F.array_compact(F.array(*[
         F.when(F.exists("cells", found_by(b["brand_regex"])), F.lit(b["brand"])) for b in dictionary])) \
         if dictionary else F.array().cast("array<string>")
-    first_hits = (rows.filter(joined.rlike(any_brand)).withColumn("_hit", F.array_distinct(hits))
+    first_hits = (rows.withColumn("cells", F.filter("cells", lambda c: c.rlike(any_brand))).filter(F.size("cells") > 0).withColumn("_hit", F.array_distinct(hits))
                   .filter(F.size("_hit") > 0)
                   .groupBy("file_path").agg(F.min_by("_hit", F.struct("sheet_key", "row_no")).alias("_row_brands")))
     files = rows.select("file_path").distinct()

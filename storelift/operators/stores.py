@@ -48,8 +48,16 @@ def standardize_stores(stores: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def distinct_stores(stores: DataFrame) -> DataFrame:
-    """Standardized stores with exact repeats removed."""
-    return standardize_stores(stores)[0].distinct()
+    """One row per standardized store id.
+
+    Of a store's different rows, one with a ZIP and coordinates comes first, then
+    the first in the order of its values.
+    """
+    good = standardize_stores(stores)[0]
+    unplaced = F.col("latitude").isNull() | F.col("longitude").isNull()
+    order = F.struct(F.col("zipcode").isNull(), unplaced, "store_banner", "zipcode", "store_address", "city", "state",
+                     "latitude", "longitude", "url", "store_id_before_banner")
+    return good.groupBy("store_id").agg(F.min_by(F.struct(*good.columns), order).alias("_store")).select("_store.*")
 
 
 def banner_in_address(stores: DataFrame) -> DataFrame:

@@ -35,7 +35,10 @@ std_stores AS (
          regexp_replace(lower({_STRIP.format('store_address')}), '\\s{{2,}}', ' ', 'g') AS store_address,
          city, state, {zip_sql('zipcode')} AS zipcode, latitude, longitude, url
   FROM s2 WHERE own OR NOT other),
-stores_d AS (SELECT DISTINCT * FROM std_stores),
+stores_d AS (
+  SELECT * FROM std_stores QUALIFY row_number() OVER (
+    PARTITION BY store_id ORDER BY zipcode IS NULL, latitude IS NULL OR longitude IS NULL, store_banner NULLS FIRST, zipcode NULLS FIRST,
+      store_address NULLS FIRST, city NULLS FIRST, state NULLS FIRST, latitude NULLS FIRST, longitude NULLS FIRST, url NULLS FIRST) = 1),
 denied AS (SELECT DISTINCT {zip_sql('zipcode')} AS z FROM zip_denylist),
 zips AS (SELECT * FROM zip_points WHERE latitude IS NOT NULL AND longitude IS NOT NULL)"""
 

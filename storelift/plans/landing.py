@@ -40,11 +40,12 @@ def land_reports(spark: SparkSession, rows: DataFrame, ident: DataFrame, lake_di
     files = (ident.select("file_path", "client", "brand", "chain", "start_date", "error")
              .join(keys.select("file_path", "file_key", "partition_path"), "file_path", "left")
              .join(counts, "file_path", "left"))
-    first_of_key = files.filter(F.col("file_key").isNotNull()).groupBy("file_key").agg(
+    failed = F.col("error").isNotNull() | F.col("_rows").isNull()
+    # Only files that can land compete for their key.
+    first_of_key = files.filter(F.col("file_key").isNotNull() & ~failed).groupBy("file_key").agg(
         F.min("file_path").alias("_first"))
     landed_before = _landed_keys(spark, lake_dir).withColumn("_before", F.lit(True))
     files = files.join(first_of_key, "file_key", "left").join(landed_before, "file_key", "left")
-    failed = F.col("error").isNotNull() | F.col("_rows").isNull()
     skipped = (F.col("file_path") != F.col("_first")) | (F.coalesce(F.col("_before"), F.lit(False)) & F.lit(not replace))
     status = F.when(failed, "failed").when(skipped, "skipped").otherwise("landed")
     # Decide every status before writing, so the write cannot change the decision.

@@ -179,10 +179,10 @@ def test_merge_late_deliveries_is_idempotent_and_order_free(spark):
 
 
 def test_postal_codes_follow_the_address_rule(spark):
-    # Made-up geocoder addresses.
-    cases = [("680 Main Blvd #7, Tukwila, WA 98188, USA", "98188"), ("1 Elm Dr, San Diego, CA 92127", "92127"),
-             ("1000 Gerrard St E, Toronto, ON M4M 3G6, Canada", "M4M 3G6"), ("5158 Mill Ln, Fairbrook, CA", None),
-             ("OnlyOneField", None), (None, None), ("9 Oak St, Town, ST 54321-123", "54321-123")]
+    # Addresses made up for the test.
+    cases = [("12 Quince Row, Lower Ambleton, QT 00417, United States", "00417"), ("77 Heron Walk, Pellmarsh, QT 00938", "00938"),
+             ("3 Cobble Yard, Innisford, XY X0X 9Z9, Canada", "X0X 9Z9"), ("41 Tansy Close, Pellmarsh, QT", None),
+             ("no commas here", None), (None, None), ("8 Larch Rise, Dunmere, QT 00222-31", "00222-31")]
     df = spark.createDataFrame([(a,) for a, _ in cases], "a string")
     got = [r["p"] for r in df.select(postal_code(F.col("a")).alias("p")).collect()]
     assert got == [e for _, e in cases]
