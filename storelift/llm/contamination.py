@@ -37,6 +37,10 @@ def text_shingles(text: Column) -> Column:
     return F.get(F.transform(F.array(split), hashed), 0)
 
 
+def total_weight(shingles: Column) -> Column:
+    return F.aggregate(shingles, F.lit(0.0), lambda total, x: total + x["weight"])
+
+
 def simhash(windows: DataFrame, keys: list[str], weights: DataFrame) -> DataFrame:
     """Add ``fingerprint``: of each bit, whether the window's shingles with it outweigh those without."""
     rows = windows.select(*keys, F.explode(F.array_distinct("shingles")).alias("shingle"))
@@ -69,15 +73,18 @@ def find_items(documents: DataFrame, items: DataFrame, similarity: float = SIMIL
     ensure_checkpoint_dir(documents.sparkSession)
     items = items.select("item_id", text_shingles(F.col("text")).alias("shingles")).where(F.size("shingles") > 0).distinct()
     items = items.select("item_id", F.xxhash64("item_id", "shingles").alias("item"), "shingles", F.size("shingles").alias("length")).checkpoint()
-    held = items.select("item", "length", F.size(F.array_distinct("shingles")).alias("distinct"), F.posexplode("shingles").alias("offset", "shingle"))
+    held = items.select("item", "length", F.posexplode("shingles").alias("offset", "shingle"))
     weights = held.groupBy("shingle").agg((1 / F.count_distinct("item")).alias("weight"))
+    weighted = held.select("item", "shingle").distinct().join(weights, "shingle").groupBy("item").agg(
+        F.collect_list(F.struct("shingle", "weight")).alias("weighted"), F.sum("weight").alias("item_weight"))
+    held = held.join(weights, "shingle").join(weighted.select("item", "item_weight"), "item").checkpoint()
     documents = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("document"))
 
     hits = documents.select("document", F.posexplode(text_shingles(F.col("text"))).alias("place", "shingle")).join(broadcast_if_small(held), "shingle")
-    hits = hits.groupBy("document", "item", "length", "distinct", (F.col("place") - F.col("offset")).alias("start")).agg(F.collect_set("shingle").alias("found"))
-    # The common shingles are at least this share of the item's, wherever the window lies.
-    enough = F.size(F.array_distinct(F.flatten(F.collect_list("found")))) >= F.lit(similarity / 2) * F.col("distinct")
-    starts = hits.groupBy("document", "item", "length", "distinct").agg(F.collect_set("start").alias("starts"), enough.alias("enough")).where("enough")
+    hits = hits.groupBy("document", "item", "length", "item_weight", (F.col("place") - F.col("offset")).alias("start")).agg(F.collect_set(F.struct("shingle", "weight")).alias("found"))
+    # A similar window holds at least this share of the item's weight, wherever it lies.
+    enough = total_weight(F.array_distinct(F.flatten(F.collect_list("found")))) >= similarity * F.col("item_weight") - 1e-9
+    starts = hits.groupBy("document", "item", "length", "item_weight").agg(F.collect_set("start").alias("starts"), enough.alias("enough")).where("enough")
     starts = starts.groupBy("document").agg(F.collect_set(F.struct("length", "starts")).alias("places")).checkpoint()
 
     text = documents.join(broadcast_if_small(starts), "document").dropDuplicates(["document"])
@@ -94,13 +101,11 @@ def find_items(documents: DataFrame, items: DataFrame, similarity: float = SIMIL
     near = of_windows.join(broadcast_if_small(of_items), ["length", "block", "bits"])
     near = near.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= radius).select(*keys, "item").distinct()
 
-    weighted = items.join(held.select("item", "shingle").distinct().join(weights, "shingle").groupBy("item").agg(
-        F.collect_list(F.struct("shingle", "weight")).alias("weighted")), "item").select("item", "item_id", "weighted")
+    weighted = items.join(weighted, "item").select("item", "item_id", "weighted", "item_weight")
     compared = near.join(windows, keys).join(broadcast_if_small(weighted), "item")
     common = F.filter("weighted", lambda x: F.array_contains("shingles", x["shingle"]))
-    weight = lambda shingles: F.aggregate(shingles, F.lit(0.0), lambda total, x: total + x["weight"])
     scored = compared.select("doc_id", "document", "item_id", "item", "start", (
-        weight(common) / (weight(F.col("weighted")) + F.size(F.array_distinct("shingles")) - F.size(common))).alias("similarity"))
+        total_weight(common) / (F.col("item_weight") + F.size(F.array_distinct("shingles")) - F.size(common))).alias("similarity"))
     best = scored.where(F.col("similarity") >= similarity - 1e-9).groupBy("document", "item").agg(
         F.max_by(F.struct("doc_id", "item_id", "similarity", "start"), F.struct("similarity", -F.col("start"))).alias("best"))
     return best.select("best.*")
