@@ -4,7 +4,8 @@ Every distinct shingle set gets one signature, cut into bands; sets that agree o
 band share a bucket. Within a bucket only one member, the hub, is compared with the
 others, so a bucket of n sets gives n - 1 pairs and not n². The hub is the member
 that shares the most buckets with others, which is the text that the others are
-copies of, or the nearest to it. Pairs are then confirmed on the full sets.
+copies of, or the nearest to it. Pairs are then confirmed on the full sets. A second
+pass compares the sets that stayed apart from their bucket's groups with their nearest neighbours.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from storelift.tables import read_table
 # Two sets with a similarity of 0.8 share no band with a chance of (1 - 0.8^6)^50, or 3 in 10 million.
 BANDS, BAND_ROWS = 50, 6
 PERCENT = 80
+# Bands that part a bucket of several groups. Similar sets share about 13 bands, and so about 10 such parts.
+NEXT_BANDS = 3
 
 
 def set_ids(shingles: np.ndarray, begins: np.ndarray) -> np.ndarray:
@@ -51,15 +54,46 @@ def sketch_documents(documents: DataFrame, words: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(sketch, "doc_id long, n_shingles long, set_id long, bands array<long>")
 
 
-def star_edges(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (hub, member) of sets that share a bucket and whose sizes allow the similarity."""
+def shared_buckets(sets: DataFrame) -> DataFrame:
+    """Every set's buckets that other sets share, and by how many."""
     members = sets.select("set_id", "n_shingles", F.explode("bands").alias("bucket"))
-    members = members.withColumn("shared", F.count("*").over(Window.partitionBy("bucket"))).where("shared > 1").checkpoint()
+    return members.withColumn("shared", F.count("*").over(Window.partitionBy("bucket"))).where("shared > 1")
+
+
+def hub_pairs(members: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
+    """Pairs (hub, member) of each bucket whose sizes allow the similarity."""
+    less, more = (f("n_shingles", "hub.n_shingles") for f in (F.least, F.greatest))
+    pairs = members.join(hubs, "bucket").where((F.col("hub.set_id") != F.col("set_id")) & (100 * less >= percent * more))
+    return pairs.select(F.col("hub.set_id").alias("hub"), F.col("set_id").alias("member")).distinct()
+
+
+def star_edges(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each bucket's members with its most popular one."""
     popular = members.groupBy("set_id").agg(F.sum("shared").alias("popularity"))
     hubs = members.join(popular, "set_id").groupBy("bucket").agg(F.max(F.struct("popularity", "set_id", "n_shingles")).alias("hub"))
-    pairs = members.join(hubs, "bucket").where(F.col("hub.set_id") != F.col("set_id"))
-    less, more = (f("n_shingles", "hub.n_shingles") for f in (F.least, F.greatest))
-    return pairs.where(100 * less >= percent * more).select(F.col("hub.set_id").alias("hub"), F.col("set_id").alias("member")).distinct()
+    return hub_pairs(members, hubs, percent)
+
+
+def stray_edges(members: DataFrame, sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets that share a bucket but not yet a group, with the strays as hubs.
+
+    A stray can be like some member of a large group and not like its hub. Buckets
+    that hold several groups are parted by each of the next bands, which leaves the
+    nearest sets together, and the member of the smallest group is the hub of its part.
+    """
+    sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
+    grouped = labels.join(sizes, "label").withColumnRenamed("node", "set_id")
+    labelled = members.join(grouped, "set_id", "left").select(
+        "set_id", "n_shingles", "bucket", F.coalesce("label", "set_id").alias("label"), F.coalesce("group_size", F.lit(1)).alias("group_size"))
+    several = F.min("label") != F.max("label")
+    mixed = labelled.groupBy("bucket").agg(several.alias("several")).where("several").select("bucket")
+    near = labelled.join(mixed, "bucket", "left_semi").join(sets.select("set_id", "bands"), "set_id")
+    place = F.array_position("bands", F.col("bucket")) - 1
+    parts = F.array(*[F.xxhash64("bucket", F.lit(i), F.get("bands", (place + i) % BANDS)) for i in range(1, NEXT_BANDS + 1)])
+    near = near.select("set_id", "n_shingles", "label", "group_size", F.explode(parts).alias("bucket"))
+    smallest = F.max(F.struct(-F.col("group_size"), F.xxhash64("bucket", "set_id"), "set_id", "n_shingles"))
+    hubs = near.groupBy("bucket").agg(smallest.alias("hub"), several.alias("several")).where("several")
+    return hub_pairs(near, hubs, percent)
 
 
 def confirm_pairs(pairs: DataFrame, sets: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
@@ -126,9 +160,11 @@ def group_duplicates(documents: DataFrame, words: int = 5, percent: int = PERCEN
     sketches = sketch_documents(documents, words).checkpoint()
     sets = sketches.where("set_id IS NOT NULL").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
-    pairs = star_edges(sets, percent).checkpoint()
-    links = confirm_pairs(pairs, sets, documents, words, percent)
+    members = shared_buckets(sets).checkpoint()
+    links = confirm_pairs(star_edges(members, percent).checkpoint(), sets, documents, words, percent)
     labels = connected_components(links)
+    strays = confirm_pairs(stray_edges(members, sets, labels, percent).checkpoint(), sets, documents, words, percent)
+    labels = connected_components(labels.union(strays))
     groups = sets.select("set_id", "doc_id").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
     groups = groups.select("set_id", "doc_id", F.coalesce("label", "set_id").alias("label"))
     firsts = groups.groupBy("label").agg(F.min("doc_id").alias("component_id"))
