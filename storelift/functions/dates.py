@@ -52,13 +52,14 @@ STRFTIME_TO_SPARK = {
 }
 
 
-def spark_pattern(fmt: str) -> str:
-    """Translate a strftime format into a Spark datetime pattern."""
+def spark_pattern(fmt: str, padded: bool = False) -> str:
+    """Translate a strftime format into a Spark datetime pattern; ``padded`` fills numbers with zeros, for output."""
     out, i = [], 0
     while i < len(fmt):
         code = fmt[i:i + 2]
         if code in STRFTIME_TO_SPARK:
-            out.append(STRFTIME_TO_SPARK[code])
+            letters = STRFTIME_TO_SPARK[code]
+            out.append(letters * 2 if padded and letters in "MdHhms" else letters)
             i += 2
             continue
         ch = fmt[i]
@@ -68,5 +69,16 @@ def spark_pattern(fmt: str) -> str:
 
 
 def parse_date(col: Column | str, fmt: str) -> Column:
-    """Parse text with a strftime format; unparsable text gives null."""
-    return F.to_date(F.try_to_timestamp(_c(col), F.lit(spark_pattern(fmt))))
+    """Parse text with a strftime format; unparsable text gives null. Two-digit years from 69 on mean 19xx."""
+    parsed = F.to_date(F.try_to_timestamp(_c(col), F.lit(spark_pattern(fmt))))
+    return F.when(F.year(parsed) >= 2069, F.add_months(parsed, -1200)).otherwise(parsed) if "%y" in fmt else parsed
+
+
+def format_date(col: Column | str, fmt: str = "%Y-%m-%d") -> Column:
+    """Text of a date in a strftime format."""
+    return F.date_format(_c(col), spark_pattern(fmt, padded=True))
+
+
+def parse_week_cell(col: Column | str) -> Column:
+    """Date of a report's week cell: M/D/YYYY as typed text, or YYYY-MM-DD as read from a workbook's date cell."""
+    return F.coalesce(parse_date(col, "%m/%d/%Y"), parse_date(col, "%Y-%m-%d"))

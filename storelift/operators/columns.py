@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import difflib
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from storelift.functions.dates import parse_date, week_end
 from storelift.functions.text import (parse_money, replace_pattern, standard_address, standard_banner,
                                       standard_column_name, standard_zip, strip_text)
+from storelift.operators.stores import with_standard_ids
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str], ignore_case: bool = False) -> DataFrame:
@@ -50,7 +52,7 @@ def cast_columns(df: DataFrame, types: str | Mapping[str, str], strict: bool = T
 def split_column(df: DataFrame, column: str, names: Sequence[str], separator: str = ":",
                  drop_original: bool = True) -> DataFrame:
     """Split one column into len(names) untrimmed columns; short rows get nulls, extra pieces raise."""
-    parts = F.split(F.col(f"`{column}`"), _literal_regex(separator))
+    parts = F.split(F.col(f"`{column}`"), re.escape(separator))
     checked = F.when(F.size(parts) > len(names),
                      F.raise_error(F.concat(F.lit(f"{column} has more than {len(names)} pieces: "), F.col(f"`{column}`"))))
     out = df.withColumn("_parts", F.coalesce(checked, parts))
@@ -60,11 +62,6 @@ def split_column(df: DataFrame, column: str, names: Sequence[str], separator: st
     return out.drop(column) if drop_original and column not in names else out
 
 
-def _literal_regex(text: str) -> str:
-    import re
-    return re.escape(text)
-
-
 def affix_column(df: DataFrame, column: str, text: str, new_column: str | None = None, sep: str = "_",
                  location: str = "prefix") -> DataFrame:
     """Constant prefix or suffix on the text of a column."""
@@ -125,8 +122,13 @@ def standardize_zip_column(df: DataFrame, column: str = "zipcode", new_column: s
 
 
 def standardize_table(df: DataFrame) -> DataFrame:
-    """Standard names, then address, banner, ZIP and money normalization where those columns exist."""
+    """Standard names, then store id, address, banner, ZIP and money normalization where those columns exist.
+
+    A store id that names another chain's banner becomes null.
+    """
     df = standardize_names(df)
+    if "store_id" in df.columns and "store_banner" in df.columns:
+        df = with_standard_ids(df, "store_id", "store_banner").withColumn("store_id", F.col("_sid")).select(df.columns)
     if "store_address" in df.columns:
         df = df.withColumn("store_address", standard_address("store_address"))
     if "store_banner" in df.columns:
@@ -139,6 +141,40 @@ def standardize_table(df: DataFrame) -> DataFrame:
     return df
 
 
+def split_headers(df: DataFrame, pattern: str, separator: str = "|") -> DataFrame:
+    """Cut column names that pack several header levels at ``pattern`` and join the levels by ``separator``.
+
+    A name without the pattern stands on every level. Names cut into different numbers of levels raise.
+    """
+    levels = {c: [part.strip() for part in re.split(pattern, c)] for c in df.columns}
+    depths = {len(parts) for parts in levels.values()} - {1}
+    if len(depths) > 1:
+        raise ValueError(f"column names have different numbers of header levels: {sorted(depths)}")
+    depth = depths.pop() if depths else 1
+    return df.toDF(*[separator.join(parts if len(parts) == depth else parts * depth) for parts in levels.values()])
+
+
+def unpivot_headers(df: DataFrame, fixed: Sequence[str], levels: Sequence[int], names: Sequence[str],
+                    separator: str = "|") -> DataFrame:
+    """Turn header levels into rows.
+
+    Column names hold their levels joined by ``separator``, such as 'Store 1|Dollar Sales'.
+    The levels numbered in ``levels`` become the columns ``names``; what is left
+    of a name is the column that its values go to ('value' if nothing is). ``fixed`` columns repeat on each row.
+    """
+    groups: dict[tuple[str, ...], dict[str, str]] = {}
+    for column in df.columns:
+        if column not in fixed:
+            parts = column.split(separator)
+            rest = separator.join(part for i, part in enumerate(parts) if i not in levels) or "value"
+            groups.setdefault(tuple(parts[i] for i in levels), {})[rest] = column
+    measures = list(dict.fromkeys(rest for columns in groups.values() for rest in columns))
+    rows = [F.struct(*[F.lit(text).alias(name) for name, text in zip(names, texts)],
+                     *[(F.col(f"`{columns[m]}`") if m in columns else F.lit(None)).alias(m) for m in measures])
+            for texts, columns in groups.items()]
+    return df.select(*[F.col(f"`{c}`") for c in fixed], F.inline(F.array(*rows)))
+
+
 def include_values(df: DataFrame, lists: Mapping[str, Sequence[object] | None]) -> DataFrame:
     """Keep rows whose column is in its list, for every listed column (AND). An empty list keeps nothing."""
     missing = [c for c in lists if c not in df.columns]

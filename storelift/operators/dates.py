@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from storelift.functions.dates import spark_pattern
 
 
+DATE_FORMATS = ("%Y-%m-%d", "%m/%d/%Y", "%m/%d/%Y %I:%M:%S %p", "%Y-%m-%dT%H:%M:%S.%f", "%b %d, %Y", "%Y-%b-%d",
+                "%b%d,%Y", "%m-%d-%Y", "%m/%d/%Y %H:%M:%S", "%m/%d/%Y %H:%M")
+
+
 def infer_format(values: DataFrame, key: str, formats: Sequence[str], max_gap_days: int | None = 7) -> DataFrame:
     """Per key, the first format that parses every value and leaves no gap above ``max_gap_days``.
 
@@ -32,3 +36,14 @@ def infer_format(values: DataFrame, key: str, formats: Sequence[str], max_gap_da
     keys = values.select(key).distinct()
     return keys.join(chosen, key, "left").select(key, F.col("_c.fmt").alias("date_format"),
                                                  F.col("_c.mn").alias("min_date"), F.col("_c.mx").alias("max_date"))
+
+
+def to_inferred_dates(df: DataFrame, column: str, keys: Sequence[str], max_gap_days: int | None = 1) -> DataFrame:
+    """Parse a text column with the one format that reads all values of its table; null where none does."""
+    table = F.struct(*keys)
+    formats = infer_format(df.filter(F.col(column).isNotNull()).select(table.alias("_table"), F.col(column).alias("value")),
+                           "_table", DATE_FORMATS, max_gap_days)
+    patterns = F.create_map(*[F.lit(x) for f in DATE_FORMATS for x in (f, spark_pattern(f))])
+    joined = df.withColumn("_table", table).join(formats.select("_table", "date_format"), "_table", "left")
+    parsed = F.to_date(F.try_to_timestamp(F.col(column), F.try_element_at(patterns, F.col("date_format"))))
+    return joined.withColumn(column, parsed).select(df.columns)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelift.functions.dates import parse_date
+from storelift.functions.dates import parse_week_cell
 from storelift.functions.text import strip_text
 from storelift.operators.reports import TIME_CELL, table_rows
 
@@ -44,8 +44,8 @@ def identify_files(tables: DataFrame, rows: DataFrame, brands: DataFrame) -> Dat
                                                                     F.lit("MM-dd-yy"))).alias("_d")))
     wide = table_rows(tables.filter(F.col("layout") == "wide"), rows).filter(F.col("offset") >= 2)
     week_pos = F.array_position("h2t", "Week Ending")
-    week_dates = wide.select("file_path", parse_date(strip_text(F.when(week_pos > 0, F.try_element_at(
-        "cells", week_pos.cast("int")))), "%m/%d/%Y").alias("_d"))
+    week_dates = wide.select("file_path", parse_week_cell(strip_text(F.when(week_pos > 0, F.try_element_at(
+        "cells", week_pos.cast("int"))))).alias("_d"))
     spans = time_dates.unionByName(week_dates).groupBy("file_path").agg(F.min("_d").alias("_start"),
                                                                        F.max("_d").alias("_end"))
     out = files.join(first_hits, "file_path", "left").join(spans, "file_path", "left")

@@ -16,11 +16,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelift.functions.dates import parse_date
+from storelift.functions.dates import first_weekday_of_month, parse_date
 from storelift.functions.text import replace_pattern, strip_text
 from storelift.operators import columns as ops
+from storelift.operators.dates import to_inferred_dates
+from storelift.operators.sql import stage_table
 
 VARIABLE = re.compile(r"\$(\w+)")
+TABLE_KEYS = ("file_path", "sheet_key", "table_no")
+MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
 
 def derive_value(expression: str, variables: dict[str, str]) -> Column:
@@ -63,13 +67,23 @@ TABLE_STEPS: dict[str, Callable[..., DataFrame]] = {
     "standardize_dataframe": lambda df: ops.standardize_table(df),
     "get_dataframe_with_standard_length_zipcode": lambda df, zipcode_actual="zipcode", zipcode_standard=None, size=5:
         ops.standardize_zip_column(df, zipcode_actual, zipcode_standard, size),
+    "convert_to_multi_header": lambda df, regex_to_split, separator="|": ops.split_headers(df, regex_to_split, separator),
+    "transpose": lambda df, fixed_columns, headers_to_transpose, transposed_header_names, separator="|":
+        ops.unpivot_headers(df, fixed_columns, headers_to_transpose, transposed_header_names, separator),
+    "find_date_format_df": lambda df, date_col="date", max_diff=1, keys=TABLE_KEYS: to_inferred_dates(df, date_col, keys, max_diff),
     "read_sql": lambda df, sql, table_name="df": _sql_step(df, sql, table_name),
+    "execute_sql": lambda df, sql, table_name="df": _run_statement(df, sql, table_name),
+    "add_dataframe_to_db": lambda df, table_name, if_exists="replace": stage_table(df.sparkSession, table_name, df, if_exists),
 }
 
 META_STEPS: dict[str, Callable] = {
     "regex_replace": lambda col, pattern, replacement, case=False: replace_pattern(col, pattern, replacement, not case),
     "strip": lambda col: strip_text(col),
     "get_date": lambda col, date_format: parse_date(col, date_format),
+    "get_first_day_date": lambda col, month="apr", day="sun":
+        first_weekday_of_month(col.cast("int"), MONTHS.index(month[:3].lower()) + 1, day),
+    "add_days": lambda col, days: F.date_add(col, days),
+    "add_weeks": lambda col, no_of_weeks: F.date_add(col, 7 * no_of_weeks),
     "convert_to_int": lambda col: col.try_cast("int"),
     "convert_to_float": lambda col: col.try_cast("double"),
 }
@@ -80,14 +94,22 @@ def _sql_step(df: DataFrame, sql: str, table_name: str) -> DataFrame:
     return df.sparkSession.sql(sql)
 
 
+def _run_statement(df: DataFrame, sql: str, table_name: str) -> DataFrame:
+    """Run a statement for its effect, such as creating a view; the table stays as it is."""
+    _sql_step(df, sql, table_name)
+    return df
+
+
 def apply_recipe(table: DataFrame, recipe: dict, metadata: DataFrame | None = None,
-                 keys: Sequence[str] = ("file_path", "sheet_key", "table_no")) -> DataFrame:
+                 keys: Sequence[str] = TABLE_KEYS) -> DataFrame:
     """Run a recipe over a table whose rows carry ``keys``.
 
     ``metadata`` holds (keys…, meta_id, value) cells; each metadata chain
     reads one cell, applies its steps (or an ``expression`` over earlier
-    chains' values) and becomes a column joined on ``keys``. Table steps then
-    run in order. Unknown steps raise.
+    chains' values) and becomes a column joined on ``keys``, named by the chain's
+    id or by an ``add_column`` step. They are joined before the table steps, or by the
+    step ``add_metadata_values``, which can name the columns that it wants. Table
+    steps run in order. Unknown steps raise.
     """
     chains = recipe.get("metadata", [])
     if chains:
@@ -95,6 +117,7 @@ def apply_recipe(table: DataFrame, recipe: dict, metadata: DataFrame | None = No
             raise ValueError("the recipe has metadata chains but no metadata cells were given")
         cells = sorted({c["from"] for c in chains if "from" in c})
         wide = metadata.groupBy(*keys).pivot("meta_id", cells).agg(F.first("value"))
+        names = {chain["id"]: chain["id"] for chain in chains}
         for chain in chains:
             if "expression" in chain:
                 value = derive_value(chain["expression"], {c["id"]: c["id"] for c in chains})
@@ -102,13 +125,22 @@ def apply_recipe(table: DataFrame, recipe: dict, metadata: DataFrame | None = No
                 value = F.col(chain["from"])
                 for step in chain.get("steps", []):
                     name = step["function"]
+                    if name == "add_column":
+                        names[chain["id"]] = step["column_name"]
+                        continue
                     if name not in META_STEPS:
                         raise KeyError(f"unknown metadata step {name}")
                     value = META_STEPS[name](value, **_args(step))
             wide = wide.withColumn(chain["id"], value)
-        table = table.join(wide.select(*keys, *[c["id"] for c in chains]), list(keys), "left")
+        values = wide.select(*keys, *[F.col(i).alias(n) for i, n in names.items()])
+        if all(step["function"] != "add_metadata_values" for step in recipe.get("steps", [])):
+            table = table.join(values, list(keys), "left")
     for step in recipe.get("steps", []):
         name = step["function"]
+        if name == "add_metadata_values":
+            wanted = step.get("metadata_columns", "all")
+            table = table.join(values if wanted == "all" else values.select(*keys, *wanted), list(keys), "left")
+            continue
         if name not in TABLE_STEPS:
             raise KeyError(f"unknown table step {name}")
         table = TABLE_STEPS[name](table, **_args(step))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelift.functions.dates import parse_date
+from storelift.functions.dates import parse_week_cell
 from storelift.functions.text import (bad_money, parse_money, parse_number, standard_column_name_expr,
                                       standard_zip, strip_text, trim_cell)
 from storelift.operators.common import spread, with_sheet_key
@@ -133,12 +133,12 @@ def unpivot_wide(tables: DataFrame, rows: DataFrame) -> DataFrame:
         st["label"].alias("store_label"),
         F.when(st["d"] > 0, F.try_element_at("cells", st["d"].cast("int"))).alias("dollar_sales"),
         F.when(st["u"] > 0, F.try_element_at("cells", st["u"].cast("int"))).alias("unit_sales")))
-    out = data.select("file_path", "sheet", "sheet_key", "_block", "row_no", "metadata",
+    out = data.select("file_path", "sheet", "sheet_key", "_block", "table_no", "row_no", "metadata",
                       _at(F.col("_product_pos")).alias("product"), _at(F.col("_week_pos")).alias("week_text"),
                       F.explode(pairs).alias("_p"))
     empty = F.coalesce(trim_cell(F.col("_p.dollar_sales")) == "", F.lit(True)) & F.coalesce(
         trim_cell(F.col("_p.unit_sales")) == "", F.lit(True))
-    return out.filter(~empty).select("file_path", "sheet", "sheet_key", "_block", "row_no", "metadata",
+    return out.filter(~empty).select("file_path", "sheet", "sheet_key", "_block", "table_no", "row_no", "metadata",
                                      "_p.store_label", "product", "week_text", "_p.dollar_sales", "_p.unit_sales")
 
 
@@ -185,7 +185,7 @@ def ingest(tables: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.regexp_extract(strip_text("store_label"), r"(\d+)$", 1).alias("raw_store_id"),
         F.regexp_replace(retailer, r"^\s*Retailer:\s*", "").alias("raw_banner"),
         F.lit(None).cast("string").alias("raw_zip"), F.col("product").alias("raw_product"), "dollar_sales",
-        "unit_sales", parse_date(strip_text("week_text"), "%m/%d/%Y").alias("week"))
+        "unit_sales", parse_week_cell(strip_text("week_text")).alias("week"))
     # The batch is read twice (its banner set, then its rows), so keep it once.
     both = stacked.unionByName(wide).cache()
     marked = with_standard_ids(both, "raw_store_id", "raw_banner")
@@ -229,19 +229,19 @@ def header_collisions(tables: DataFrame) -> DataFrame:
     return checks.filter((F.col("repeated_before") > 0) | (F.col("repeated_after") > 0))
 
 
-def header_depth(tables: DataFrame, max_depth: int = 3) -> DataFrame:
-    """Header rows per table, from merged ranges seen in the grid.
+def header_depth(tables: DataFrame, merges: DataFrame) -> DataFrame:
+    """Header rows of each table, from the merged cell ranges of its sheet.
 
-    A merged range filled with its top-left value shows as a run of equal,
-    non-empty neighbouring cells; leading table rows holding such a run sit
-    above the row of column names, so depth = 1 + their count.
+    The header runs from the table's first row to the lowest row of any range that
+    crosses the first row. A table without such a range has one header row.
     """
-    def has_run(cells):
-        return F.coalesce(F.exists(F.sequence(F.lit(1), F.greatest(F.size(cells) - 1, F.lit(1))),
-                                   lambda i: (trim_cell(F.try_element_at(cells, i)) != "")
-                                   & (F.try_element_at(cells, i) == F.try_element_at(cells, i + 1))), F.lit(False))
-    depth = F.lit(1) + F.when(has_run(F.col("h1")), F.lit(1) + F.when(has_run(F.col("h2")), F.lit(1)).otherwise(0)).otherwise(0)
-    return tables.select("file_path", "sheet", "table_no", F.least(depth, F.lit(max_depth)).alias("header_rows"))
+    ranges = with_sheet_key(merges).select(*FILE_KEYS, "first_row", "last_row")
+    crossing = (tables.select(*FILE_KEYS, "table_no", "start_row").join(ranges, FILE_KEYS)
+                .filter(F.col("start_row").between(F.col("first_row"), F.col("last_row")))
+                .groupBy(*FILE_KEYS, "table_no").agg(F.max("last_row").alias("_lowest")))
+    rows = F.coalesce(F.col("_lowest") - F.col("start_row") + 1, F.lit(1)).cast("int")
+    return tables.join(crossing, [*FILE_KEYS, "table_no"], "left").select(
+        "file_path", "sheet", "table_no", "start_row", rows.alias("header_rows"))
 
 
 def split_squashed_header(names: DataFrame, separator: str = r"\s+(?=\d+ Weeks? Ending)") -> DataFrame:
@@ -275,31 +275,13 @@ def metadata_cells(tables: DataFrame, rows: DataFrame, common: list[tuple[str, i
 
 def region_frame(tables: DataFrame, rows: DataFrame, header: list[str], header_rows: int = 1,
                  names: list[str] | None = None) -> DataFrame:
-    """Rows of the tables whose first header row is ``header``, as a frame with one column per header cell.
+    """Data rows of the tables as a frame with one column for each name in ``header``.
 
-    Data rows start after ``header_rows`` header rows; the number of data
-    rows of a table is end − start − header_rows + 1. Columns are named by
-    ``names`` (default: the header texts) and keep the table keys.
+    Cells are found by the texts of the table's first row, so tables may order their
+    columns as they like; a column that a table lacks is null. Data start after
+    ``header_rows`` rows. Columns are named by ``names`` (default: the header
+    texts) and keep the table keys.
     """
-    wanted = tables.filter(F.col("h1t") == F.array(*[F.lit(h) for h in header]))
-    data = table_rows(wanted, rows).filter(F.col("offset") >= header_rows)
-    labels = names or header
+    data = table_rows(tables, rows).filter(F.col("offset") >= header_rows)
     return data.select("file_path", "sheet", "sheet_key", "table_no", "row_no",
-                       *[F.try_element_at("cells", F.lit(i + 1)).alias(n) for i, n in enumerate(labels)])
-
-
-def header_depth_from_merges(tables: DataFrame, merges: DataFrame) -> DataFrame:
-    """Header rows per table from a workbook's merged ranges.
-
-    The ranges crossing the table's first row span the header: it runs from
-    their smallest first row to their largest last row (header_start may lie
-    above the detected start). Tables crossed by no range have one header row.
-    """
-    m = merges.select("file_path", "sheet", "first_row", "last_row")
-    joined = tables.select("file_path", "sheet", "table_no", "start_row").join(m, ["file_path", "sheet"], "left")
-    crosses = (F.col("first_row") <= F.col("start_row")) & (F.col("start_row") <= F.col("last_row"))
-    out = joined.groupBy("file_path", "sheet", "table_no", "start_row").agg(
-        F.min(F.when(crosses, F.col("first_row"))).alias("_top"), F.max(F.when(crosses, F.col("last_row"))).alias("_bottom"))
-    return out.select("file_path", "sheet", "table_no",
-                      F.coalesce(F.col("_top"), F.col("start_row")).alias("header_start"),
-                      F.coalesce(F.col("_bottom") - F.col("_top") + 1, F.lit(1)).cast("int").alias("header_rows"))
+                       *[_cell_by_header("h1t", h).alias(n) for h, n in zip(header, names or header)])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from storelift.operators import identity, recipes, reports
+from storelift.operators.common import with_sheet_key
 from storelift.session import ensure_checkpoint_dir, scratch_dir
 from storelift.tables import Tables
 
@@ -81,8 +82,19 @@ def land_sales_lake(spark: SparkSession, folder: str) -> DataFrame:
     return run_ingest(spark, folder, scratch_dir(spark, "sales-lake"))
 
 
-# A recipe for stacked weekly reports: the week comes from the period cell
-# above each table; columns get standard names, money and ZIPs are cleaned.
+OUTPUT_COLUMNS = ["file_path", "sheet", "row_no", "store_id", "store_banner", "week", "product", "sales_dollars",
+                  "sales_units", "zipcode"]
+CLEANING_STEPS = [
+    {"function": "standardize_dataframe"},
+    {"function": "strip_df", "column_names": ["product"]},
+    {"function": "change_datatype", "dtype": {"sales_units": "double"}},
+    {"function": "filter_query", "expr": "product IS NOT NULL AND product <> ''"},
+    {"function": "filter_and_order_columns", "columns": OUTPUT_COLUMNS},
+]
+
+# Stacked weekly reports: the week comes from the period cell above each table.
+STACKED_HEADER = ("Store ID", "Banner", "Store Address", "Zip", "Product", "Dollar Sales", "Unit Sales")
+STACKED_CELLS = [("period", -1, 0)]
 STACKED_RECIPE = {
     "metadata": [
         {"id": "week", "from": "period",
@@ -90,29 +102,34 @@ STACKED_RECIPE = {
                     "replacement": r"20\3-\1-\2"},
                    {"function": "get_date", "date_format": "%Y-%m-%d"}]},
     ],
+    "steps": CLEANING_STEPS,
+}
+
+# Wide reports, unpivoted to a row for each store: the banner comes from the first cell above the table.
+WIDE_CELLS = [("retailer", -4, 0)]
+WIDE_RECIPE = {
+    "metadata": [
+        {"id": "banner", "from": "retailer",
+         "steps": [{"function": "regex_replace", "pattern": r"^\s*Retailer:\s*", "replacement": ""}]},
+    ],
     "steps": [
-        {"function": "standardize_column_names"},
-        {"function": "strip_df", "column_names": ["store_id", "store_banner", "product"]},
-        {"function": "regex_replace_df", "column_name": "sales_dollars", "pattern": r"[$,]", "replacement": ""},
-        {"function": "change_datatype", "dtype": {"sales_dollars": "double", "sales_units": "double"}},
-        {"function": "get_dataframe_with_standard_length_zipcode", "zipcode_actual": "zipcode"},
-        {"function": "filter_query", "expr": "product IS NOT NULL AND product <> ''"},
-        {"function": "filter_and_order_columns",
-         "columns": ["file_path", "sheet", "row_no", "store_id", "store_banner", "week", "product", "sales_dollars",
-                     "sales_units", "zipcode"]},
+        {"function": "regex_replace_df", "column_name": "store_label", "pattern": r"^\s*Store\s+", "replacement": ""},
+        {"function": "rename_headers", "rename": {"store_label": "store_id"}},
+        {"function": "strip_df", "column_names": ["week_text"]},
+        {"function": "convert_column_to_date", "column_name": "week_text", "date_format": "%m/%d/%Y", "new_column_name": "week"},
+        *CLEANING_STEPS,
     ],
 }
 
-STACKED_HEADER = ("Store ID", "Banner", "Store Address", "Zip", "Product", "Dollar Sales", "Unit Sales")
 
+def apply_recipe(spark: SparkSession, folder: str, stacked_recipe: dict = STACKED_RECIPE, wide_recipe: dict = WIDE_RECIPE) -> DataFrame:
+    """Run the recipe of its layout over every report table of a data folder."""
+    tables, rows = reports.detect_tables(Tables(spark, folder).report_rows)
 
-def apply_recipe(spark: SparkSession, folder: str, recipe: dict | None = None) -> DataFrame:
-    """Run a recipe (by default the stacked weekly one) over every stacked report table of a data folder."""
-    t = Tables(spark, folder)
-    tables, rows = reports.detect_tables(t.report_rows)
-    stacked = tables.filter((F.col("layout") == "stacked") & (F.col("h1t") == F.array(*[F.lit(h) for h in STACKED_HEADER])))
-    table = reports.region_frame(stacked, rows, list(STACKED_HEADER))
-    cells = reports.metadata_cells(stacked.withColumn("sheet_key", F.coalesce("sheet", F.lit(""))), rows,
-                                   common=[], specific=[("title", -2, 0), ("period", -1, 0)])
-    cells = cells.withColumn("sheet_key", F.coalesce("sheet", F.lit(""))).drop("sheet")
-    return recipes.apply_recipe(table, recipe or STACKED_RECIPE, cells)
+    def cells(layout: str, places: list[tuple[str, int, int]]) -> DataFrame:
+        return with_sheet_key(reports.metadata_cells(tables.filter(F.col("layout") == layout), rows, [], places)).drop("sheet")
+
+    stacked = reports.region_frame(tables.filter(F.col("layout") == "stacked"), rows, list(STACKED_HEADER))
+    wide = reports.unpivot_wide(tables, rows).drop("_block", "metadata").withColumn("zipcode", F.lit(None).cast("string"))
+    return recipes.apply_recipe(stacked, stacked_recipe, cells("stacked", STACKED_CELLS)).unionByName(
+        recipes.apply_recipe(wide, wide_recipe, cells("wide", WIDE_CELLS)))
