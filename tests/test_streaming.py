@@ -4,7 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
-from storelift.plans.maintenance import LAKE_COLUMNS, write_lake
+from storelift.plans.maintenance import LAKE_COLUMNS, apply_resends, write_lake
 from storelift.streaming import counters as counter_stream
 from storelift.streaming import deliveries as delivery_stream
 from storelift.streaming import trend as trend_stream
@@ -82,3 +82,18 @@ def test_delivery_stream_ignores_older_and_replayed_deliveries(spark):
                  for r in delivery_stream.read_lake(spark, lake_dir).collect())
     assert got == [("s1", "f1", 11.0), ("s1", "f2", 3.0)]
     assert delivery_stream.read_lake(spark, lake_dir).columns == list(LAKE_COLUMNS)
+
+
+def test_resends_leave_other_groups_of_files_untouched(spark):
+    import glob
+
+    root = tempfile.mkdtemp(prefix="storelift-test-lake-")
+    lake_dir = os.path.join(root, "table")
+    rows = [_row(f"s{i}", f"f{i}", 8, float(i)) for i in range(40)]
+    write_lake(spark.createDataFrame(rows, LAKE), lake_dir, files_per_group=2)
+    before = set(glob.glob(f"{lake_dir}/*/*.parquet"))
+    merged = apply_resends(spark, lake_dir, spark.createDataFrame([_row("s7", "f7", 20, 99.0)], LAKE))
+    assert {(r["source_file"], r["sales_dollars"]) for r in merged.collect()} == {
+        (f"f{i}", 99.0 if i == 7 else float(i)) for i in range(40)}
+    gone = before - set(glob.glob(f"{lake_dir}/*/*.parquet"))
+    assert len(before) > 10 and len({os.path.dirname(path) for path in gone}) == 1
