@@ -71,11 +71,15 @@ def flag_valid(df: DataFrame, denylist: DataFrame, zip_col: str = "zipcode_expan
             .withColumn("validated", F.col("_denied").isNull()).drop("_denied"))
 
 
+def zip_positions(zip_points: DataFrame) -> DataFrame:
+    """Every ZIP with its coordinates, null where unknown, columns renamed for joining."""
+    return zip_points.select(F.col("zipcode").alias("zipcode_expanded"), F.col("latitude").alias("z_latitude"),
+                             F.col("longitude").alias("z_longitude"))
+
+
 def zip_centroids(zip_points: DataFrame) -> DataFrame:
-    """ZIP centroids with known coordinates, columns renamed for joining."""
-    return zip_points.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
-        F.col("zipcode").alias("zipcode_expanded"), F.col("latitude").alias("z_latitude"),
-        F.col("longitude").alias("z_longitude"))
+    """ZIPs with known coordinates."""
+    return zip_positions(zip_points.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()))
 
 
 def expand_stores_to_zips(stores: DataFrame, zip_points: DataFrame, denylist: DataFrame,
@@ -83,12 +87,13 @@ def expand_stores_to_zips(stores: DataFrame, zip_points: DataFrame, denylist: Da
     """Store × ZIP pairs within ``max_radius`` miles plus each store's home ZIP at any distance.
 
     ``stores`` are standardized (store_id, url, zipcode, latitude, longitude).
-    No pair appears twice: the home ZIP comes only from its own equi-join.
+    No pair appears twice: the home ZIP comes only from its own equi-join. It is
+    kept with a null distance when the store's or the ZIP's position is unknown.
     """
     s = stores.select("store_id", "url", "zipcode", "latitude", "longitude")
-    zips = zip_centroids(zip_points)
-    near = (pairs_within(s, zips, max_radius)
+    near = (pairs_within(s, zip_centroids(zip_points), max_radius)
             .filter(F.col("zipcode").isNull() | (F.col("zipcode_expanded") != F.col("zipcode"))))
+    zips = zip_positions(zip_points)
     home = (s.join(zips, s["zipcode"] == zips["zipcode_expanded"])
             .withColumn("distance", cosine_miles(F.col("latitude"), F.col("longitude"), F.col("z_latitude"),
                                                  F.col("z_longitude"))))

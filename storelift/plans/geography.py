@@ -47,17 +47,16 @@ _DIST = ("69.0 * degrees(acos(least(1.0, cos(radians({a}.latitude)) * cos(radian
 
 
 def expansion_sql(max_radius: int | None) -> str:
-    cap = (f"OR (s.latitude IS NOT NULL AND s.longitude IS NOT NULL AND {_DIST.format(a='s', b='z')} <= {max_radius})"
-           if max_radius is not None else "OR TRUE")
+    placed = "s.latitude + s.longitude + z.latitude + z.longitude IS NOT NULL"
+    distance = f"CASE WHEN {placed} THEN {_DIST.format(a='s', b='z')} END"
+    near = f"({placed} AND {distance} <= {max_radius})" if max_radius is not None else placed
     return f"""
 expansion AS (
   SELECT s.store_id, s.url, s.zipcode, z.zipcode AS zipcode_expanded, coalesce(s.zipcode = z.zipcode, false)
          AS is_original_zipcode,
-         CASE WHEN s.latitude IS NULL OR s.longitude IS NULL THEN NULL ELSE {_DIST.format(a='s', b='z')} END AS distance,
-         CAST(ceil(CASE WHEN s.latitude IS NULL OR s.longitude IS NULL THEN NULL ELSE {_DIST.format(a='s', b='z')} END)
-              AS INTEGER) AS radius,
+         {distance} AS distance, CAST(ceil({distance}) AS INTEGER) AS radius,
          z.zipcode NOT IN (SELECT z FROM denied) AS validated
-  FROM stores_d s JOIN zips z ON (s.zipcode = z.zipcode {cap}))"""
+  FROM stores_d s JOIN zip_points z ON s.zipcode = z.zipcode OR {near})"""
 
 
 # ------------------------------------------------------------------ jobs

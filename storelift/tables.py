@@ -16,6 +16,7 @@ TABLES = (
     "zip_denylist",
     "brand_rules",
     "campaigns",
+    "planned_campaigns",
     "arm_members",
     "counter_lines",
     "geocode_hits",
