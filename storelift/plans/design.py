@@ -12,30 +12,30 @@ from storelift.session import scratch_dir
 from storelift.tables import Tables
 
 
-def _radii(t: Tables) -> DataFrame:
-    return t.campaigns.select("campaign_id", "test_radius", "control_radius")
+def _radii(campaigns: DataFrame) -> DataFrame:
+    return campaigns.select("campaign_id", "test_radius", "control_radius")
 
 
-def _wide_expansion(t: Tables) -> DataFrame:
+def _wide_expansion(t: Tables, campaigns: DataFrame) -> DataFrame:
     """Store × ZIP pairs out to the largest radius any campaign uses."""
-    widest = t.campaigns.select(F.max(F.greatest("test_radius", "control_radius"))).first()[0]
+    widest = campaigns.select(F.max(F.greatest("test_radius", "control_radius"))).first()[0]
     return geo.expand_stores_to_zips(stores.distinct_stores(t.store_list), t.zip_points, t.zip_denylist,
                                      float(widest or 0))
 
 
-def _history_scores(t: Tables) -> DataFrame:
-    rows = sales.campaign_sales(t.campaigns, t.pos_weekly, periods=("history",))
+def _history_scores(t: Tables, campaigns: DataFrame) -> DataFrame:
+    rows = sales.campaign_sales(campaigns, t.pos_weekly, periods=("history",))
     return sales.store_weekly_rate(rows).select("campaign_id", "store_id", F.col("avg_sales").alias("score"))
 
 
-def _influence(t: Tables) -> DataFrame:
-    return design.influence_sets(_history_scores(t), _wide_expansion(t), _radii(t))
+def _influence(t: Tables, campaigns: DataFrame) -> DataFrame:
+    return design.influence_sets(_history_scores(t, campaigns), _wide_expansion(t, campaigns), _radii(campaigns))
 
 
 def influence_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Per campaign store: history score and the valid ZIPs a test or control assignment would target."""
-    return _influence(Tables(spark, folder)).select("campaign_id", "store_id", "score", "test_influence",
-                                                    "control_influence")
+    t = Tables(spark, folder)
+    return _influence(t, t.campaigns).select("campaign_id", "store_id", "score", "test_influence", "control_influence")
 
 
 def _influence_sql() -> str:
@@ -59,7 +59,7 @@ INFLUENCE_SETS_SQL = _influence_sql() + " SELECT * FROM infl WHERE len(control_i
 def assign_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Conflict-free test/control split of each campaign's scored stores, balancing size and score."""
     t = Tables(spark, folder)
-    return design.assign_groups(_influence(t), t.campaigns.select("campaign_id", "test_share"))
+    return design.assign_groups(_influence(t, t.campaigns), t.campaigns.select("campaign_id", "test_share"))
 
 
 def zip_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +80,7 @@ GROUP BY m.campaign_id, m.zipcode_expanded HAVING test_stores > 0 AND control_st
 def targeting_package(spark: SparkSession, folder: str) -> DataFrame:
     """Per campaign and arm, the distinct target ZIPs in the ad platform's format."""
     t = Tables(spark, folder)
-    rows = design.targeting_rows(sales.store_arms(t.arm_members), _wide_expansion(t), _radii(t))
+    rows = design.targeting_rows(sales.store_arms(t.arm_members), _wide_expansion(t, t.campaigns), _radii(t.campaigns))
     return design.targeting_package(rows)
 
 
@@ -94,7 +94,7 @@ WHERE e.validated AND (e.radius <= CASE WHEN a.group_name = 'control' THEN c.con
 def run_targeting(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Write per-group store lists (store × ZIP rows) and per-group ZIP lists of past arm files."""
     t = Tables(spark, folder)
-    rows = design.targeting_rows(sales.store_arms(t.arm_members), _wide_expansion(t), _radii(t))
+    rows = design.targeting_rows(sales.store_arms(t.arm_members), _wide_expansion(t, t.campaigns), _radii(t.campaigns))
     rows.write.mode("errorifexists").partitionBy("campaign_id", "group_name").parquet(f"{out_dir}/store_zip_lists")
     package = design.targeting_package(spark.read.parquet(f"{out_dir}/store_zip_lists"))
     package.write.mode("errorifexists").partitionBy("campaign_id", "group_name").csv(f"{out_dir}/zip_lists", header=True)
@@ -104,7 +104,7 @@ def run_targeting(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
 def split_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Stores, store share, score sum and mean per campaign arm of past arm files."""
     t = Tables(spark, folder)
-    return design.split_balance(sales.store_arms(t.arm_members), _history_scores(t))
+    return design.split_balance(sales.store_arms(t.arm_members), _history_scores(t, t.campaigns))
 
 
 SPLIT_BALANCE_SQL = with_ctes(CAMPAIGN_SALES_CTE, RATES_CTE, ARMS_CTE) + """,
@@ -176,7 +176,7 @@ def run_design(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     group baselines. Returns the assignment as read back from its table.
     """
     t = Tables(spark, folder)
-    influence = _influence(t)
+    influence = _influence(t, t.campaigns)
     influence.write.mode("errorifexists").partitionBy("campaign_id").json(f"{out_dir}/influence_sets")
     influence = spark.read.json(f"{out_dir}/influence_sets", schema="store_id string, score double, "
                                 "test_influence array<string>, control_influence array<string>, campaign_id bigint")
@@ -184,7 +184,7 @@ def run_design(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     assignment.write.mode("errorifexists").parquet(f"{out_dir}/assignment")
     assignment = spark.read.parquet(f"{out_dir}/assignment")
     arms = assignment.select("campaign_id", "store_id", "group_name")
-    rows = design.targeting_rows(arms, _wide_expansion(t), _radii(t))
+    rows = design.targeting_rows(arms, _wide_expansion(t, t.campaigns), _radii(t.campaigns))
     rows.write.mode("errorifexists").partitionBy("campaign_id", "group_name").parquet(f"{out_dir}/store_zip_lists")
     design.targeting_package(spark.read.parquet(f"{out_dir}/store_zip_lists")).write.mode("errorifexists").partitionBy(
         "campaign_id", "group_name").csv(f"{out_dir}/zip_lists", header=True)
@@ -199,3 +199,33 @@ def design_experiment(spark: SparkSession, folder: str) -> DataFrame:
     """Design every campaign end to end into a fresh folder and return the assignment."""
     out = run_design(spark, folder, scratch_dir(spark, "design"))
     return out.select("campaign_id", "store_id", "group_name", "score", "within_tolerance")
+
+
+def run_joint_design(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Design every planned experiment over all its chains and write its lists per chain and group.
+
+    Planned campaigns that share a name are one experiment. Writes the
+    assignment, store lists (store × ZIP rows), ZIP lists and the balance of
+    size and score. Returns the assignment as read back from its table.
+    """
+    t = Tables(spark, folder)
+    plans = t.planned_campaigns
+    settings = plans.select("campaign_id", F.col("campaign_name").alias("experiment"), "test_share")
+    chains = plans.select("campaign_id", "retailer")
+    design.assign_jointly(_influence(t, plans), settings).write.mode("errorifexists").parquet(f"{out_dir}/assignment")
+    assignment = spark.read.parquet(f"{out_dir}/assignment")
+    arms = assignment.select("campaign_id", "store_id", "group_name")
+    rows = design.targeting_rows(arms, _wide_expansion(t, plans), _radii(plans)).join(chains, "campaign_id")
+    by = ["campaign_id", "retailer", "group_name"]
+    rows.repartition(*by).write.mode("errorifexists").partitionBy(*by).parquet(f"{out_dir}/store_zip_lists")
+    zips = design.targeting_package(spark.read.parquet(f"{out_dir}/store_zip_lists")).join(chains, "campaign_id")
+    zips.repartition(*by).write.mode("errorifexists").partitionBy(*by).csv(f"{out_dir}/zip_lists", header=True)
+    balance = design.split_balance(arms, assignment.select("campaign_id", "store_id", "score")).join(chains, "campaign_id")
+    balance.write.mode("errorifexists").parquet(f"{out_dir}/balance")
+    return assignment
+
+
+def design_joint_experiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Split the stores of all chains of each planned experiment together, into a fresh folder, and return the assignment."""
+    out = run_joint_design(spark, folder, scratch_dir(spark, "joint-design"))
+    return out.select("campaign_id", "store_id", "group_name", "score", "within_tolerance")
