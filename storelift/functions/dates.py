@@ -33,15 +33,18 @@ def fiscal_year_start(year: Column) -> Column:
     return first_weekday_of_month(year, 2, "sun")
 
 
+def fiscal_week_end(year: Column, week: Column) -> Column:
+    """Last day of a fiscal week, counted from 1."""
+    return F.date_add(fiscal_year_start(year), (week * 7 - 1).cast("int"))
+
+
 def fiscal_columns(col: Column | str) -> tuple[Column, Column, Column]:
     """(fiscal_year, fiscal_week, fiscal_week_end) of a date."""
     d = _c(col)
     y = F.year(d)
     fy = F.when(d < fiscal_year_start(y), y - 1).otherwise(y)
-    start = fiscal_year_start(fy)
-    week = F.floor(F.datediff(d, start) / 7).cast("int") + 1
-    end = F.date_add(start, week * 7 - 1)
-    return fy.cast("int"), week, end
+    week = F.floor(F.datediff(d, fiscal_year_start(fy)) / 7).cast("int") + 1
+    return fy.cast("int"), week, fiscal_week_end(fy, week)
 
 
 # strftime codes to Spark datetime pattern letters. Numeric fields use the

@@ -89,9 +89,27 @@ def to_java_replacement(replacement: str) -> str:
     return re.sub(r"\\(\d)", r"$\1", out)
 
 
+def _replace_first(text: Column, pattern: str, parts: list[str], count: int) -> Column:
+    """Replace the first ``count`` matches; ``parts`` are the texts of the replacement with group numbers between them."""
+    def all_of(group: str) -> Column:
+        return F.regexp_extract_all(text, F.lit(pattern), F.lit(int(group)))
+
+    matches, groups = all_of("0"), {group: all_of(group) for group in parts[1::2]}
+    between = F.split(text, pattern, -1)
+    # Splitting leaves out the empty text before an empty match at the start.
+    between = F.when(F.size(between) == F.size(matches), F.concat(F.array(F.lit("")), between)).otherwise(between)
+
+    def with_match_before(gap: Column, i: Column) -> Column:
+        new = F.concat(*[F.get(groups[part], i - 1) if place % 2 else F.lit(part) for place, part in enumerate(parts)])
+        return F.concat(F.when(i == 0, "").when(i <= count, new).otherwise(F.get(matches, i - 1)), gap)
+
+    return F.array_join(F.transform(between, with_match_before), "")
+
+
 def replace_pattern(col: Column | str, pattern: str, replacement: str, ignore_case: bool = True,
-                    literal: bool = False) -> Column:
-    """Regex or literal replacement; regexes ignore case by default."""
+                    literal: bool = False, count: int | None = None) -> Column:
+    """Regex or literal replacement of all matches, or of the first ``count``; regexes ignore case by default."""
+    parts = [replacement] if literal else re.split(r"\\g<(\d+)>", re.sub(r"\\(\d)", r"\\g<\1>", replacement))
     if literal:
         pattern = re.escape(pattern)
         replacement = replacement.replace("\\", "\\\\").replace("$", "\\$")
@@ -99,6 +117,8 @@ def replace_pattern(col: Column | str, pattern: str, replacement: str, ignore_ca
         replacement = to_java_replacement(replacement)
     if ignore_case:
         pattern = "(?i)" + pattern
+    if count is not None:
+        return _replace_first(_c(col), pattern, parts, count)
     return F.regexp_replace(_c(col), pattern, replacement)
 
 

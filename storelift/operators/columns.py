@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelift.functions.dates import parse_date, week_end
+from storelift.functions.dates import fiscal_week_end, format_date, parse_date, week_end
 from storelift.functions.text import (parse_money, replace_pattern, standard_address, standard_banner,
                                       standard_column_name, standard_zip, strip_text)
 from storelift.operators.stores import with_standard_ids
@@ -78,10 +78,10 @@ def strip_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def replace_in_column(df: DataFrame, column: str, pattern: str, replacement: str, ignore_case: bool = True,
-                      literal: bool = False, new_column: str | None = None) -> DataFrame:
-    """Regex (or literal) replacement with back-references; case is ignored by default."""
+                      literal: bool = False, new_column: str | None = None, count: int | None = None) -> DataFrame:
+    """Regex (or literal) replacement with back-references, of all matches or the first ``count``; case is ignored by default."""
     return df.withColumn(new_column or column, replace_pattern(F.col(f"`{column}`"), pattern, replacement,
-                                                               ignore_case, literal))
+                                                               ignore_case, literal, count))
 
 
 def filter_rows(df: DataFrame, condition: str) -> DataFrame:
@@ -94,6 +94,16 @@ def to_date_column(df: DataFrame, column: str, fmt: str, new_column: str | None
     return df.withColumn(new_column or column, parse_date(F.col(f"`{column}`"), fmt))
 
 
+def format_date_column(df: DataFrame, column: str, fmt: str, new_column: str | None = None) -> DataFrame:
+    """Write a date column as text in a strftime format."""
+    return df.withColumn(new_column or column, format_date(F.col(f"`{column}`"), fmt))
+
+
+def add_fiscal_week_end(df: DataFrame, year_column: str, week_column: str, new_column: str = "week") -> DataFrame:
+    """Last day of a retail fiscal week, from its year and number."""
+    return df.withColumn(new_column, fiscal_week_end(F.col(f"`{year_column}`"), F.col(f"`{week_column}`")))
+
+
 def add_week_end(df: DataFrame, column: str, new_column: str = "week", day: str = "sat") -> DataFrame:
     """Per row, the given weekday on or after the date."""
     return df.withColumn(new_column, week_end(F.col(f"`{column}`"), day))

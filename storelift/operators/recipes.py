@@ -56,11 +56,15 @@ TABLE_STEPS: dict[str, Callable[..., DataFrame]] = {
     "concatenate_values_to_column": lambda df, column_name, string, new_column_name=None, sep="_", location="prefix":
         ops.affix_column(df, column_name, string, new_column_name, sep, location),
     "strip_df": lambda df, column_names: ops.strip_columns(df, column_names),
-    "regex_replace_df": lambda df, column_name, pattern, replacement, case=False, regex=True, new_column_name=None:
-        ops.replace_in_column(df, column_name, pattern, replacement, not case, not regex, new_column_name),
+    "regex_replace_df": lambda df, column_name, pattern, replacement, case=False, regex=True, new_column_name=None, n=None:
+        ops.replace_in_column(df, column_name, pattern, replacement, not case, not regex, new_column_name, n),
     "filter_query": lambda df, expr: ops.filter_rows(df, expr),
     "convert_column_to_date": lambda df, column_name, date_format, new_column_name=None:
         ops.to_date_column(df, column_name, date_format, new_column_name),
+    "convert_date_to_text": lambda df, column_name, date_format, new_column_name=None:
+        ops.format_date_column(df, column_name, date_format, new_column_name),
+    "add_fiscal_week_end": lambda df, year_column, week_column, output_column="week":
+        ops.add_fiscal_week_end(df, year_column, week_column, output_column),
     "add_end_of_week": lambda df, date_column, output_column="week", day="sat":
         ops.add_week_end(df, date_column, output_column, day),
     "standardize_column_names": lambda df: ops.standardize_names(df),

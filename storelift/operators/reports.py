@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelift.functions.dates import parse_week_cell
-from storelift.functions.text import (bad_money, parse_money, parse_number, standard_column_name_expr,
-                                      standard_zip, strip_text, trim_cell)
+from storelift.functions.text import (bad_money, parse_money, parse_number, standard_address, standard_banner,
+                                      standard_column_name_expr, standard_zip, strip_text, trim_cell, underscore_spaces)
 from storelift.operators.common import spread, with_sheet_key
 from storelift.operators.scan import running_max, running_sum
 from storelift.operators.stores import with_standard_ids
@@ -285,3 +285,98 @@ def region_frame(tables: DataFrame, rows: DataFrame, header: list[str], header_r
     data = table_rows(tables, rows).filter(F.col("offset") >= header_rows)
     return data.select("file_path", "sheet", "sheet_key", "table_no", "row_no",
                        *[_cell_by_header("h1t", h).alias(n) for h, n in zip(header, names or header)])
+
+
+def load_regions(regions: DataFrame, grid: DataFrame, header_rows: int = 1, columns: list[int] | None = None) -> DataFrame:
+    """Non-empty cells of chosen regions of a grid, each with the header texts of its column.
+
+    ``regions`` holds file_path, sheet, table_no, start_row and end_row, and may
+    hold header_rows and columns (numbers from 0): a region's own settings, which
+    win over the common ones where they are not null. Without a choice of
+    columns all are loaded. Texts of several header rows are joined by '|'.
+    """
+    own_rows = F.col("header_rows") if "header_rows" in regions.columns else F.lit(None)
+    own_columns = F.col("columns") if "columns" in regions.columns else F.lit(None)
+    common_columns = F.lit(None) if columns is None else F.array(*[F.lit(c) for c in columns])
+    chosen = with_sheet_key(regions).select(
+        *FILE_KEYS, "table_no", "start_row", F.coalesce(own_rows, F.lit(header_rows)).alias("_header_rows"),
+        F.coalesce(own_columns, common_columns).cast("array<int>").alias("_columns"),
+        F.explode(F.sequence("start_row", "end_row")).alias("row_no"))
+    rows = with_sheet_key(grid).select(*FILE_KEYS, "sheet", "row_no", "cells").join(chosen, [*FILE_KEYS, "row_no"])
+    in_header = F.col("row_no") < F.col("start_row") + F.col("_header_rows")
+    table = [*FILE_KEYS, "table_no"]
+    texts = (rows.filter(in_header).select(*table, "row_no", F.posexplode("cells").alias("column_no", "text"))
+             .filter(_nonempty(F.col("text"))).groupBy(*table, "column_no")
+             .agg(F.array_sort(F.collect_list(F.struct("row_no", trim_cell("text").alias("text")))).alias("_texts")))
+    headers = texts.groupBy(*table).agg(F.map_from_entries(F.collect_list(
+        F.struct("column_no", F.array_join(F.col("_texts.text"), "|")))).alias("_headers"))
+    cells = (rows.filter(~in_header).join(headers, table, "left")
+             .select("file_path", "sheet", "table_no", "row_no", "_columns", "_headers", F.posexplode("cells").alias("column_no", "value"))
+             .filter((F.col("value") != "") & (F.col("_columns").isNull() | F.array_contains("_columns", F.col("column_no")))))
+    header = F.coalesce(F.try_element_at("_headers", F.col("column_no")), F.lit(""))
+    return cells.select("file_path", "sheet", "table_no", "row_no", "column_no", header.alias("header"), "value")
+
+
+def unpivot_packed(tables: DataFrame, rows: DataFrame, fixed: list[str], separator: str, levels: list[str],
+                   measure_level: str, measures: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Tables whose column names pack several header levels, as one row per data row and combination of the other levels.
+
+    Names are split at the pattern ``separator`` and trimmed. The texts of
+    ``measure_level`` name the columns that values go to; the other levels become
+    columns of their own. Cells keep their text, and rows empty in all measures
+    are left out. Returns (rows, rejected tables); a table is rejected when its
+    names, unsplit ones aside, do not all split into ``levels``.
+    """
+    place = levels.index(measure_level)
+    names = F.transform("h1", lambda name: F.transform(F.split(name, separator), lambda part: trim_cell(part)))
+    packed = tables.withColumn("_names", names).withColumn("_packed", F.filter("_names", lambda parts: F.size(parts) > 1))
+    fits = F.forall("_packed", lambda parts: F.size(parts) == len(levels))
+    others = F.array_distinct(F.transform("_packed", lambda parts: F.filter(parts, lambda _, i: i != place)))
+
+    def position(other, measure: str):
+        return F.array_position("_names", F.concat(F.slice(other, 1, place), F.array(F.lit(measure)), F.slice(other, place + 1, len(levels))))
+
+    # Columns are found once per table, so each row only indexes its cells.
+    groups = F.transform(others, lambda other: F.struct(
+        *[F.get(other, F.lit(i)).alias(level) for i, level in enumerate(x for x in levels if x != measure_level)],
+        *[position(other, measure).alias(measure) for measure in measures]))
+    good = packed.filter(fits).withColumn("_groups", groups).drop("_names", "_packed")
+    data = table_rows(good, rows).filter(F.col("offset") >= 1)
+    out = data.select("file_path", "sheet", "sheet_key", "table_no", "row_no", *[_cell_by_header("h1t", c).alias(c) for c in fixed],
+                      "cells", F.explode("_groups").alias("_g"))
+    out = out.select(*[c for c in out.columns if c not in ("cells", "_g")], *[f"_g.{x}" for x in levels if x != measure_level],
+                     *[_at(F.col(f"_g.`{m}`")).alias(m) for m in measures])
+    filled = [F.coalesce(_nonempty(F.col(f"`{m}`")), F.lit(False)) for m in measures]
+    return out.filter(F.array_contains(F.array(*filled), True)), packed.filter(~fits).select("file_path", "sheet", "table_no")
+
+
+STANDARD_COLUMNS = ("store_id", "store_banner", "store_address", "zipcode", "product", "sales_dollars", "sales_units")
+
+
+def standardize_tables(tables: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Data rows of every table with store ids, as standard columns with standard values.
+
+    Returns (rows, rejected rows, rejected tables). A row is rejected when its
+    id names another banner of its own table, a table when two of its column
+    names are the same or become so. Empty cells and missing columns are null.
+    """
+    named = tables.withColumn("_names", F.transform("h1", lambda c: standard_column_name_expr(c)))
+    named = named.filter(F.array_contains("_names", "store_id"))
+    used = F.filter("_names", lambda name: name != "")
+    collides = F.size(used) > F.size(F.array_distinct(used))
+    data = table_rows(named.filter(~collides), rows).filter(F.col("offset") >= 1)
+
+    def cell(name: str):
+        value = _cell_by_header("_names", name)
+        return F.when(_nonempty(value), value).alias(name)
+
+    data = data.select("file_path", "sheet", "sheet_key", "table_no", "row_no", *[cell(name) for name in STANDARD_COLUMNS])
+    table = [*FILE_KEYS, "table_no"]
+    banners = data.groupBy(*table).agg(F.collect_set(standard_banner("store_banner")).alias("_table_banners"))
+    marked = with_standard_ids(data.join(banners, table), banners=F.col("_table_banners"))
+    good = marked.filter(~F.col("_reject")).select(
+        "file_path", "sheet", "row_no", F.coalesce("_sid", underscore_spaces("store_id_before_banner")).alias("store_id"),
+        "store_id_before_banner", F.col("_banner").alias("store_banner"), standard_address("store_address").alias("store_address"),
+        standard_zip("zipcode").alias("zipcode"), "product", parse_money("sales_dollars").alias("sales_dollars"), "sales_units")
+    rejected = marked.filter("_reject").select("file_path", "sheet", "table_no", "row_no", "store_id", "store_banner")
+    return good, rejected, named.filter(collides).select("file_path", "sheet", "table_no", F.col("h1").alias("header"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelift.functions.text import (standard_address, standard_banner, standard_zip, strip_text,
@@ -12,19 +12,22 @@ STORE_COLUMNS = ("store_id", "store_id_before_banner", "store_banner", "store_ad
                  "latitude", "longitude", "url")
 
 
-def with_standard_ids(stores: DataFrame, id_col: str = "store_id", banner_col: str = "store_banner") -> DataFrame:
+def with_standard_ids(stores: DataFrame, id_col: str = "store_id", banner_col: str = "store_banner",
+                      banners: Column | None = None) -> DataFrame:
     """Add ``_sid`` (the banner-prefixed id, null when rejected) and ``_reject``.
 
     The id is lower-cased and trimmed (kept as ``store_id_before_banner``);
     white space becomes '_'. An id containing its own banner is kept; one
     containing another banner of the table is rejected; any other id gets the
-    banner prefixed.
+    banner prefixed. ``banners`` holds the standard banners that a row's id is
+    checked against, where they are not those of the whole table.
     """
     banner = standard_banner(banner_col)
     before = F.lower(strip_text(id_col))
     sid = underscore_spaces(before)
-    # The set of banners is a small dimension (one entry per chain).
-    banners = stores.select(standard_banner(banner_col).alias("b")).agg(F.collect_set("b")).scalar()
+    if banners is None:
+        # The set of banners is a small dimension (one entry per chain).
+        banners = stores.select(standard_banner(banner_col).alias("b")).agg(F.collect_set("b")).scalar()
     own = sid.contains(banner)
     other = F.exists("_banners", lambda b: (b != banner) & (b != F.lit("")) & sid.contains(b))
     return (stores

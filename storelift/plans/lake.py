@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storelift.functions.text import replace_pattern
 from storelift.operators import profile, stats
 from storelift.tables import Tables
 
@@ -201,6 +202,18 @@ SELECT split_part(product, '-', 1) AS stem, COUNT(DISTINCT product) AS products,
 FROM pos_weekly WHERE product IS NOT NULL GROUP BY 1"""
 
 
+def space_pack_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Product names with a space between a pack size and its unit ('12OZ' to '12 OZ'), in all places or only the first."""
+    names = _sales(spark, folder).select("product").distinct()
+    return names.select("product", *[replace_pattern("product", r"([0-9]+)(oz|ct|pk)", r"\1 \2", count=count).alias(name)
+                                     for name, count in (("all_replaced", None), ("first_replaced", 1))])
+
+
+SPACE_PACK_SIZES_SQL = r"""
+SELECT DISTINCT product, regexp_replace(product, '([0-9]+)(oz|ct|pk)', '\1 \2', 'gi') AS all_replaced,
+       regexp_replace(product, '([0-9]+)(oz|ct|pk)', '\1 \2', 'i') AS first_replaced FROM pos_weekly"""
+
+
 def fiscal_weeks(spark: SparkSession, folder: str) -> DataFrame:
     """Retail fiscal year and week of every sales week."""
     return profile.fiscal_weeks(_sales(spark, folder))

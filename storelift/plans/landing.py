@@ -133,3 +133,42 @@ def apply_recipe(spark: SparkSession, folder: str, stacked_recipe: dict = STACKE
     wide = reports.unpivot_wide(tables, rows).drop("_block", "metadata").withColumn("zipcode", F.lit(None).cast("string"))
     return recipes.apply_recipe(stacked, stacked_recipe, cells("stacked", STACKED_CELLS)).unionByName(
         recipes.apply_recipe(wide, wide_recipe, cells("wide", WIDE_CELLS)))
+
+
+# Reports with a column for each measure, fiscal year and week; the chain stands in the cell above the table.
+PERIOD_RECIPE = {
+    "packed_headers": {"fixed": ["Product"], "separator": r"\|", "levels": ["measure", "year", "week"],
+                       "measure_level": "measure", "measures": ["Dollar Sales", "Unit Sales"]},
+    "metadata_cells": {"retailer": [-1, 0]},
+    "metadata": [{"id": "retailer", "from": "retailer"}],
+    "steps": [
+        {"function": "regex_replace_df", "column_name": "week", "pattern": r"^Week\s+", "replacement": ""},
+        {"function": "change_datatype", "dtype": {"year": "int", "week": "int", "Dollar Sales": "double", "Unit Sales": "double"}},
+        {"function": "add_fiscal_week_end", "year_column": "year", "week_column": "week"},
+        {"function": "rename_headers", "rename": {"Product": "product", "Dollar Sales": "sales_dollars", "Unit Sales": "sales_units"}},
+        {"function": "add_metadata_values", "metadata_columns": ["retailer"]},
+        {"function": "filter_and_order_columns", "columns": ["retailer", "product", "week", "sales_dollars", "sales_units"]},
+    ],
+}
+
+
+def ingest_period_reports(grid: DataFrame, recipe: dict = PERIOD_RECIPE) -> tuple[DataFrame, DataFrame]:
+    """Rows of reports with packed column names, reshaped as the recipe says, and the tables rejected for uneven names."""
+    tables, rows = reports.detect_tables(grid)
+    long, rejected = reports.unpivot_packed(tables, rows, **recipe["packed_headers"])
+    places = [(name, row, column) for name, (row, column) in recipe["metadata_cells"].items()]
+    cells = with_sheet_key(reports.metadata_cells(tables, rows, places, [])).drop("sheet")
+    return recipes.apply_recipe(long, recipe, cells), rejected
+
+
+def run_standardize(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Standardize every report table that has store ids; write rejected rows and tables below ``out_dir``."""
+    good, bad_rows, bad_tables = reports.standardize_tables(*reports.detect_tables(Tables(spark, folder).report_rows))
+    bad_rows.write.mode("errorifexists").parquet(f"{out_dir}/rejected_rows")
+    bad_tables.write.mode("errorifexists").parquet(f"{out_dir}/rejected_tables")
+    return good
+
+
+def standardize_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Standard names and values for every report table with store ids, with rejects in a fresh folder."""
+    return run_standardize(spark, folder, scratch_dir(spark, "standardized"))
