@@ -4,7 +4,9 @@ Every distinct shingle set gets one signature, cut into bands; sets that agree o
 band share a bucket. Within a bucket only one member, the hub, is compared with the
 others, so a bucket of n sets gives n - 1 pairs and not n². The hub is the member
 that shares the most buckets with others, which is the text that the others are
-copies of, or the nearest to it. Pairs are then confirmed on the full sets.
+copies of, or the nearest to it. Pairs that may be similar by a few bytes of each set are then
+confirmed on the full sets. A second pass compares the sets that stayed apart from
+their bucket's groups with their nearest neighbours.
 """
 
 from __future__ import annotations
@@ -18,12 +20,17 @@ from pyspark.sql import functions as F
 
 from storelift.llm.shingles import SLICE_ROWS, band_hashes, jaccard_counts, shingle_sets, signatures
 from storelift.llm.words import mix
+from storelift.operators.common import broadcast_if_small
 from storelift.session import ensure_checkpoint_dir, ship_package
 from storelift.tables import read_table
 
 # Two sets with a similarity of 0.8 share no band with a chance of (1 - 0.8^6)^50, or 3 in 10 million.
 BANDS, BAND_ROWS = 50, 6
 PERCENT = 80
+# Bands that part a bucket of several groups. Similar sets share about 13 bands, and so about 10 such parts.
+NEXT_BANDS = 3
+# Sets up to this size are judged by two bytes of each shingle; so many of them may hide behind others with the same bytes.
+SMALL_SET, HIDDEN_SHINGLES = 150, 3
 
 
 def set_ids(shingles: np.ndarray, begins: np.ndarray) -> np.ndarray:
@@ -32,8 +39,33 @@ def set_ids(shingles: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return mix(sums[begins[1:]] - sums[begins[:-1]]).view(np.int64)
 
 
+def compact_set(shingles: np.ndarray, signature: np.ndarray) -> bytes:
+    """At most 300 bytes to judge a set by: two bytes of every shingle of a small set, one of every bin of a large one."""
+    if len(shingles) <= SMALL_SET:
+        return np.sort(shingles.astype(np.uint16)).tobytes()
+    return signature.astype(np.uint8).tobytes()
+
+
+def may_be_similar(left: bytes, right: bytes, sizes: tuple[int, int], percent: int) -> bool:
+    """Whether two sets can have the similarity, by their compact forms.
+
+    Small sets are compared almost exactly: shingles that share their two bytes
+    with others can only hide a few. Signatures may agree in fewer bins than the
+    mean at ``percent`` by five standard deviations. Sets of different forms pass.
+    """
+    small = [size <= SMALL_SET for size in sizes]
+    if all(small):
+        both = len(np.intersect1d(np.frombuffer(left, np.uint16), np.frombuffer(right, np.uint16))) + HIDDEN_SHINGLES
+        return 100 * both >= percent * (sum(sizes) - both)
+    if any(small):
+        return True
+    agreement = (np.frombuffer(left, np.uint8) == np.frombuffer(right, np.uint8)).mean()
+    wanted = percent / 100
+    return agreement >= wanted - 5 * (wanted * (1 - wanted) / min(*sizes, len(left))) ** 0.5
+
+
 def sketch_documents(documents: DataFrame, words: int) -> DataFrame:
-    """Size, id and band hashes of the shingle set of every document; id and bands are null for empty sets."""
+    """Size, id, band hashes and compact form of every document's shingle set; the id is null for empty sets."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -41,25 +73,72 @@ def sketch_documents(documents: DataFrame, words: int) -> DataFrame:
                 part = batch.slice(lo, SLICE_ROWS)
                 shingles, begins = shingle_sets(part.column("text"), words)
                 sizes = np.diff(begins)
-                bands = band_hashes(signatures(shingles, begins, BANDS * BAND_ROWS), BANDS).view(np.int64)
+                signature = signatures(shingles, begins, BANDS * BAND_ROWS)
+                bands = band_hashes(signature, BANDS).view(np.int64)
                 offsets = pa.array(np.arange(part.num_rows + 1) * BANDS, pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(set_ids(shingles, begins), mask=sizes == 0),
-                     pa.ListArray.from_arrays(offsets, pa.array(bands.ravel()))],
-                    names=["doc_id", "n_shingles", "set_id", "bands"])
+                     pa.ListArray.from_arrays(offsets, pa.array(bands.ravel())),
+                     pa.array([compact_set(shingles[a:b], row) for a, b, row in zip(begins, begins[1:], signature)], pa.binary())],
+                    names=["doc_id", "n_shingles", "set_id", "bands", "compact"])
 
-    return documents.select("doc_id", "text").mapInArrow(sketch, "doc_id long, n_shingles long, set_id long, bands array<long>")
+    return documents.select("doc_id", "text").mapInArrow(
+        sketch, "doc_id long, n_shingles long, set_id long, bands array<long>, compact binary")
 
 
-def star_edges(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (hub, member) of sets that share a bucket and whose sizes allow the similarity."""
+def shared_buckets(sets: DataFrame) -> DataFrame:
+    """Every set's buckets that other sets share, and by how many."""
     members = sets.select("set_id", "n_shingles", F.explode("bands").alias("bucket"))
-    members = members.withColumn("shared", F.count("*").over(Window.partitionBy("bucket"))).where("shared > 1").checkpoint()
+    return members.withColumn("shared", F.count("*").over(Window.partitionBy("bucket"))).where("shared > 1")
+
+
+def hub_pairs(members: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
+    """Pairs (hub, member) of each bucket whose sizes allow the similarity."""
+    less, more = (f("n_shingles", "hub.n_shingles") for f in (F.least, F.greatest))
+    pairs = members.join(hubs, "bucket").where((F.col("hub.set_id") != F.col("set_id")) & (100 * less >= percent * more))
+    return pairs.select(F.col("hub.set_id").alias("hub"), F.col("set_id").alias("member")).distinct()
+
+
+def star_edges(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each bucket's members with its most popular one."""
     popular = members.groupBy("set_id").agg(F.sum("shared").alias("popularity"))
     hubs = members.join(popular, "set_id").groupBy("bucket").agg(F.max(F.struct("popularity", "set_id", "n_shingles")).alias("hub"))
-    pairs = members.join(hubs, "bucket").where(F.col("hub.set_id") != F.col("set_id"))
-    less, more = (f("n_shingles", "hub.n_shingles") for f in (F.least, F.greatest))
-    return pairs.where(100 * less >= percent * more).select(F.col("hub.set_id").alias("hub"), F.col("set_id").alias("member")).distinct()
+    return hub_pairs(members, hubs, percent)
+
+
+def stray_edges(members: DataFrame, sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets that share a bucket but not yet a group, with the strays as hubs.
+
+    A stray can be like some member of a large group and not like its hub. Buckets
+    that hold several groups are parted by each of the next bands, which leaves the
+    nearest sets together, and the member of the smallest group is the hub of its part.
+    """
+    sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
+    grouped = labels.join(sizes, "label").withColumnRenamed("node", "set_id")
+    labelled = members.join(grouped, "set_id", "left").select(
+        "set_id", "n_shingles", "bucket", F.coalesce("label", "set_id").alias("label"), F.coalesce("group_size", F.lit(1)).alias("group_size"))
+    several = F.min("label") != F.max("label")
+    mixed = labelled.groupBy("bucket").agg(several.alias("several")).where("several").select("bucket")
+    near = labelled.join(mixed, "bucket", "left_semi").join(sets.select("set_id", "bands"), "set_id")
+    place = F.array_position("bands", F.col("bucket")) - 1
+    parts = F.array(*[F.xxhash64("bucket", F.lit(i), F.get("bands", (place + i) % BANDS)) for i in range(1, NEXT_BANDS + 1)])
+    near = near.select("set_id", "n_shingles", "label", "group_size", F.explode(parts).alias("bucket"))
+    smallest = F.max(F.struct(-F.col("group_size"), F.xxhash64("bucket", "set_id"), "set_id", "n_shingles"))
+    hubs = near.groupBy("bucket").agg(smallest.alias("hub"), several.alias("several")).where("several")
+    return hub_pairs(near, hubs, percent)
+
+
+def promising_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs that may be similar by the compact forms of their sets, which are much smaller than the sets."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = zip(*(batch.column(c).to_pylist() for c in ("left", "right", "left_size", "right_size")))
+            yield batch.select(["hub", "member"]).filter(pa.array([may_be_similar(a, b, (m, n), percent) for a, b, m, n in sides], pa.bool_()))
+
+    right = sets.select(F.col("set_id").alias("member"), F.col("compact").alias("right"), F.col("n_shingles").alias("right_size"))
+    left = sets.select(F.col("set_id").alias("hub"), F.col("compact").alias("left"), F.col("n_shingles").alias("left_size"))
+    return pairs.join(right, "member").join(left, "hub").select("hub", "member", "left", "right", "left_size", "right_size").mapInArrow(
+        compare, "hub long, member long")
 
 
 def confirm_pairs(pairs: DataFrame, sets: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
@@ -82,8 +161,9 @@ def confirm_pairs(pairs: DataFrame, sets: DataFrame, documents: DataFrame, words
             yield batch.select(["hub", "member"]).filter(pa.array(similar, pa.bool_()))
 
     wanted = pairs.select(F.col("hub").alias("set_id")).union(pairs.select("member")).distinct()
-    wanted = sets.join(wanted, "set_id").select(F.col("doc_id").alias("wanted_id")).distinct()
-    texts = documents.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi").select("text")
+    wanted = sets.join(wanted, "set_id").select(F.col("doc_id").alias("wanted_id")).distinct().checkpoint()
+    # Whole texts are only shuffled where the list of wanted documents is too long to ship.
+    texts = documents.join(broadcast_if_small(wanted), F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi").select("text")
     full = texts.mapInArrow(gather, "set_id long, shingles binary").dropDuplicates(["set_id"]).checkpoint()
     sided = pairs.join(full.select(F.col("set_id").alias("member"), F.col("shingles").alias("right")), "member")
     sided = sided.join(full.select(F.col("set_id").alias("hub"), F.col("shingles").alias("left")), "hub")
@@ -125,15 +205,20 @@ def group_duplicates(documents: DataFrame, words: int = 5, percent: int = PERCEN
     ensure_checkpoint_dir(spark)
     sketches = sketch_documents(documents, words).checkpoint()
     sets = sketches.where("set_id IS NOT NULL").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
-    pairs = star_edges(sets, percent).checkpoint()
-    links = confirm_pairs(pairs, sets, documents, words, percent)
-    labels = connected_components(links)
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"),
+        F.first("compact").alias("compact")).checkpoint()
+    members = shared_buckets(sets).checkpoint()
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        return confirm_pairs(promising_pairs(pairs, sets, percent).checkpoint(), sets, documents, words, percent)
+
+    labels = connected_components(linked(star_edges(members, percent)))
+    labels = connected_components(labels.union(linked(stray_edges(members, sets, labels, percent))))
     groups = sets.select("set_id", "doc_id").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
     groups = groups.select("set_id", "doc_id", F.coalesce("label", "set_id").alias("label"))
     firsts = groups.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     grouped = groups.join(firsts, "label").select("set_id", "component_id")
-    found = sketches.drop("bands").join(grouped, "set_id", "left")
+    found = sketches.drop("bands", "compact").join(grouped, "set_id", "left")
     component = F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return found.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 

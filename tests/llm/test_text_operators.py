@@ -7,6 +7,8 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import random
+
 import pytest
 
 from storelift.llm import chat, contamination, duplicates, html, language, pieces, quality, repeats, urls, vectors
@@ -205,3 +207,28 @@ def test_shared_turns_are_written_once():
     assert text.count("same") == 1 and len(segments) == 3
     assert segments[1]["position"] == segments[2]["position"] == segments[0]["end"]
     assert segments[2]["ancestors"] == [{"start": 0, "end": segments[0]["end"]}]
+
+
+def test_links_between_members_join_groups(spark):
+    """Families of made-up texts, each a few words away from its parent, so that many members are unlike their family's hub."""
+    rng = random.Random(4)
+    texts = []
+    for family in range(12):
+        line = [[f"w{rng.randint(0, 10**6)}" for _ in range(rng.choice((40, 120, 400)))]]
+        for _ in range(12):
+            child = list(rng.choice(line))
+            for _ in range(len(child) * rng.choice((3, 4, 5, 6)) // 100):
+                child[rng.randrange(len(child))] = f"w{rng.randint(0, 10**6)}"
+            line.append(child)
+        texts += [" ".join(words) for words in line]
+    sets = [set(zip(words, words[1:])) for words in (text.split() for text in texts)]
+    label = list(range(len(texts)))
+    for i, left in enumerate(sets):
+        for j, right in enumerate(sets[:i]):
+            if 100 * len(left & right) >= 80 * len(left | right):
+                low, high = sorted((label[i], label[j]))
+                label = [low if x == high else x for x in label]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in duplicates.group_duplicates(documents, words=2).collect()}
+    assert found == dict(enumerate(label))
+    assert 12 < len(set(label)) < len(texts) // 2
