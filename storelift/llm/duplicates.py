@@ -229,6 +229,21 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of every group of near-duplicates, the one with the smallest doc_id."""
-    copies = group_duplicates(documents).where("NOT kept").select("doc_id").distinct()
-    return documents.join(copies, "doc_id", "left_anti").select(documents.columns)
+    """Keep one row of every group of near-duplicates, the one with the smallest doc_id.
+
+    A row without a doc_id stands for its group only if no other has one. Of repeated
+    rows one stays, as the later removal of repeated passages would empty them all.
+    """
+    ensure_checkpoint_dir(spark)
+    columns = documents.columns
+    keyed = documents.withColumn("row_key", F.xxhash64(*columns))
+    groups = group_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+    rows = keyed.groupBy("row_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("times")).join(groups, "row_key").checkpoint()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    chosen = rows.groupBy("component_id").agg(first.alias("first")).select("first.row_key")
+    kept = keyed.join(rows.join(chosen, "row_key", "left_anti").select("row_key"), "row_key", "left_anti")
+    repeated = rows.where("times > 1").join(chosen, "row_key", "left_semi").select("row_key").checkpoint()
+    if not repeated.isEmpty():
+        once = keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
+        kept = kept.join(repeated, "row_key", "left_anti").unionByName(once)
+    return kept.select(columns)

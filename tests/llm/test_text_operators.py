@@ -73,6 +73,15 @@ def test_duplicate_groups_match_all_pairs(spark):
     assert duplicates.group_duplicates(documents(spark, []), words=2).count() == 0
 
 
+def test_one_copy_outlives_the_removal_of_repeats(spark):
+    texts = [sentence(seed, 60) for seed in range(30, 35)]
+    ids = [(1, 0), (1, 0), (None, 1), (None, 1), (None, 2), (3, 2), (2, 2), (4, 3), (4, 4), (0, 4)]
+    rows = spark.createDataFrame([(i, texts[t], "en", "src0", len(texts[t])) for i, t in ids], DOCUMENTS)
+    left = repeats.cut_repeats(spark, duplicates.keep_one_of_each(spark, rows, ""), "").collect()
+    assert {(row["doc_id"], texts.index(row["text"])) for row in left} == {(1, 0), (None, 1), (2, 2), (4, 3), (0, 4)}
+    assert len(left) == 5
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(101, 100)], "hub long, member long")
     labels = {row["node"]: row["label"] for row in duplicates.connected_components(links).collect()}
