@@ -5,14 +5,16 @@ are only fingerprinted where a document holds enough of an item's shingles for t
 similarity to be possible at all. Fingerprints are compared through a multi-index:
 64 bits cut into one block more than the Hamming radius, so any two fingerprints
 within the radius agree on some block. What is found is confirmed on the
-shingles themselves, each weighted by how few items share it.
+shingles themselves, both counted alike and weighted by how few item texts share
+them: the first finds changes in what is special to an item, the second changes in
+a prompt that many items share.
 
 Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelift.operators.common import broadcast_if_small
@@ -41,10 +43,17 @@ def total_weight(shingles: Column) -> Column:
     return F.aggregate(shingles, F.lit(0.0), lambda total, x: total + x["weight"])
 
 
-def simhash(windows: DataFrame, keys: list[str], weights: DataFrame) -> DataFrame:
-    """Add ``fingerprint``: of each bit, whether the window's shingles with it outweigh those without."""
+def simhash(windows: DataFrame, keys: list[str], weights: DataFrame | None) -> DataFrame:
+    """Add ``fingerprint``: of each bit, whether the window's shingles with it outweigh those without.
+
+    Shingles without a weight weigh as much as the window's others on average. Without ``weights``, all count alike.
+    """
     rows = windows.select(*keys, F.explode(F.array_distinct("shingles")).alias("shingle"))
-    rows = rows.join(broadcast_if_small(weights), "shingle", "left").withColumn("weight", F.coalesce("weight", F.lit(1.0)))
+    if weights is None:
+        rows = rows.withColumn("weight", F.lit(1.0))
+    else:
+        average = F.avg("weight").over(Window.partitionBy(*keys))
+        rows = rows.join(broadcast_if_small(weights), "shingle", "left").withColumn("weight", F.coalesce("weight", average, F.lit(1.0)))
     mask = lambda i: F.lit(1 << i if i < 63 else -(1 << 63))
     sums = [F.sum(F.when(F.col("shingle").bitwiseAND(mask(i)) != 0, F.col("weight")).otherwise(-F.col("weight"))) for i in range(64)]
     summed = rows.groupBy(*keys).agg(F.array(*sums).alias("sums"))
@@ -64,27 +73,31 @@ def find_items(documents: DataFrame, items: DataFrame, similarity: float = SIMIL
     """Benchmark items that occur in documents, exactly or nearly.
 
     Returns doc_id, item_id, similarity and start (the window's first word, from
-    0) of the best window of each item in each document. Similarity is the weight of
-    the common five-word shingles over that of all shingles of item and window. Items
+    0) of the best window of each item in each document. Similarity is the share of
+    common five-word shingles among all of item and window, by number or by weight,
+    whichever is greater. A shingle weighs less the more item texts hold it; those that
+    only the window has weigh as much as the item's on average. Items
     and documents with fewer than five words, null ones too, match nothing. Rows with
     a null id are searched as well; repeated rows are found once; other columns are
     ignored.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     items = items.select("item_id", text_shingles(F.col("text")).alias("shingles")).where(F.size("shingles") > 0).distinct()
-    items = items.select("item_id", F.xxhash64("item_id", "shingles").alias("item"), "shingles", F.size("shingles").alias("length")).checkpoint()
-    held = items.select("item", "length", F.posexplode("shingles").alias("offset", "shingle"))
-    weights = held.groupBy("shingle").agg((1 / F.count_distinct("item")).alias("weight"))
+    items = items.select("item_id", F.xxhash64("item_id", "shingles").alias("item"), F.xxhash64("shingles").alias("wording"), "shingles", F.size("shingles").alias("length")).checkpoint()
+    held = items.select("item", "wording", "length", F.posexplode("shingles").alias("offset", "shingle"))
+    weights = held.groupBy("shingle").agg((1 / F.count_distinct("wording")).alias("weight"))
     weighted = held.select("item", "shingle").distinct().join(weights, "shingle").groupBy("item").agg(
-        F.collect_list(F.struct("shingle", "weight")).alias("weighted"), F.sum("weight").alias("item_weight"))
-    held = held.join(weights, "shingle").join(weighted.select("item", "item_weight"), "item").checkpoint()
+        F.collect_list(F.struct("shingle", "weight")).alias("weighted"), F.sum("weight").alias("item_weight"), F.count("*").alias("item_size"))
+    held = held.drop("wording").join(weights, "shingle").join(weighted.drop("weighted"), "item").checkpoint()
     documents = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("document"))
 
     hits = documents.select("document", F.posexplode(text_shingles(F.col("text"))).alias("place", "shingle")).join(broadcast_if_small(held), "shingle")
-    hits = hits.groupBy("document", "item", "length", "item_weight", (F.col("place") - F.col("offset")).alias("start")).agg(F.collect_set(F.struct("shingle", "weight")).alias("found"))
-    # A similar window holds at least this share of the item's weight, wherever it lies.
-    enough = total_weight(F.array_distinct(F.flatten(F.collect_list("found")))) >= similarity * F.col("item_weight") - 1e-9
-    starts = hits.groupBy("document", "item", "length", "item_weight").agg(F.collect_set("start").alias("starts"), enough.alias("enough")).where("enough")
+    of_item = ["document", "item", "length", "item_weight", "item_size"]
+    hits = hits.groupBy(*of_item, (F.col("place") - F.col("offset")).alias("start")).agg(F.collect_set(F.struct("shingle", "weight")).alias("found"))
+    # A similar window holds at least this share of the item's shingles or of their weight, wherever it lies.
+    found = F.array_distinct(F.flatten(F.collect_list("found")))
+    enough = (total_weight(found) >= similarity * F.col("item_weight") - 1e-9) | (F.size(found) >= similarity * F.col("item_size") - 1e-9)
+    starts = hits.groupBy(*of_item).agg(F.collect_set("start").alias("starts"), enough.alias("enough")).where("enough")
     starts = starts.groupBy("document").agg(F.collect_set(F.struct("length", "starts")).alias("places")).checkpoint()
 
     text = documents.join(broadcast_if_small(starts), "document").dropDuplicates(["document"])
@@ -95,17 +108,22 @@ def find_items(documents: DataFrame, items: DataFrame, similarity: float = SIMIL
     windows = windows.dropDuplicates(["document", "length", "start"]).checkpoint()
 
     keys = ["document", "length", "start"]
-    of_windows = simhash(windows, keys, weights).select(*keys, "fingerprint", F.inline(hamming_blocks(F.col("fingerprint"), radius)))
-    of_items = simhash(items, ["item", "length"], weights).select(
-        "item", "length", F.col("fingerprint").alias("other"), F.inline(hamming_blocks(F.col("fingerprint"), radius)))
-    near = of_windows.join(broadcast_if_small(of_items), ["length", "block", "bits"])
-    near = near.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= radius).select(*keys, "item").distinct()
 
-    weighted = items.join(weighted, "item").select("item", "item_id", "weighted", "item_weight")
+    def near_items(weights: DataFrame | None) -> DataFrame:
+        of_windows = simhash(windows, keys, weights).select(*keys, "fingerprint", F.inline(hamming_blocks(F.col("fingerprint"), radius)))
+        of_items = simhash(items, ["item", "length"], weights).select(
+            "item", "length", F.col("fingerprint").alias("other"), F.inline(hamming_blocks(F.col("fingerprint"), radius)))
+        near = of_windows.join(broadcast_if_small(of_items), ["length", "block", "bits"])
+        return near.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= radius).select(*keys, "item")
+
+    near = near_items(weights).union(near_items(None)).distinct()
+    weighted = items.join(weighted, "item").select("item", "item_id", "weighted", "item_weight", "item_size")
     compared = near.join(windows, keys).join(broadcast_if_small(weighted), "item")
     common = F.filter("weighted", lambda x: F.array_contains("shingles", x["shingle"]))
-    scored = compared.select("doc_id", "document", "item_id", "item", "start", (
-        total_weight(common) / (F.col("item_weight") + F.size(F.array_distinct("shingles")) - F.size(common))).alias("similarity"))
+    other = F.size(F.array_distinct("shingles")) - F.size(common)
+    by_weight = total_weight(common) / (F.col("item_weight") * (1 + other / F.col("item_size")))
+    by_number = F.size(common) / (F.col("item_size") + other)
+    scored = compared.select("doc_id", "document", "item_id", "item", "start", F.greatest(by_weight, by_number).alias("similarity"))
     best = scored.where(F.col("similarity") >= similarity - 1e-9).groupBy("document", "item").agg(
         F.max_by(F.struct("doc_id", "item_id", "similarity", "start"), F.struct("similarity", -F.col("start"))).alias("best"))
     return best.select("best.*")

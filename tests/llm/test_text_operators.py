@@ -101,6 +101,18 @@ def test_leaks_are_found_and_clean_documents_left(spark):
     assert {(row["doc_id"], row["item_id"]) for row in loose} == {(0, 0), (2, 1)}
 
 
+def test_leaks_of_items_that_share_their_words(spark):
+    """A text under ten ids, and a made-up prompt before twenty questions; copies change the end, or a word of the prompt."""
+    repeated, prompt = sentence(40, 30), sentence(41, 24)
+    asked = [prompt + " " + sentence(seed, 10) for seed in range(50, 70)]
+    items = spark.createDataFrame(list(enumerate([repeated] * 10 + asked)), "item_id long, text string")
+    around, end, inside = sentence(42, 20), asked[3].split(), asked[4].split()
+    end[-2:], inside[12] = ["quite", "different"], "changed"
+    texts = [f"{around} {' '.join(x)} {around}" for x in (repeated.split()[:-1] + ["changed"], end, inside, prompt.split())]
+    found = {(row["doc_id"], row["item_id"]) for row in contamination.find_items(documents(spark, texts), items).collect()}
+    assert found == {(0, i) for i in range(10)} | {(1, 13), (2, 14)}
+
+
 def test_pieces_equal_the_library_and_decode():
     from sentencepiece import SentencePieceProcessor
 
