@@ -22,21 +22,28 @@ from storelift.session import ensure_checkpoint_dir
 from storelift.tables import read_table
 
 SHINGLE_WORDS = 5
+# Scripts that don't part words by spaces.
+UNSPACED = "".join(rf"\p{{Is{x}}}" for x in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
 SIMILARITY = 0.8
 # Shingle sets with a Jaccard similarity of 0.8 differ in 9.7 of 64 bits on average, with a deviation of 2.9.
 RADIUS = 24
 
 
-def text_shingles(text: Column) -> Column:
-    """Hashes of all runs of five words, in order; a word is a run of letters and digits, in lower case."""
-    split = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+def text_words(text: Column) -> Column:
+    """Runs of letters and digits, in lower case; each letter of a script without spaces is a word."""
+    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), f"([{UNSPACED}])", " $1 ")
+    return F.array_remove(F.split(spaced, r"[^\p{L}\p{N}]+"), "")
+
+
+def text_shingles(text: Column, size: int = SHINGLE_WORDS) -> Column:
+    """Hashes of all runs of ``size`` words, in order."""
 
     def hashed(words: Column) -> Column:
-        places = F.when(F.size(words) >= SHINGLE_WORDS, F.sequence(F.lit(0), F.size(words) - SHINGLE_WORDS))
-        return F.transform(F.coalesce(places, F.array().cast("array<int>")), lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(SHINGLE_WORDS))))
+        places = F.when(F.size(words) >= size, F.sequence(F.lit(0), F.size(words) - size))
+        return F.transform(F.coalesce(places, F.array().cast("array<int>")), lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(size))))
 
     # Inside a function of an array element, the words are split once and not for every place.
-    return F.get(F.transform(F.array(split), hashed), 0)
+    return F.get(F.transform(F.array(text_words(text)), hashed), 0)
 
 
 def total_weight(shingles: Column) -> Column:
@@ -69,6 +76,19 @@ def hamming_blocks(fingerprint: Column, radius: int) -> Column:
                      for i, (a, b) in enumerate(zip(cuts, cuts[1:]))))
 
 
+def find_short_items(documents: DataFrame, items: DataFrame) -> DataFrame | None:
+    """First place of every item of fewer than five words in each document that holds it word for word; None without such items."""
+    counted = items.select("item_id", "text", F.size(text_words(F.col("text"))).alias("length")).where(F.col("length").between(1, SHINGLE_WORDS - 1)).checkpoint()
+    found = None
+    for length in sorted(row["length"] for row in counted.select("length").distinct().collect()):
+        held = counted.where(F.col("length") == length).select("item_id", F.get(text_shingles(F.col("text"), length), 0).alias("run")).distinct()
+        runs = documents.select("doc_id", "document", F.posexplode(text_shingles(F.col("text"), length)).alias("start", "run"))
+        places = runs.join(broadcast_if_small(held), "run").groupBy("document", "item_id", "run").agg(F.first("doc_id").alias("doc_id"), F.min("start").alias("start"))
+        places = places.select("doc_id", "item_id", F.lit(1.0).alias("similarity"), "start")
+        found = places if found is None else found.union(places)
+    return found
+
+
 def find_items(documents: DataFrame, items: DataFrame, similarity: float = SIMILARITY, radius: int = RADIUS) -> DataFrame:
     """Benchmark items that occur in documents, exactly or nearly.
 
@@ -77,11 +97,13 @@ def find_items(documents: DataFrame, items: DataFrame, similarity: float = SIMIL
     common five-word shingles among all of item and window, by number or by weight,
     whichever is greater. A shingle weighs less the more item texts hold it; those that
     only the window has weigh as much as the item's on average. Items
-    and documents with fewer than five words, null ones too, match nothing. Rows with
-    a null id are searched as well; repeated rows are found once; other columns are
-    ignored.
+    of fewer than five words are found where they stand word for word. Texts without
+    words, null ones too, match nothing. Rows with a null id are searched as well;
+    repeated rows are found once; other columns are ignored.
     """
     ensure_checkpoint_dir(documents.sparkSession)
+    documents = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("document"))
+    short = find_short_items(documents, items)
     items = items.select("item_id", text_shingles(F.col("text")).alias("shingles")).where(F.size("shingles") > 0).distinct()
     items = items.select("item_id", F.xxhash64("item_id", "shingles").alias("item"), F.xxhash64("shingles").alias("wording"), "shingles", F.size("shingles").alias("length")).checkpoint()
     held = items.select("item", "wording", "length", F.posexplode("shingles").alias("offset", "shingle"))
@@ -89,7 +111,6 @@ def find_items(documents: DataFrame, items: DataFrame, similarity: float = SIMIL
     weighted = held.select("item", "shingle").distinct().join(weights, "shingle").groupBy("item").agg(
         F.collect_list(F.struct("shingle", "weight")).alias("weighted"), F.sum("weight").alias("item_weight"), F.count("*").alias("item_size"))
     held = held.drop("wording").join(weights, "shingle").join(weighted.drop("weighted"), "item").checkpoint()
-    documents = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("document"))
 
     hits = documents.select("document", F.posexplode(text_shingles(F.col("text"))).alias("place", "shingle")).join(broadcast_if_small(held), "shingle")
     of_item = ["document", "item", "length", "item_weight", "item_size"]
@@ -126,7 +147,8 @@ def find_items(documents: DataFrame, items: DataFrame, similarity: float = SIMIL
     scored = compared.select("doc_id", "document", "item_id", "item", "start", F.greatest(by_weight, by_number).alias("similarity"))
     best = scored.where(F.col("similarity") >= similarity - 1e-9).groupBy("document", "item").agg(
         F.max_by(F.struct("doc_id", "item_id", "similarity", "start"), F.struct("similarity", -F.col("start"))).alias("best"))
-    return best.select("best.*")
+    best = best.select("best.*")
+    return best if short is None else best.union(short)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -96,9 +96,9 @@ def test_leaks_are_found_and_clean_documents_left(spark):
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     found = contamination.find_items(documents(spark, texts), benchmark).collect()
     # One of 45 words changed leaves 36 of 46 shingles, less than 0.8.
-    assert {(row["doc_id"], row["item_id"], row["start"]) for row in found} == {(0, 0, 50)}
+    assert {(row["doc_id"], row["item_id"], row["start"]) for row in found} == {(0, 0, 50), (4, 2, 0)}
     loose = contamination.find_items(documents(spark, texts), benchmark, similarity=0.75).collect()
-    assert {(row["doc_id"], row["item_id"]) for row in loose} == {(0, 0), (2, 1)}
+    assert {(row["doc_id"], row["item_id"]) for row in loose} == {(0, 0), (2, 1), (4, 2)}
 
 
 def test_leaks_of_items_that_share_their_words(spark):
@@ -113,6 +113,15 @@ def test_leaks_of_items_that_share_their_words(spark):
     assert found == {(0, i) for i in range(10)} | {(1, 13), (2, 14)}
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    items = ["Who wrote Hamlet?", "水はなぜ海から空へ昇り、また雨になって山に降るのですか", "ทำไมน้ำจึงไหลลงสู่ทะเล", "Why?", "?!"]
+    texts = ["they asked who wrote Hamlet, and when", "who wrote the Hamlet", "先生は言った。水はなぜ海から空へ昇り、また雨になって山に降るのですか。誰も答えない", "เขาถามว่าทำไมน้ำจึงไหลลงสู่ทะเลทุกวัน", "but why", "水は海から", None, "?!"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(row["doc_id"], row["item_id"]): row["start"] for row in contamination.find_items(documents(spark, texts), benchmark).collect()}
+    assert set(found) == {(0, 0), (2, 1), (3, 2), (4, 3)}
+    assert (found[0, 0], found[2, 1], found[4, 3]) == (2, 6, 1)
+
+
 def test_pieces_equal_the_library_and_decode():
     from sentencepiece import SentencePieceProcessor
 
