@@ -157,6 +157,7 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Leave out the documents that hold a benchmark item."""
-    found = find_items(documents, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return documents.join(found, "doc_id", "left_anti").select(documents.columns)
+    """Leave out the documents that hold a benchmark item, also those without a doc_id."""
+    keyed = documents.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    found = find_items(keyed.select(F.col("row_key").alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+    return keyed.join(found.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(documents.columns)

@@ -122,6 +122,14 @@ def test_short_items_and_scripts_without_spaces(spark):
     assert (found[0, 0], found[2, 1], found[4, 3]) == (2, 6, 1)
 
 
+def test_leaks_without_an_id_are_dropped(spark, tmp_path):
+    item, clean = sentence(80, 30), sentence(81, 60)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = spark.createDataFrame([(i, text, "en", "src0", len(text)) for i, text in [(None, item), (None, clean), (1, item), (1, clean)]], DOCUMENTS)
+    left = contamination.drop_contaminated(spark, rows, str(tmp_path)).collect()
+    assert sorted((row["doc_id"] or 0, row["text"]) for row in left) == [(0, clean), (1, clean)]
+
+
 def test_pieces_equal_the_library_and_decode():
     from sentencepiece import SentencePieceProcessor
 
