@@ -31,6 +31,8 @@ DOCUMENTS_PER_LANGUAGE = 10_000
 # Evidence stops growing after so many n-grams, as those of one text depend on each other.
 FULL_EVIDENCE = 50
 AMBIGUOUS_BELOW = 0.6
+# A text of at least so many n-grams is foreign if they are so many standard deviations less usual than those of learned languages.
+FOREIGN_NGRAMS, FOREIGN_BEYOND = 150, 5
 UNKNOWN = "und"
 
 _LETTER = np.zeros(256, dtype=bool)
@@ -39,12 +41,17 @@ _LETTER[[*range(97, 123), *range(128, 256)]] = True
 
 @dataclass
 class LanguageModel:
-    """Languages in order, their codewords, the bits' n-gram weights, and each bit's weight for each language."""
+    """Languages in order, their codewords, the bits' n-gram weights, and each bit's weight for each language.
+
+    ``usual`` tells how usual each n-gram is in the language that it fits best, in standard deviations from
+    that language's mean, so that texts in several languages fit too.
+    """
 
     languages: list[str]
     codes: np.ndarray
     ngrams: np.ndarray
     reliability: np.ndarray
+    usual: np.ndarray
 
 
 def ngram_spans(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -96,7 +103,7 @@ def train_languages(documents: DataFrame, per_language: int = DOCUMENTS_PER_LANG
     known = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     share = {row["lang"]: min(1.0, per_language / row["n"]) for row in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not share:
-        return LanguageModel([], np.zeros((0, 0)), np.zeros((0, BUCKETS)), np.zeros((0, 0)))
+        return LanguageModel([], np.zeros((0, 0)), np.zeros((0, BUCKETS)), np.zeros((0, 0)), np.zeros(BUCKETS))
     wanted = F.create_map(*[F.lit(x) for pair in share.items() for x in pair])[F.col("lang")]
     drawn = F.pmod(F.xxhash64("doc_id", F.lit("train")), F.lit(1_000_000)) < wanted * 1_000_000
     counts = (
@@ -112,7 +119,11 @@ def train_languages(documents: DataFrame, per_language: int = DOCUMENTS_PER_LANG
     # How clearly a bit's classifier answers on a language's own n-grams says how far to trust it there.
     reliability = np.maximum(codes * (found @ ngrams.T), 1e-3)
     reliability /= np.maximum(reliability.sum(axis=1, keepdims=True), 1e-9)
-    return LanguageModel(languages, codes, ngrams.astype(np.float32), reliability)
+    likely = np.log(found)
+    mean = (found * likely).sum(axis=1, keepdims=True)
+    deviation = np.sqrt((found * (likely - mean) ** 2).sum(axis=1, keepdims=True))
+    usual = ((likely - mean) / np.maximum(deviation, 1e-9)).max(axis=0)
+    return LanguageModel(languages, codes, ngrams.astype(np.float32), reliability, usual.astype(np.float32))
 
 
 def decode_bits(model: LanguageModel, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -125,31 +136,36 @@ def decode_bits(model: LanguageModel, margins: np.ndarray) -> tuple[np.ndarray,
     return distance.argmin(axis=1), (likely / likely.sum(axis=1, keepdims=True)).max(axis=1)
 
 
-def predict_languages(texts: pa.Array, model: LanguageModel) -> tuple[list[str], np.ndarray]:
+def predict_languages(texts: pa.Array, model: LanguageModel, reject_foreign: bool = False) -> tuple[list[str], np.ndarray]:
     """Language and score of every text of a batch; the whole text counts."""
     texts = texts.fill_null("")
     bits = len(model.ngrams)
-    sums, found = np.zeros((bits, len(texts))), np.zeros(len(texts))
+    tables = np.vstack([model.ngrams, model.usual]) if reject_foreign else model.ngrams
+    sums, found = np.zeros((len(tables), len(texts))), np.zeros(len(texts))
     for grams, rows in ngram_spans(texts):
         if not len(rows):
             continue
         first = np.flatnonzero(np.diff(rows, prepend=-1))
         found[rows[first]] += np.diff(first, append=len(rows))
-        for bit in range(bits):
-            sums[bit, rows[first]] += np.add.reduceat(model.ngrams[bit][grams], first, dtype=np.float64)
-    margins = sums.T / np.maximum(found, 1)[:, None] * np.minimum(found, FULL_EVIDENCE)[:, None]
+        for i, table in enumerate(tables):
+            sums[i, rows[first]] += np.add.reduceat(table[grams], first, dtype=np.float64)
+    margins = sums[:bits].T / np.maximum(found, 1)[:, None] * np.minimum(found, FULL_EVIDENCE)[:, None]
     lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
     if not model.languages:
         return [UNKNOWN] * len(texts), np.zeros(len(texts))
     best, score = decode_bits(model, margins)
+    if reject_foreign:
+        usual = sums[bits] / np.maximum(found, 1) * FULL_EVIDENCE ** 0.5
+        lettered = lettered & ((found < FOREIGN_NGRAMS) | (usual >= -FOREIGN_BEYOND))
     return [model.languages[i] if known else UNKNOWN for i, known in zip(best, lettered)], np.where(lettered, score, 0.0)
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(documents: DataFrame, model: LanguageModel, reject_foreign: bool = False) -> DataFrame:
     """Add lang_pred, score and ambiguous to the documents.
 
     A null text, or one without any letter, is ``und`` with score 0, and so is
-    every text if the model learned no language. ``ambiguous`` marks texts whose
+    every text if the model learned no language. With ``reject_foreign``, so is a
+    text with enough letters that fits no learned language. ``ambiguous`` marks texts whose
     best codeword is hardly nearer than the next. Earlier columns of these three
     names are replaced; all other columns and all rows stay.
     """
@@ -159,7 +175,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, score = predict_languages(batch.column("text"), model)
+            names, score = predict_languages(batch.column("text"), model, reject_foreign)
             added = [pa.array(names, pa.string()), pa.array(score), pa.array(score < AMBIGUOUS_BELOW)]
             yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=[*batch.schema.names, "lang_pred", "score", "ambiguous"])
 
@@ -180,8 +196,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents written in some language, and set their ``lang`` where it is missing."""
+    """Keep the documents written in a learned language, and set their ``lang`` to it; an ambiguous text keeps the one it has."""
     model = train_languages(documents)
     columns = documents.columns
-    found = identify_languages(documents, model).where(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(columns)
+    found = identify_languages(documents, model, reject_foreign=True).where(F.col("lang_pred") != UNKNOWN)
+    given = F.when(F.col("ambiguous"), F.col("lang"))
+    return found.withColumn("lang", F.coalesce(given, "lang_pred")).select(columns)

@@ -208,6 +208,18 @@ def test_languages_of_held_out_texts(spark, data_root):
     assert all(0 <= row["score"] <= 1 for row in odd.values())
 
 
+def test_only_learned_languages_are_kept(spark, data_root):
+    table = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("doc_id", "text", "lang")
+    english, german = (table.where(f"lang = '{x}' AND length(text) > 300").orderBy("doc_id").first()["text"] for x in ("en", "de"))
+    added = [(-1, "Быстрая лиса прыгает через ленивую собаку, а потом возвращается домой, потому что стало холодно." * 2, None),
+             (-2, "Nopea kettu hyppää laiskan koiran yli ja palaa sitten kotiin, koska ulkona on tullut hyvin kylmä. " * 2, "en"),
+             (-3, "the and of that", None), (-4, english, "de"), (-5, german, None), (-6, "12 !", "en")]
+    left = language.keep_known_languages(spark, table.union(spark.createDataFrame(added, table.schema)), "")
+    found = {row["doc_id"]: row["lang"] for row in left.collect()}
+    assert {i: x for i, x in found.items() if i < 0} == {-3: "en", -4: "en", -5: "de"}
+    assert len(found) == table.count() + 3
+
+
 def test_codewords_differ_in_many_bits():
     for n in (2, 5, 12, 40):
         codes = language.codewords(n).astype(int)
