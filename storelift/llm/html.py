@@ -24,10 +24,10 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-# Never part of the main text, whatever their density.
-SKIPPED = frozenset(
-    "aside button canvas datalist dialog footer form iframe input menu nav noscript object option script select style "
-    "svg template textarea title".split())
+# Never text of the page.
+HIDDEN = frozenset("button canvas datalist iframe input noscript object option script select style svg template textarea title".split())
+# Not part of the main text, whatever their density, unless they enclose it.
+SKIPPED = HIDDEN | frozenset("aside dialog footer form menu nav".split())
 # Words in a class or id that mark page furniture and readers' comments.
 FURNITURE = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
@@ -107,10 +107,46 @@ class PageTree(HTMLParser):
             node = node.parent
 
 
+def open_wrappers(root: Node) -> None:
+    """Don't skip furniture that encloses the page's text, such as a form around the whole page.
+
+    That is furniture around a ``main`` element. Without an ``article`` or ``main``
+    outside furniture, it is also the element with the most text, if it has more than
+    all that stands outside furniture. Text counts for the innermost furniture around
+    it, without links, and twice within an article.
+    """
+    weights: dict[Node, int] = {root: 0}
+    wrapped, outside = [], False
+    stack = [(root, root, 1)]
+    while stack:
+        node, owner, weight = stack.pop()
+        if node.tag in HIDDEN or node.tag == "a":
+            continue
+        if node.skipped:
+            owner = node
+        if node.tag in ("article", "main"):
+            weight = 2
+            outside |= owner is root
+            if node.tag == "main":
+                wrapped.append(node)
+        for child in node.children:
+            if isinstance(child, Node):
+                stack.append((child, owner, weight))
+            else:
+                weights[owner] = weights.get(owner, 0) + weight * len(child.strip())
+    if not wrapped and not outside:
+        wrapped.append(max(weights, key=weights.get))
+    for node in wrapped:
+        while node is not None:
+            node.skipped = False
+            node = node.parent
+
+
 def parse_page(html: str) -> Node:
     tree = PageTree()
     tree.feed(html)
     tree.close()
+    open_wrappers(tree.root)
     return tree.root
 
 

@@ -178,6 +178,20 @@ def test_main_text_leaves_out_page_furniture(tag):
         "Second paragraph, also of some length, says more about what happened on that day.")
 
 
+@pytest.mark.parametrize("tag", ["article", "div", "main"])
+@pytest.mark.parametrize("wrapper", ["form", "div class='has-sidebar'", "form><div id='page-widget'"])
+def test_main_text_inside_a_wrapper(tag, wrapper):
+    page = PAGE.replace("{tag}", tag)
+    assert html.main_text(page.replace("<body>", f"<body><{wrapper}>")) == html.main_text(page) != ""
+
+
+def test_long_comments_stay_out():
+    comments = "<p>A reader's opinion, made up for the test and longer than the article.</p>" * 20
+    page = PAGE.replace("{tag}", "article")
+    assert html.main_text(page.replace("<p>Nice read!</p>", comments)) == html.main_text(page)
+    assert html.main_text(page.replace("<p>Nice read!</p>", f"<article>{comments}</article>")) == html.main_text(page)
+
+
 def test_main_text_of_odd_pages(spark):
     pages = [(1, "u", None), (2, "u", ""), (3, None, "plain &lt;text"), (4, "u", "<div>" * 5000 + "deep"), (4, "u", "</p>a<br>b")]
     rows = html.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
