@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storelift.llm.columns import set_aside
 from storelift.operators.common import broadcast_if_small
 from storelift.session import ensure_checkpoint_dir
 from storelift.tables import read_table
@@ -157,7 +158,12 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Leave out the documents that hold a benchmark item, also those without a doc_id."""
+    """Leave out the documents that hold a benchmark item, also those without a doc_id.
+
+    Items of fewer than five words, such as the answer "yes", occur everywhere and prove no leak.
+    """
+    items = read_table(spark, folder, "benchmark").where(F.size(text_words(F.col("text"))) >= SHINGLE_WORDS)
+    documents, restored = set_aside(documents, "doc_id", "text")
     keyed = documents.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    found = find_items(keyed.select(F.col("row_key").alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
-    return keyed.join(found.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(documents.columns)
+    found = find_items(keyed.select(F.col("row_key").alias("doc_id"), "text"), items)
+    return keyed.join(found.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(restored)

@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelift.llm.shingles import SLICE_ROWS, band_hashes, jaccard_counts, shingle_sets, signatures
+from storelift.llm.columns import set_aside
+from storelift.llm.shingles import SLICE_ROWS, band_hashes, shingle_sets, signatures
 from storelift.llm.words import mix
 from storelift.operators.common import broadcast_if_small
 from storelift.session import ensure_checkpoint_dir, ship_package
@@ -93,10 +94,10 @@ def shared_buckets(sets: DataFrame) -> DataFrame:
 
 
 def hub_pairs(members: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
-    """Pairs (hub, member) of each bucket whose sizes allow the similarity."""
+    """Pairs (hub, member) of each bucket whose sizes allow the similarity, and how many buckets they share so."""
     less, more = (f("n_shingles", "hub.n_shingles") for f in (F.least, F.greatest))
     pairs = members.join(hubs, "bucket").where((F.col("hub.set_id") != F.col("set_id")) & (100 * less >= percent * more))
-    return pairs.select(F.col("hub.set_id").alias("hub"), F.col("set_id").alias("member")).distinct()
+    return pairs.groupBy(F.col("hub.set_id").alias("hub"), F.col("set_id").alias("member")).agg(F.count("*").alias("shared"))
 
 
 def star_edges(members: DataFrame, percent: int) -> DataFrame:
@@ -149,25 +150,26 @@ def confirm_pairs(pairs: DataFrame, sets: DataFrame, documents: DataFrame, words
             for lo in range(0, batch.num_rows, SLICE_ROWS):
                 shingles, begins = shingle_sets(batch.column("text").slice(lo, SLICE_ROWS), words)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(set_ids(shingles, begins)),
-                     pa.array([shingles[a:b].tobytes() for a, b in zip(begins, begins[1:])], pa.binary())], names=["set_id", "shingles"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            similar = []
-            for left, right in zip(batch.column("left"), batch.column("right")):
-                both, either = jaccard_counts(*(np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right)))
-                similar.append(100 * both >= percent * either)
-            yield batch.select(["hub", "member"]).filter(pa.array(similar, pa.bool_()))
+                    [pa.array(set_ids(shingles, begins)), pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(shingles.view(np.int64)))],
+                    names=["set_id", "shingles"])
 
     wanted = pairs.select(F.col("hub").alias("set_id")).union(pairs.select("member")).distinct()
     wanted = sets.join(wanted, "set_id").select(F.col("doc_id").alias("wanted_id")).distinct().checkpoint()
     # Whole texts are only shuffled where the list of wanted documents is too long to ship.
     texts = documents.join(broadcast_if_small(wanted), F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi").select("text")
-    full = texts.mapInArrow(gather, "set_id long, shingles binary").dropDuplicates(["set_id"]).checkpoint()
+    full = texts.mapInArrow(gather, "set_id long, shingles array<long>").dropDuplicates(["set_id"]).checkpoint()
     sided = pairs.join(full.select(F.col("set_id").alias("member"), F.col("shingles").alias("right")), "member")
     sided = sided.join(full.select(F.col("set_id").alias("hub"), F.col("shingles").alias("left")), "hub")
-    return sided.select("hub", "member", "left", "right").mapInArrow(compare, "hub long, member long")
+    both = F.size(F.array_intersect("left", "right"))
+    sided = sided.select("hub", "member", both.alias("both"), (F.size("left") + F.size("right")).alias("sizes"))
+    return sided.where(100 * F.col("both") >= percent * (F.col("sizes") - F.col("both"))).select("hub", "member")
+
+
+def still_apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The pairs whose sets are not in one group yet."""
+    sides = [labels.select(F.col("node").alias(x), F.col("label").alias(f"{x}_label")) for x in ("hub", "member")]
+    labelled = pairs.join(sides[0], "hub", "left").join(sides[1], "member", "left")
+    return labelled.where(F.coalesce("hub_label", "hub") != F.coalesce("member_label", "member")).select(pairs.columns)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -212,8 +214,12 @@ def group_duplicates(documents: DataFrame, words: int = 5, percent: int = PERCEN
     def linked(pairs: DataFrame) -> DataFrame:
         return confirm_pairs(promising_pairs(pairs, sets, percent).checkpoint(), sets, documents, words, percent)
 
-    labels = connected_components(linked(star_edges(members, percent)))
-    labels = connected_components(labels.union(linked(stray_edges(members, sets, labels, percent))))
+    # Each set is linked with its nearest hub first, and then only compared with hubs that it is still apart from.
+    stars = star_edges(members, percent).checkpoint()
+    nearest = stars.groupBy("member").agg(F.max(F.struct("shared", "hub")).alias("nearest")).select("nearest.hub", "member")
+    labels = connected_components(linked(nearest))
+    labels = connected_components(labels.union(linked(still_apart(stars.join(nearest, ["hub", "member"], "left_anti"), labels))))
+    labels = connected_components(labels.union(linked(still_apart(stray_edges(members, sets, labels, percent), labels))))
     groups = sets.select("set_id", "doc_id").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
     groups = groups.select("set_id", "doc_id", F.coalesce("label", "set_id").alias("label"))
     firsts = groups.groupBy("label").agg(F.min("doc_id").alias("component_id"))
@@ -235,8 +241,8 @@ def keep_one_of_each(spark: SparkSession, documents: DataFrame, folder: str) ->
     rows one stays, as the later removal of repeated passages would empty them all.
     """
     ensure_checkpoint_dir(spark)
-    columns = documents.columns
-    keyed = documents.withColumn("row_key", F.xxhash64(*columns))
+    documents, restored = set_aside(documents, "doc_id", "text")
+    keyed = documents.withColumn("row_key", F.xxhash64(*documents.columns))
     groups = group_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"), "component_id").distinct()
     rows = keyed.groupBy("row_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("times")).join(groups, "row_key").checkpoint()
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
@@ -246,4 +252,4 @@ def keep_one_of_each(spark: SparkSession, documents: DataFrame, folder: str) ->
     if not repeated.isEmpty():
         once = keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
         kept = kept.join(repeated, "row_key", "left_anti").unionByName(once)
-    return kept.select(columns)
+    return kept.select(restored)

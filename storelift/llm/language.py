@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelift.llm.columns import set_aside
 from storelift.llm.words import utf8
 from storelift.session import ship_package
 from storelift.tables import read_table
@@ -196,9 +197,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents written in a learned language, and set their ``lang`` to it; an ambiguous text keeps the one it has."""
+    """Keep the documents written in a learned language, and set their ``lang`` to it; an ambiguous text keeps the one it has.
+
+    Where no document states its language, none can be learned, and all documents stay as they are.
+    """
     model = train_languages(documents)
-    columns = documents.columns
+    if not model.languages:
+        return documents
+    documents, restored = set_aside(documents, "text", "lang")
     found = identify_languages(documents, model, reject_foreign=True).where(F.col("lang_pred") != UNKNOWN)
     given = F.when(F.col("ambiguous"), F.col("lang"))
-    return found.withColumn("lang", F.coalesce(given, "lang_pred")).select(columns)
+    return found.withColumn("lang", F.coalesce(given, "lang_pred")).select(restored)

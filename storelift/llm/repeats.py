@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelift.llm.columns import set_aside
 from storelift.llm.words import hash_words, window_hashes
 from storelift.session import ship_package
 from storelift.tables import read_table
@@ -200,5 +201,6 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def cut_repeats(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Cut repeated passages, and leave out documents of which nothing remains."""
+    documents, restored = set_aside(documents, "text", "n_chars")
     found = remove_repeats(documents).where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
-    return found.withColumn("n_chars", F.length("text").cast("long")).select(documents.columns)
+    return found.withColumn("n_chars", F.length("text").cast("long")).select(restored)

@@ -75,9 +75,3 @@ def band_hashes(signature: np.ndarray, bands: int) -> np.ndarray:
     for i in range(rows):
         hashed = mix(hashed + parts[:, :, i])
     return hashed
-
-
-def jaccard_counts(left: np.ndarray, right: np.ndarray) -> tuple[int, int]:
-    """Sizes of the intersection and the union of two sorted sets."""
-    both = len(np.intersect1d(left, right, assume_unique=True))
-    return both, len(left) + len(right) - both
