@@ -26,7 +26,7 @@ from storelift.session import ship_package
 from storelift.tables import read_table
 
 BUCKETS = 1 << 14
-SPAN_BYTES = 1 << 20
+SPAN_BYTES, SLICE_ROWS = 1 << 20, 1000
 # About as many training documents as are taken of each language, chosen by a hash of their id.
 DOCUMENTS_PER_LANGUAGE = 10_000
 # Evidence stops growing after so many n-grams, as those of one text depend on each other.
@@ -55,6 +55,13 @@ class LanguageModel:
     usual: np.ndarray
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches into smaller ones, as several copies of their texts are made."""
+    for batch in batches:
+        for lo in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(lo, SLICE_ROWS)
+
+
 def ngram_spans(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Hashed byte trigrams around every letter of the texts, with the row of each, a megabyte at a time."""
     # Spaces on both sides keep the letters of neighbouring texts apart.
@@ -72,7 +79,7 @@ def ngram_spans(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum the n-grams of (lang, text) rows by language; long texts count by the root of their length."""
     totals: dict[str, np.ndarray] = {}
-    for batch in batches:
+    for batch in slices(batches):
         weight = 1 / np.sqrt(1 + pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False))
         languages = batch.column("lang").dictionary_encode()
         which = languages.indices.to_numpy(zero_copy_only=False)
@@ -175,10 +182,10 @@ def identify_languages(documents: DataFrame, model: LanguageModel, reject_foreig
     schema = documents.selectExpr("*", "'' AS lang_pred", "0D AS score", "true AS ambiguous").schema
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names, score = predict_languages(batch.column("text"), model, reject_foreign)
+        for part in slices(batches):
+            names, score = predict_languages(part.column("text"), model, reject_foreign)
             added = [pa.array(names, pa.string()), pa.array(score), pa.array(score < AMBIGUOUS_BELOW)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=[*batch.schema.names, "lang_pred", "score", "ambiguous"])
+            yield pa.RecordBatch.from_arrays([*part.columns, *added], names=[*part.schema.names, "lang_pred", "score", "ambiguous"])
 
     return documents.mapInArrow(predict, schema)
 
