@@ -1,85 +1,82 @@
-"""Exact similar-text matching without comparing every pair.
+"""Exact similar-text matching by an index of letter pairs, without comparing every pair of texts.
 
 similarity(a, b) = 100 · (1 − levenshtein(a, b) / max(|a|, |b|)).
-A pair above threshold T has d < (1 − T/100)·L and |len a − len b| ≤ d, so
-the shorter text s (length n) is at most d_max(n) edits from its partner. Cut
-s into d_max + 1 segments: each edit touches at most one segment, so some
-segment survives and occurs verbatim in the partner. Joining segments to the
-partner's substrings of the same length therefore finds every matching pair;
-the exact distance is then checked on those candidates only.
+An edit changes at most two of a text's letter pairs, so similar texts keep most of
+them, in order, and moved by no more places than there are edits. Sorted from rare to
+common, the first pair that two similar texts keep stands near the beginning of both
+lists. So only each text's rarest pairs are indexed and looked up, which few other
+texts hold, and the exact distance is computed for what they find. At thresholds of 50
+and less all pairs can be lost, so single letters take their place.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelift.session import ensure_checkpoint_dir
 
-def max_edits(n: int, threshold: float) -> int:
-    """Largest edit distance a text of length n (the shorter side) can have to a match."""
-    slack = 1.0 - threshold / 100.0
-    # Partner length m satisfies m − n ≤ d < slack·m, so m < n / (1 − slack) and d < slack·n/(1 − slack).
-    bound = slack * n / (1.0 - slack) if slack < 1 else float(n)
-    return max(0, math.ceil(bound) - 1)
 
+def piece_size(slack: float) -> int:
+    """Letters in an indexed piece of text."""
+    return 2 if slack < 0.5 else 1
 
-def _segments(df: DataFrame, text: str, slack_ratio: float) -> DataFrame:
-    n = F.length(text)
-    tau = F.greatest(F.ceil(F.lit(slack_ratio) * n) - 1, F.lit(0)).cast("int")
-    k = F.least(tau + 1, n)
-    staged = df.withColumn("_n", n).withColumn("_k", k)
-    idx = F.explode(F.sequence(F.lit(0), F.col("_k") - 1)).alias("_i")
-    seg = staged.select("*", idx)
-    begin = F.floor(F.col("_i") * F.col("_n") / F.col("_k")).cast("int")
-    end = F.floor((F.col("_i") + 1) * F.col("_n") / F.col("_k")).cast("int")
-    return seg.withColumn("_len", end - begin).withColumn("_seg", F.substring(text, begin + 1, end - begin))
 
+def pieceless_lengths(slack: float) -> list[int]:
+    """Lengths at which a text can be similar to another without keeping one of its letter pairs."""
+    if piece_size(slack) == 1:
+        return []
+    longest = math.ceil(2 / (1 - 2 * slack))
 
-def _substrings(df: DataFrame, text: str, lengths: list[int]) -> DataFrame:
-    n = F.length(text)
-    out = None
-    for ln in lengths:
-        part = (df.filter(n >= ln)
-                .select("*", F.explode(F.sequence(F.lit(1), n - ln + 1)).alias("_p"))
-                .withColumn("_len", F.lit(ln)).withColumn("_seg", F.substring(text, F.col("_p"), ln)).drop("_p"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    def kept(longer: int) -> int:
+        return longer + 1 - 2 * math.ceil(slack * longer - 1e-9)
 
+    return [n for n in range(1, longest + 1) if any(kept(m) < 1 for m in range(n, math.ceil(n / (1 - slack)) + 1))]
 
-def segment_lengths(threshold: float, longest: int = 4096) -> list[int]:
-    """Every segment length the cut can produce; the set stops growing after short texts."""
-    out = set()
-    for n in range(1, longest + 1):
-        k = min(max_edits(n, threshold) + 1, n)
-        out.update((i + 1) * n // k - i * n // k for i in range(k))
-    return sorted(out)
+
+def pieces(texts: DataFrame, name: str, size: int) -> DataFrame:
+    places = F.when(F.length(name) >= size, F.sequence(F.lit(1), F.length(name) - size + 1))
+    return texts.select(name, F.explode(places).alias("place")).select(name, F.substring(name, F.col("place"), F.lit(size)).alias("piece"), "place")
+
+
+def rare_pieces(texts: DataFrame, name: str, counts: DataFrame, slack: float) -> DataFrame:
+    """Each text's rarest pieces, as many as it takes to meet any similar text in one of them."""
+    size = piece_size(slack)
+    by_rarity = Window.partitionBy(name).orderBy("uses", "piece", "place")
+    ranked = pieces(texts, name, size).join(counts, "piece").withColumn("rank", F.row_number().over(by_rarity))
+    rare = ranked.where(F.col("rank") <= size * F.ceil(slack * F.length(name) - 1e-9)).select(name, "piece", "place")
+    # Very short texts can lose all their pieces, so they also meet each other.
+    short = texts.where(F.length(name).isin(pieceless_lengths(slack))).select(name, F.lit("").alias("piece"), F.lit(0).alias("place"))
+    return rare.union(short)
+
+
+def candidate_pairs(values: DataFrame, vocabulary: DataFrame, slack: float) -> DataFrame:
+    """The (value, candidate) pairs that share a rare piece, near the same place of texts of fitting length."""
+    size = piece_size(slack)
+    uses = pieces(values, "value", size).select("piece").unionAll(pieces(vocabulary, "candidate", size).select("piece"))
+    counts = uses.groupBy("piece").agg(F.count("*").alias("uses"))
+    left, right = rare_pieces(values, "value", counts, slack), rare_pieces(vocabulary, "candidate", counts, slack)
+    sizes = [F.length("value"), F.length("candidate")]
+    allowed = slack * F.greatest(*sizes) - 1e-9
+    met = left.join(right.withColumnRenamed("place", "other"), "piece")
+    met = met.where((F.abs(sizes[0] - sizes[1]) <= allowed) & (F.abs(F.col("place") - F.col("other")) <= allowed))
+    return met.select("value", "candidate").distinct()
 
 
 def similar_pairs(values: DataFrame, vocabulary: DataFrame, threshold: float = 70.0) -> DataFrame:
     """(value, candidate, similarity) for every pair with similarity above ``threshold``.
 
     ``values`` has a ``value`` column and ``vocabulary`` a ``candidate``
-    column. Lengths are code points; comparison is case-sensitive.
+    column. Lengths are code points; comparison is case-sensitive. Null and empty
+    texts match nothing; repeated texts count once.
     """
-    slack = 1.0 - threshold / 100.0
-    ratio = slack / (1.0 - slack) if slack < 1 else 1.0
-    # Both vocabularies are read by both cut directions; keep the distinct texts once.
-    v = values.select("value").distinct().filter(F.length("value") > 0).cache()
-    c = vocabulary.select("candidate").distinct().filter(F.length("candidate") > 0).cache()
-    lengths = segment_lengths(threshold)
-    pairs = []
-    for short_df, short_col, long_df, long_col, strict in ((v, "value", c, "candidate", False),
-                                                          (c, "candidate", v, "value", True)):
-        segs = _segments(short_df, short_col, ratio).select(short_col, "_len", "_seg", "_n")
-        subs = _substrings(long_df, long_col, lengths).select(long_col, "_len", "_seg")
-        joined = segs.join(subs, ["_len", "_seg"])
-        longer = F.length(long_col)
-        size_ok = (longer > F.col("_n")) if strict else (longer >= F.col("_n"))
-        joined = joined.filter(size_ok & (F.lit(1.0 - slack) * longer < F.col("_n") + F.lit(1e-9)))
-        pairs.append(joined.select("value", "candidate").distinct())
-    cands = pairs[0].unionByName(pairs[1]).distinct()
-    longest_len = F.greatest(F.length("value"), F.length("candidate"))
-    sim = F.lit(100.0) * (F.lit(1.0) - F.levenshtein("value", "candidate") / longest_len)
-    return cands.withColumn("similarity", sim).filter(F.col("similarity") > threshold)
+    ensure_checkpoint_dir(values.sparkSession)
+    # Both are read several times, and are far smaller than the tables they come from.
+    values = values.select("value").distinct().where(F.length("value") > 0).checkpoint()
+    vocabulary = vocabulary.select("candidate").distinct().where(F.length("candidate") > 0).checkpoint()
+    found = candidate_pairs(values, vocabulary, 1.0 - threshold / 100.0)
+    longer = F.greatest(F.length("value"), F.length("candidate"))
+    similarity = F.lit(100.0) * (F.lit(1.0) - F.levenshtein("value", "candidate") / longer)
+    return found.withColumn("similarity", similarity).where(F.col("similarity") > threshold)
