@@ -63,3 +63,43 @@ def test_default_recipes_read_every_layout(spark, data_root):
     recipe = recipe.filter(F.col("store_id").isNotNull()).cache()
     assert recipe.filter("zipcode IS NULL").count() > 0
     assert recipe.exceptAll(ingested).count() == ingested.exceptAll(recipe).count() == 0
+
+
+SALES = "file_path string, sheet_key string, table_no int, item string, sales double"
+
+
+def test_named_frames_and_variables(spark):
+    """Shares above a least one, by two named tables; one cell's chain is skipped, the other names a result of its own."""
+    table = spark.createDataFrame([("f", "", 0, "soup", 30.0), ("f", "", 0, "broth", 9.0), ("f", "", 0, "tea", 1.0), ("g", "", 0, "tea", 5.0)], SALES)
+    cells = spark.createDataFrame([("f", "", 0, "year", "2024"), ("f", "", 0, "note", "x"), ("g", "", 0, "year", "n/a"), ("g", "", 0, "note", "y")],
+                                  KEYS + ", meta_id string, value string")
+    recipe = {
+        "variables": {"tenth": 0.1},
+        "metadata": [
+            {"id": "year", "from": "year", "steps": [
+                {"function": "convert_to_int", "function_output": "number"},
+                {"function": "evaluate_expression", "expression": "$number - 1", "function_output": "before"},
+                {"function": "add_column", "column_name": "last_year", "value": "$before"},
+                {"function": "add_column", "column_name": "stated"}]},
+            {"id": "note", "from": "note", "steps": [{"function": "strip"}, {"function": "skip"}, {"function": "no such step"}]}],
+        "steps": [
+            {"function": "aggregate", "by": ["file_path"], "values": {"total": "sum(sales)"}, "function_output": "totals"},
+            {"function": "evaluate_expression", "expression": "$tenth / 2", "function_output": "least"},
+            {"function": "join_frames", "other": "$totals", "on": ["file_path"], "function_output": "joined"},
+            {"function": "derive_column", "df": "$joined", "column_name": "share", "expression": "sales / total"},
+            {"function": "filter_query", "expr": "share >= 0.05"},
+            {"function": "query_frames", "sql": "SELECT a.file_path, item, share, last_year, stated, n FROM {x} a JOIN (SELECT count(*) n FROM {totals}) ON share > 0"}]}
+    rows = {tuple(row) for row in recipes.apply_recipe(table, recipe, cells).collect()}
+    assert rows == {("f", "soup", 0.75, 2023, "2024", 2), ("f", "broth", 0.225, 2023, "2024", 2), ("g", "tea", 1.0, None, "n/a", 2)}
+
+
+@pytest.mark.parametrize("step", [
+    {"function": "no such step"}, {"function": "filter_query", "expr": "true", "colour": 1}, {"function": "filter_query"},
+    {"function": "join_frames", "other": "$later", "on": ["a"]}, {"function": "derive_column", "column_name": "a", "expression": "$b + 1"},
+    {"function": "query_frames", "sql": "SELECT * FROM {nothing}"}])
+def test_unknown_names_are_rejected_before_reading(step):
+    later = {"function": "strip_df", "column_names": ["a"], "function_output": "later"}
+    with pytest.raises(KeyError):
+        recipes.apply_recipe(None, {"steps": [step, later]})
+    with pytest.raises(KeyError):
+        recipes.check_recipe({"metadata": [{"id": "a", "from": "a", "steps": [{"function": "add_days", "days": "$week"}]}]})
