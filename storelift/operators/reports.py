@@ -18,6 +18,7 @@ from storelift.functions.text import (bad_money, parse_money, parse_number, stan
 from storelift.operators.common import spread, with_sheet_key
 from storelift.operators.scan import running_max, running_sum
 from storelift.operators.stores import with_standard_ids
+from storelift.session import ensure_checkpoint_dir
 
 FILE_KEYS = ["file_path", "sheet_key"]
 TIME_CELL = r"^Time:Week Ending (\d{2}-\d{2}-\d{2})"
@@ -48,8 +49,9 @@ def detect_tables(grid: DataFrame) -> tuple[DataFrame, DataFrame]:
     or null when the header has no 'Product' cell).
     """
     # The classified rows and the block list feed every branch below and the callers'
-    # steps; keeping them once stops each branch from re-deriving the grid.
-    rows = classify_rows(grid).cache()
+    # steps; writing them once stops each branch from re-deriving the grid.
+    ensure_checkpoint_dir(grid.sparkSession)
+    rows = classify_rows(grid).checkpoint()
     nonblank = rows.filter(F.col("_filled") > 0)
     blocks = nonblank.groupBy("file_path", "sheet", "sheet_key", "_block").agg(
         F.min(F.when(F.col("_filled") >= 2, F.col("row_no"))).alias("start_row"), F.max("row_no").alias("end_row"))
@@ -57,7 +59,7 @@ def detect_tables(grid: DataFrame) -> tuple[DataFrame, DataFrame]:
     later = Window.partitionBy(*FILE_KEYS).orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding,
                                                                                  Window.currentRow)
     blocks = blocks.withColumn("_table_block",
-                               F.min(F.when(F.col("start_row").isNotNull(), F.col("_block"))).over(later)).cache()
+                               F.min(F.when(F.col("start_row").isNotNull(), F.col("_block"))).over(later)).checkpoint()
     tables = blocks.filter(F.col("start_row").isNotNull()).withColumn(
         "table_no", (F.row_number().over(Window.partitionBy(*FILE_KEYS).orderBy("start_row")) - 1).cast("int"))
     meta_rows = (nonblank.filter(F.col("_filled") == 1)
@@ -78,7 +80,7 @@ def detect_tables(grid: DataFrame) -> tuple[DataFrame, DataFrame]:
               .withColumn("h2t", F.transform(F.coalesce("h2", F.array().cast("array<string>")), lambda c: trim_cell(c))))
     wide = F.exists("h1t", lambda c: c.rlike(STORE_LABEL)) & F.array_contains("h2t", "Product")
     layout = F.when(wide, F.lit("wide")).when(F.array_contains("h1t", "Product"), F.lit("stacked"))
-    return tables.withColumn("layout", layout).cache(), rows
+    return tables.withColumn("layout", layout).checkpoint(), rows
 
 
 def table_rows(tables: DataFrame, rows: DataFrame) -> DataFrame:
@@ -186,8 +188,7 @@ def ingest(tables: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.regexp_replace(retailer, r"^\s*Retailer:\s*", "").alias("raw_banner"),
         F.lit(None).cast("string").alias("raw_zip"), F.col("product").alias("raw_product"), "dollar_sales",
         "unit_sales", parse_week_cell(strip_text("week_text")).alias("week"))
-    # The batch is read twice (its banner set, then its rows), so keep it once.
-    both = stacked.unionByName(wide).cache()
+    both = stacked.unionByName(wide)
     marked = with_standard_ids(both, "raw_store_id", "raw_banner")
     zip_text = F.when(strip_text("raw_zip") != "", strip_text("raw_zip"))
     good = marked.filter(~F.col("_reject")).select(

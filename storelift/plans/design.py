@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from storelift.operators import design, geo, sales, stores
 from storelift.plans.geography import STD_STORES_CTE, expansion_sql
 from storelift.plans.sql_parts import ARMS_CTE, CAMPAIGN_SALES_CTE, RATES_CTE, with_ctes
-from storelift.session import scratch_dir
+from storelift.session import ensure_checkpoint_dir, scratch_dir
 from storelift.tables import Tables
 
 
@@ -229,3 +229,34 @@ def design_joint_experiment(spark: SparkSession, folder: str) -> DataFrame:
     """Split the stores of all chains of each planned experiment together, into a fresh folder, and return the assignment."""
     out = run_joint_design(spark, folder, scratch_dir(spark, "joint-design"))
     return out.select("campaign_id", "store_id", "group_name", "score", "within_tolerance")
+
+
+# Settings that a planner can choose from for every planned campaign.
+TEST_RADII, CONTROL_RADII, TEST_SHARES = (2, 5), (5, 10), (0.7, 0.8)
+
+
+def run_candidate_splits(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Split every planned campaign by each choice of settings; write all assignments, and return the ranked splits."""
+    t = Tables(spark, folder)
+    settings = design.candidate_settings(t.planned_campaigns, TEST_RADII, CONTROL_RADII, TEST_SHARES)
+    assignment = design.assign_candidates(_history_scores(t, t.planned_campaigns), _wide_expansion(t, settings), settings)
+    assignment.write.mode("errorifexists").parquet(f"{out_dir}/assignments")
+    return design.rank_candidates(spark.read.parquet(f"{out_dir}/assignments"))
+
+
+def rank_candidate_splits(spark: SparkSession, folder: str) -> DataFrame:
+    """Several radii and test shares for every planned campaign, ranked by how well stores and sales balance."""
+    ranked = run_candidate_splits(spark, folder, scratch_dir(spark, "candidate-splits"))
+    return ranked.withColumnRenamed("plan", "campaign_id").drop("candidate")
+
+
+def arm_blocks_by_radius(spark: SparkSession, folder: str) -> DataFrame:
+    """For every store of a planned campaign, the test radius that binds it to the arm of a smaller store id, and through which ZIP."""
+    t = Tables(spark, folder)
+    plans = t.planned_campaigns
+    ensure_checkpoint_dir(spark)
+    stores_of = _influence(t, plans).select("campaign_id", "store_id").checkpoint()
+    radii = plans.select("campaign_id", "control_radius")
+    found = design.blocks_by_radius(design.tie_stars(stores_of, _wide_expansion(t, plans), radii), radii)
+    return stores_of.join(found, ["campaign_id", "store_id"], "left").select(
+        "campaign_id", "store_id", "radius", "block", "near_store_id", "far_store_id", "zipcode")
