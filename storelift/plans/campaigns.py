@@ -246,9 +246,32 @@ SELECT campaign_id, store_id, cur, hist, cur_total, hist_total,
 FROM both_periods WHERE group_name = 'test'"""
 
 
+def write_store_tiers(lifts: DataFrame, out_dir: str) -> DataFrame:
+    """Tier stores by their lift; write the tiers, and their counts and shares. Returns the tiers as read back."""
+    tiers = tier_ops.tier_stores(lifts)
+    tiers.write.mode("errorifexists").parquet(f"{out_dir}/store_tiers")
+    written = lifts.sparkSession.read.schema(tiers.schema).parquet(f"{out_dir}/store_tiers")
+    tier_ops.tier_counts(written).write.mode("errorifexists").parquet(f"{out_dir}/tier_counts")
+    return written
+
+
+def write_zip_tiers(t: Tables, tiers: DataFrame, out_dir: str) -> DataFrame:
+    """Tier the test ZIPs by their stores' tiers; write the list, and the test store rows with their ZIP's tier."""
+    kinds = t.campaigns.filter(F.col("lift_type").isin(*LIFT_TYPES)).select("campaign_id")
+    test_rows = (t.arm_members.filter(F.col("group_name") == "test").join(F.broadcast(kinds), "campaign_id", "left_semi")
+                 .select("campaign_id", "store_id", "zipcode_expanded"))
+    zip_tiers = tier_ops.tier_zips(test_rows, tiers)
+    zip_tiers.write.mode("errorifexists").parquet(f"{out_dir}/zip_tiers")
+    written = t.spark.read.schema(zip_tiers.schema).parquet(f"{out_dir}/zip_tiers")
+    (test_rows.filter(F.col("zipcode_expanded").isNotNull())
+     .join(written.select("campaign_id", "zipcode_expanded", "io"), ["campaign_id", "zipcode_expanded"])
+     .write.mode("errorifexists").parquet(f"{out_dir}/test_store_rows"))
+    return written
+
+
 def tier_stores(spark: SparkSession, folder: str) -> DataFrame:
-    """Test stores tiered High (near the mean incremental lift) or Low."""
-    out = tier_ops.tier_stores(incremental_lift(spark, folder))
+    """Test stores tiered High (near the mean incremental lift) or Low, written with the tiers' counts and shares."""
+    out = write_store_tiers(incremental_lift(spark, folder), scratch_dir(spark, "store-tiers"))
     return out.select("campaign_id", "store_id", "lift", "performance", "lower_edge", "upper_edge")
 
 
@@ -317,14 +340,8 @@ def store_tiers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tier_zips(spark: SparkSession, folder: str) -> DataFrame:
-    """Test ZIPs tiered High when any test store targeting them is High after optimization."""
-    t = Tables(spark, folder)
-    tiers = store_tiers(spark, folder)
-    kinds = t.campaigns.filter(F.col("lift_type").isin(*LIFT_TYPES)).select("campaign_id")
-    rows = (t.arm_members.filter(F.col("group_name") == "test")
-            .join(F.broadcast(kinds), "campaign_id", "left_semi")
-            .select("campaign_id", "store_id", "zipcode_expanded"))
-    return tier_ops.tier_zips(rows, tiers)
+    """Test ZIPs tiered High when any test store targeting them is High after optimization, written with the store rows."""
+    return write_zip_tiers(Tables(spark, folder), store_tiers(spark, folder), scratch_dir(spark, "zip-tiers"))
 
 
 def lift_histogram(spark: SparkSession, folder: str, bins: int = 10) -> DataFrame:
@@ -406,19 +423,8 @@ def run_optimization(spark: SparkSession, folder: str, out_dir: str) -> DataFram
     # Store lifts feed the tiers and both chart tables; write them once and read them back.
     lifts.write.mode("errorifexists").parquet(f"{out_dir}/store_lifts")
     lifts = spark.read.schema(lifts.schema).parquet(f"{out_dir}/store_lifts")
-    tiers = tier_ops.tier_stores(lifts)
-    tiers.write.mode("errorifexists").parquet(f"{out_dir}/store_tiers")
-    tiers = spark.read.schema(tiers.schema).parquet(f"{out_dir}/store_tiers")
-    tier_ops.tier_counts(tiers).write.mode("errorifexists").parquet(f"{out_dir}/tier_counts")
-    kinds = t.campaigns.filter(F.col("lift_type").isin(*LIFT_TYPES)).select("campaign_id")
-    test_rows = (t.arm_members.filter(F.col("group_name") == "test").join(F.broadcast(kinds), "campaign_id", "left_semi")
-                 .select("campaign_id", "store_id", "zipcode_expanded"))
-    zip_tiers = tier_ops.tier_zips(test_rows, tiers)
-    zip_tiers.write.mode("errorifexists").parquet(f"{out_dir}/zip_tiers")
-    (test_rows.filter(F.col("zipcode_expanded").isNotNull())
-     .join(spark.read.schema(zip_tiers.schema).parquet(f"{out_dir}/zip_tiers").select("campaign_id", "zipcode_expanded", "io"),
-           ["campaign_id", "zipcode_expanded"])
-     .write.mode("errorifexists").parquet(f"{out_dir}/test_store_rows"))
+    tiers = write_store_tiers(lifts, out_dir)
+    write_zip_tiers(t, tiers, out_dir)
     lift_ops.lift_histogram(lifts).write.mode("errorifexists").parquet(f"{out_dir}/lift_histogram")
     lift_ops.lift_density(lifts).write.mode("errorifexists").parquet(f"{out_dir}/lift_density")
     return tiers.select("campaign_id", "store_id", "lift", "performance")

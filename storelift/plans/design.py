@@ -32,10 +32,18 @@ def _influence(t: Tables, campaigns: DataFrame) -> DataFrame:
     return design.influence_sets(_history_scores(t, campaigns), _wide_expansion(t, campaigns), _radii(campaigns))
 
 
+def run_influence_sets(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Write the influence sets as JSON, one folder for each campaign, and return them as read back."""
+    t = Tables(spark, folder)
+    _influence(t, t.campaigns).repartition("campaign_id").write.mode("errorifexists").partitionBy("campaign_id").json(f"{out_dir}/influence_sets")
+    return spark.read.json(f"{out_dir}/influence_sets", schema="store_id string, score double, "
+                           "test_influence array<string>, control_influence array<string>, campaign_id bigint")
+
+
 def influence_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Per campaign store: history score and the valid ZIPs a test or control assignment would target."""
-    t = Tables(spark, folder)
-    return _influence(t, t.campaigns).select("campaign_id", "store_id", "score", "test_influence", "control_influence")
+    written = run_influence_sets(spark, folder, scratch_dir(spark, "influence"))
+    return written.select("campaign_id", "store_id", "score", "test_influence", "control_influence")
 
 
 def _influence_sql() -> str:
@@ -78,10 +86,8 @@ GROUP BY m.campaign_id, m.zipcode_expanded HAVING test_stores > 0 AND control_st
 
 
 def targeting_package(spark: SparkSession, folder: str) -> DataFrame:
-    """Per campaign and arm, the distinct target ZIPs in the ad platform's format."""
-    t = Tables(spark, folder)
-    rows = design.targeting_rows(sales.store_arms(t.arm_members), _wide_expansion(t, t.campaigns), _radii(t.campaigns))
-    return design.targeting_package(rows)
+    """Per campaign and arm, the distinct target ZIPs in the ad platform's format, written with the store lists."""
+    return run_targeting(spark, folder, scratch_dir(spark, "targeting"))
 
 
 TARGETING_PACKAGE_SQL = with_ctes(ARMS_CTE, STD_STORES_CTE, expansion_sql(None)) + """
@@ -96,7 +102,8 @@ def run_targeting(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     t = Tables(spark, folder)
     rows = design.targeting_rows(sales.store_arms(t.arm_members), _wide_expansion(t, t.campaigns), _radii(t.campaigns))
     rows.write.mode("errorifexists").partitionBy("campaign_id", "group_name").parquet(f"{out_dir}/store_zip_lists")
-    package = design.targeting_package(spark.read.parquet(f"{out_dir}/store_zip_lists"))
+    lists = spark.read.schema(rows.schema).parquet(f"{out_dir}/store_zip_lists")
+    package = design.targeting_package(lists)
     package.write.mode("errorifexists").partitionBy("campaign_id", "group_name").csv(f"{out_dir}/zip_lists", header=True)
     return package
 
@@ -176,10 +183,7 @@ def run_design(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     group baselines. Returns the assignment as read back from its table.
     """
     t = Tables(spark, folder)
-    influence = _influence(t, t.campaigns)
-    influence.write.mode("errorifexists").partitionBy("campaign_id").json(f"{out_dir}/influence_sets")
-    influence = spark.read.json(f"{out_dir}/influence_sets", schema="store_id string, score double, "
-                                "test_influence array<string>, control_influence array<string>, campaign_id bigint")
+    influence = run_influence_sets(spark, folder, out_dir)
     assignment = design.assign_groups(influence, t.campaigns.select("campaign_id", "test_share"))
     assignment.write.mode("errorifexists").parquet(f"{out_dir}/assignment")
     assignment = spark.read.parquet(f"{out_dir}/assignment")

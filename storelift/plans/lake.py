@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storelift.functions.text import replace_pattern
 from storelift.operators import profile, stats
+from storelift.session import scratch_dir
 from storelift.tables import Tables
 
 
@@ -115,16 +116,16 @@ FROM k JOIN r ON k.retailer = r.retailer"""
 
 
 def product_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Per chain and product: total, share, weeks sold and recency."""
-    return profile.product_profile(_sales(spark, folder))
+    """Per chain and product: total, share, weeks sold and recency, written with the counts of recent products."""
+    return run_product_profile(spark, folder, scratch_dir(spark, "product-profile"))
 
 
 PRODUCT_PROFILE_SQL = _profile_sql("product", with_avg=False)
 
 
 def store_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Per chain and store: total, share, weekly average, weeks reporting and recency."""
-    return profile.store_profile(_sales(spark, folder))
+    """Per chain and store: total, share, weekly average, weeks reporting and recency, written with the counts of stores."""
+    return run_store_profile(spark, folder, scratch_dir(spark, "store-profile"))
 
 
 STORE_PROFILE_SQL = _profile_sql("store_id", with_avg=True)
@@ -231,19 +232,28 @@ SELECT week, CAST(fy AS INTEGER) AS fiscal_year, CAST((week - st) // 7 + 1 AS IN
 FROM g"""
 
 
+def _write_profile(table: DataFrame, path: str, counts: dict[str, str]) -> DataFrame:
+    """Write a profile, and next to it the counts and shares of its rows by each of the given columns."""
+    table.write.mode("errorifexists").parquet(path)
+    written = table.sparkSession.read.schema(table.schema).parquet(path)
+    for column, counts_path in counts.items():
+        profile.counts_by(written, column).write.mode("errorifexists").parquet(counts_path)
+    return written
+
+
+def run_product_profile(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Write the product profile, and product counts and shares per recent flag."""
+    return _write_profile(profile.product_profile(_sales(spark, folder)), f"{out_dir}/product_profile",
+                          {"recent": f"{out_dir}/product_counts_by_recent"})
+
+
+def run_store_profile(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Write the store profile, and store counts and shares per week count and per recent flag."""
+    return _write_profile(profile.store_profile(_sales(spark, folder)), f"{out_dir}/store_profile",
+                          {"week_count": f"{out_dir}/store_counts_by_weeks", "recent": f"{out_dir}/store_counts_by_recent"})
+
+
 def run_profiles(spark: SparkSession, folder: str, out_dir: str) -> None:
-    """Write the product and store profiles and their count tables under ``out_dir``.
-
-    Product counts and shares per recent flag; store counts and shares per
-    week count and per recent flag.
-    """
-    sales = _sales(spark, folder)
-    products = profile.product_profile(sales)
-    products.write.mode("errorifexists").parquet(f"{out_dir}/product_profile")
-    products = spark.read.parquet(f"{out_dir}/product_profile")
-    profile.counts_by(products, "recent").write.mode("errorifexists").parquet(f"{out_dir}/product_counts_by_recent")
-    stores = profile.store_profile(sales)
-    stores.write.mode("errorifexists").parquet(f"{out_dir}/store_profile")
-    stores = spark.read.parquet(f"{out_dir}/store_profile")
-    profile.counts_by(stores, "week_count").write.mode("errorifexists").parquet(f"{out_dir}/store_counts_by_weeks")
-    profile.counts_by(stores, "recent").write.mode("errorifexists").parquet(f"{out_dir}/store_counts_by_recent")
+    """Write the product and store profiles and their count tables under ``out_dir``."""
+    run_product_profile(spark, folder, out_dir)
+    run_store_profile(spark, folder, out_dir)

@@ -13,6 +13,8 @@ from storelift.operators.common import with_sheet_key
 from storelift.session import ensure_checkpoint_dir, scratch_dir
 from storelift.tables import Tables
 
+# Texts keep their white space, and doubled quotes stand for one.
+LAKE_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 MANIFEST_SCHEMA = "file_path string, file_key string, partition_path string, status string, row_count bigint"
 
 
@@ -24,16 +26,29 @@ def _landed_keys(spark: SparkSession, lake_dir: str) -> DataFrame:
         return spark.createDataFrame([], "file_key string")
 
 
+def move_into_place(spark: SparkSession, moves: list[tuple[str, str]]) -> None:
+    """Move each file (URI, path) to its place in one step, which replaces an earlier file there."""
+    files = spark._jvm.org.apache.hadoop.fs
+    context = files.FileContext.getFileContext(spark._jsc.hadoopConfiguration())
+    overwrite = spark.sparkContext._gateway.new_array(getattr(files, "Options$Rename"), 1)
+    overwrite[0] = getattr(files, "Options$Rename").OVERWRITE
+    for source, target in moves:
+        place = files.Path(target)
+        context.mkdir(place.getParent(), files.permission.FsPermission.getDirDefault(), True)
+        context.rename(files.Path(spark._jvm.java.net.URI.create(source)), place, overwrite)
+
+
 def land_reports(spark: SparkSession, rows: DataFrame, ident: DataFrame, lake_dir: str,
                  replace: bool = False) -> DataFrame:
-    """Write ingested rows under client/brand/chain/year/month/file_key and return the landing manifest.
+    """Write the rows of each report as one compressed CSV file and return the landing manifest.
+
+    The file is ``lake_dir``/data/partition_path/file_key, as ``load_sales_files`` reads it.
 
     A file is 'failed' when its identity or ingest failed, 'skipped' when its
     key was landed before (unless ``replace``) or another file of this run has
-    the same key, else 'landed'. Data are written with dynamic partition
-    overwrite per file key (only the keys landed now are replaced), then the
-    manifest is appended, so a run that stops half-way lands each file
-    exactly once when restarted.
+    the same key, else 'landed'. Files are written aside first and then moved into
+    place one by one, each replacing only itself, and the manifest is appended last.
+    So a run that stops half-way lands each file exactly once when restarted.
     """
     ensure_checkpoint_dir(spark)
     keys = identity.canonical_paths(ident)
@@ -51,12 +66,17 @@ def land_reports(spark: SparkSession, rows: DataFrame, ident: DataFrame, lake_di
     status = F.when(failed, "failed").when(skipped, "skipped").otherwise("landed")
     # Decide every status before writing, so the write cannot change the decision.
     plan = files.withColumn("status", status).checkpoint()
-    to_land = plan.filter(F.col("status") == "landed").select(
-        "file_path", "file_key", "client", "brand", "chain", F.date_format("start_date", "yyyy").alias("year"),
-        F.date_format("start_date", "MM").alias("month"))
-    data = rows.join(to_land, "file_path")
-    (data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("client", "brand", "chain", "year", "month", "file_key").parquet(f"{lake_dir}/data"))
+    to_land = plan.filter(F.col("status") == "landed").select("file_path", "file_key", "partition_path", "client", "brand", "chain")
+    staged = scratch_dir(spark, "landing")
+    data = rows.join(to_land.drop("partition_path"), "file_path").repartition("file_key")
+    data.write.mode("append").partitionBy("file_key").options(**LAKE_CSV).csv(staged, header=True, compression="bzip2")
+    if not to_land.isEmpty():
+        written = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(staged).select("_metadata.file_path")
+        keys_by_folder = to_land.select(F.concat_ws("/", F.lit(lake_dir.rstrip("/")), F.lit("data"), "partition_path", "file_key").alias("target"),
+                                        F.col("file_key").alias("staged_key"))
+        key = F.url_decode(F.url_decode(F.regexp_extract("file_path", "/file_key=([^/]*)/[^/]*$", 1)))
+        moves = written.join(keys_by_folder, key == F.col("staged_key")).select("file_path", "target").collect()
+        move_into_place(spark, [tuple(move) for move in moves])
     manifest = plan.select("file_path", "file_key", "partition_path", "status",
                            F.when(F.col("status") == "landed", F.col("_rows")).otherwise(F.lit(0)).cast("long")
                            .alias("row_count"))
@@ -64,8 +84,12 @@ def land_reports(spark: SparkSession, rows: DataFrame, ident: DataFrame, lake_di
     return manifest
 
 
-def run_ingest(spark: SparkSession, folder: str, lake_dir: str, replace: bool = False) -> DataFrame:
-    """Ingest every report grid of a data folder and land it in the lake at ``lake_dir``."""
+def run_ingest(spark: SparkSession, folder: str, lake_dir: str, replace: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Ingest every report grid of a data folder and land it in the lake at ``lake_dir``.
+
+    Rejected rows and files without an identity are set aside below ``lake_dir``.
+    Returns the ingested rows and the landing manifest.
+    """
     t = Tables(spark, folder)
     tables, rows = reports.detect_tables(t.report_rows)
     good, rejected = reports.ingest(tables, rows)
@@ -74,12 +98,18 @@ def run_ingest(spark: SparkSession, folder: str, lake_dir: str, replace: bool =
     ident = identity.identify_files(tables, rows, t.brand_rules)
     ident.filter(F.col("error").isNotNull()).select("*", run).write.mode("append").parquet(
         f"{lake_dir}/_quarantined_files")
-    return land_reports(spark, good, ident, lake_dir, replace)
+    good = good.checkpoint()
+    return good, land_reports(spark, good, ident, lake_dir, replace)
 
 
 def land_sales_lake(spark: SparkSession, folder: str) -> DataFrame:
     """Land every report file of a data folder into a fresh lake and return the manifest."""
-    return run_ingest(spark, folder, scratch_dir(spark, "sales-lake"))
+    return run_ingest(spark, folder, scratch_dir(spark, "sales-lake"))[1]
+
+
+def ingest_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Tidy store-week-product sales rows from every report layout, landed in a fresh lake."""
+    return run_ingest(spark, folder, scratch_dir(spark, "sales-lake"))[0]
 
 
 OUTPUT_COLUMNS = ["file_path", "sheet", "row_no", "store_id", "store_banner", "week", "product", "sales_dollars",

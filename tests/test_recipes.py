@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from storelift.functions.dates import format_date, parse_date
 from storelift.operators import columns, recipes
-from storelift.plans import landing, reports
+from storelift.plans import landing
 
 KEYS = "file_path string, sheet_key string, table_no int"
 
@@ -59,7 +59,7 @@ def test_default_recipes_read_every_layout(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     recipe = landing.apply_recipe(spark, folder).drop("store_banner")
     # The ingest job reads the same grids by a plan of its own; it keeps rows without a product.
-    ingested = reports.ingest_reports(spark, folder).filter("product <> '' AND store_id IS NOT NULL").select(recipe.columns)
+    ingested = landing.ingest_reports(spark, folder).filter("product <> '' AND store_id IS NOT NULL").select(recipe.columns)
     recipe = recipe.filter(F.col("store_id").isNotNull()).cache()
     assert recipe.filter("zipcode IS NULL").count() > 0
     assert recipe.exceptAll(ingested).count() == ingested.exceptAll(recipe).count() == 0

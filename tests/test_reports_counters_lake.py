@@ -1,5 +1,7 @@
 """Report grids, counter files, lake merges and landing on small inputs the tests build, odd rows included."""
 
+import bz2
+import csv
 import datetime as dt
 import os
 import re
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from storelift.functions.location import map_coordinates, postal_code
 from storelift.operators import counters, identity, merge, reports, scan
 from storelift.plans import landing
+from storelift.sources.sales_files import load_sales_files
 
 GRID = "file_path string, sheet string, row_no long, cells array<string>"
 
@@ -195,17 +198,52 @@ def test_postal_codes_follow_the_address_rule(spark):
 def test_landing_twice_skips_and_replace_rewrites(spark, data_root):
     lake_dir = tempfile.mkdtemp(prefix="storelift-test-lake-")
     folder = os.path.join(data_root, "sf0.001")
-    first = {r["file_path"]: r["status"] for r in landing.run_ingest(spark, folder, lake_dir).collect()}
-    assert "landed" in first.values()
-    written = spark.read.parquet(f"{lake_dir}/data").count()
-    second = {r["file_path"]: r["status"] for r in landing.run_ingest(spark, folder, lake_dir).collect()}
-    assert {s for f, s in second.items() if first[f] == "landed"} == {"skipped"}
-    assert spark.read.parquet(f"{lake_dir}/data").count() == written
-    third = {r["file_path"]: r["status"] for r in landing.run_ingest(spark, folder, lake_dir, replace=True).collect()}
-    assert third == first
-    assert spark.read.parquet(f"{lake_dir}/data").count() == written
-    assert all(re.match(r"^[a-z0-9_]+/[a-z0-9_]+/[a-z0-9_]+/\d{4}/\d{2}$", r["partition_path"] or "x/x/x/0000/00")
-               for r in landing.run_ingest(spark, folder, lake_dir).collect())
+
+    def land(**options):
+        rows, manifest = landing.run_ingest(spark, folder, lake_dir, **options)
+        return rows, {r["file_path"]: r for r in manifest.collect()}
+
+    def files():
+        return {os.path.relpath(os.path.join(at, x), f"{lake_dir}/data"): os.path.getmtime(os.path.join(at, x))
+                for at, _, names in os.walk(f"{lake_dir}/data") for x in names if not x.startswith(".")}
+
+    rows, first = land()
+    landed = {f"{r['partition_path']}/{r['file_key']}": r for r in first.values() if r["status"] == "landed"}
+    assert landed and set(files()) == set(landed)
+    for path, entry in landed.items():
+        assert re.match(r"^[a-z0-9_]+/[a-z0-9_]+/[a-z0-9_]+/\d{4}/\d{2}/[^/]+$", path)
+        with bz2.open(f"{lake_dir}/data/{path}", "rt", encoding="utf-8", newline="") as file:
+            read = list(csv.DictReader(file))
+        assert len(read) == entry["row_count"] > 0 and {r["file_path"] for r in read} == {entry["file_path"]}
+    expected = rows.where(F.col("file_path").isin([r["file_path"] for r in landed.values()]))
+    lake = load_sales_files(spark, f"{lake_dir}/data", tempfile.mkdtemp(prefix="storelift-test-load-") + "/out", "store_id string, week date, sales_dollars double")
+    assert sorted(map(str, lake.collect())) == sorted(map(str, expected.select("store_id", "week", "sales_dollars").collect()))
+    before = files()
+    _, second = land()
+    assert {r["status"] for f, r in second.items() if first[f]["status"] == "landed"} == {"skipped"}
+    assert files() == before
+    _, third = land(replace=True)
+    assert {f: r["status"] for f, r in third.items()} == {f: r["status"] for f, r in first.items()}
+    assert set(files()) == set(before)
+
+
+def test_landing_resumes_after_a_stop(spark, data_root, monkeypatch):
+    """A run that stops after moving its first file lands every file once when it is started again."""
+    lake_dir = tempfile.mkdtemp(prefix="storelift-test-lake-")
+    folder = os.path.join(data_root, "sf0.001")
+    move = landing.move_into_place
+
+    def stop(spark, moves):
+        move(spark, moves[:1])
+        raise RuntimeError("stopped by the test")
+
+    monkeypatch.setattr(landing, "move_into_place", stop)
+    with pytest.raises(RuntimeError):
+        landing.run_ingest(spark, folder, lake_dir)
+    monkeypatch.setattr(landing, "move_into_place", move)
+    manifest = landing.run_ingest(spark, folder, lake_dir)[1].where("status = 'landed'").collect()
+    found = [x for _, _, names in os.walk(f"{lake_dir}/data") for x in names if not x.startswith(".")]
+    assert sorted(found) == sorted(r["file_key"] for r in manifest) and found
 
 
 def test_geocode_conflicts_on_a_small_folder(spark):
