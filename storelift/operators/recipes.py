@@ -54,7 +54,7 @@ TABLE_STEPS: dict[str, Callable[..., DataFrame]] = {
     "rename_headers": lambda df, rename, ignorecase=False: ops.rename_columns(df, rename, ignorecase),
     "filter_and_order_columns": lambda df, columns: ops.select_columns(df, columns),
     "copy_columns": lambda df, columns_to_copy: ops.copy_columns(df, columns_to_copy),
-    "change_datatype": lambda df, dtype, strict=False: ops.cast_columns(df, dtype, strict),
+    "change_datatype": lambda df, dtype, strict=True: ops.cast_columns(df, dtype, strict),
     "split_to_columns": lambda df, column_to_split, column_names, separator=":", drop_original=True:
         ops.split_column(df, column_to_split, column_names, separator, drop_original),
     "concatenate_values_to_column": lambda df, column_name, string, new_column_name=None, sep="_", location="prefix":

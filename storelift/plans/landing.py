@@ -117,7 +117,7 @@ OUTPUT_COLUMNS = ["file_path", "sheet", "row_no", "store_id", "store_banner", "w
 CLEANING_STEPS = [
     {"function": "standardize_dataframe"},
     {"function": "strip_df", "column_names": ["product"]},
-    {"function": "change_datatype", "dtype": {"sales_units": "double"}},
+    {"_comment": "Some reports write N/A for missing units", "function": "change_datatype", "dtype": {"sales_units": "double"}, "strict": False},
     {"function": "filter_query", "expr": "product IS NOT NULL AND product <> ''"},
     {"function": "filter_and_order_columns", "columns": OUTPUT_COLUMNS},
 ]
@@ -173,7 +173,7 @@ PERIOD_RECIPE = {
     "metadata": [{"id": "retailer", "from": "retailer"}],
     "steps": [
         {"function": "regex_replace_df", "column_name": "week", "pattern": r"^Week\s+", "replacement": ""},
-        {"function": "change_datatype", "dtype": {"year": "int", "week": "int", "Dollar Sales": "double", "Unit Sales": "double"}},
+        {"function": "change_datatype", "dtype": {"year": "int", "week": "int", "Dollar Sales": "double", "Unit Sales": "double"}, "strict": False},
         {"function": "add_fiscal_week_end", "year_column": "year", "week_column": "week"},
         {"function": "rename_headers", "rename": {"Product": "product", "Dollar Sales": "sales_dollars", "Unit Sales": "sales_units"}},
         {"function": "add_metadata_values", "metadata_columns": ["retailer"]},
