@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelift.operators import design, geo, sales, stores
+from storelift.operators import design, geo, running, sales, stores
 from storelift.plans.geography import STD_STORES_CTE, expansion_sql
 from storelift.plans.sql_parts import ARMS_CTE, CAMPAIGN_SALES_CTE, RATES_CTE, with_ctes
 from storelift.session import ensure_checkpoint_dir, scratch_dir
@@ -235,6 +235,32 @@ def design_joint_experiment(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("campaign_id", "store_id", "group_name", "score", "within_tolerance")
 
 
+def run_design_around(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Split the stores of every plan that hasn't started around the ZIPs that running campaigns of its brand hold.
+
+    Writes the assignment and, per plan and group, store lists (store × ZIP rows) and
+    ZIP lists. Returns the assignment as read back from its table.
+    """
+    t = Tables(spark, folder)
+    plans = t.planned_campaigns.join(t.campaigns, "campaign_id", "left_anti")
+    held = running.held_zips(plans, t.campaigns, t.arm_members, sales.store_arms(t.arm_members))
+    split = running.assign_around(_influence(t, plans), held, plans.select("campaign_id", "test_share"))
+    split.write.mode("errorifexists").parquet(f"{out_dir}/assignment")
+    assignment = spark.read.parquet(f"{out_dir}/assignment")
+    arms = assignment.where("group_name <> 'skipped'").select("campaign_id", "store_id", "group_name")
+    by = ["campaign_id", "group_name"]
+    rows = design.targeting_rows(arms, _wide_expansion(t, plans), _radii(plans))
+    rows.repartition(*by).write.mode("errorifexists").partitionBy(*by).parquet(f"{out_dir}/store_zip_lists")
+    zips = design.targeting_package(spark.read.schema(rows.schema).parquet(f"{out_dir}/store_zip_lists"))
+    zips.repartition(*by).write.mode("errorifexists").partitionBy(*by).csv(f"{out_dir}/zip_lists", header=True)
+    return assignment
+
+
+def design_around_running_campaigns(spark: SparkSession, folder: str) -> DataFrame:
+    """Split planned campaigns while ZIPs that running campaigns of the brand hold stay in their arm; skip the fewest stores."""
+    return run_design_around(spark, folder, scratch_dir(spark, "design-around"))
+
+
 # Settings that a planner can choose from for every planned campaign.
 TEST_RADII, CONTROL_RADII, TEST_SHARES = (2, 5), (5, 10), (0.7, 0.8)
 
