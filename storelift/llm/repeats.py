@@ -104,8 +104,8 @@ class GroupWords:
     def __init__(self, documents: pa.Table):
         self.documents = documents.sort_by("row_key").combine_chunks()
         self.data, self.start, self.end, self.hashes, self.first = hash_words(self.documents["text"])
-        counts = np.diff(self.first)
-        self.place = np.arange(len(self.hashes)) - np.repeat(self.first[:-1], counts)
+        counts = np.diff(self.first).astype(np.int32)
+        self.place = np.arange(len(self.hashes), dtype=np.int32) - np.repeat(self.first[:-1].astype(np.int32), counts)
         self.left = np.repeat(counts, counts) - self.place
         self.enough = np.repeat(counts, counts)
 

@@ -8,8 +8,6 @@ memory than many short ones.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 
@@ -27,12 +25,17 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
-@lru_cache(maxsize=8)
+# The longest table of powers made so far, for each base.
+_POWERS: dict[int, np.ndarray] = {}
+
+
 def powers(base: int, n: int) -> np.ndarray:
     """1, base, base^2, ... (n numbers modulo 2^64)."""
-    steps = np.full(n, base, dtype=np.uint64)
-    steps[0] = 1
-    return np.multiply.accumulate(steps)
+    if base not in _POWERS or len(_POWERS[base]) < n:
+        steps = np.full(1 << max(20, n.bit_length()), base, dtype=np.uint64)
+        steps[0] = 1
+        _POWERS[base] = np.multiply.accumulate(steps)
+    return _POWERS[base][:n]
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -77,10 +80,9 @@ def _spans(data: np.ndarray, bounds: np.ndarray):
 
 def run_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """64-bit hash of each run of bytes ``data[start:end]``."""
-    size = 1 << max(20, len(data).bit_length())
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(BASE, size)[:len(data)], out=sums[1:])
-    return mix((sums[end] - sums[start]) * powers(BASE_INVERSE, size)[start])
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(data)), out=sums[1:])
+    return mix((sums[end] - sums[start]) * powers(BASE_INVERSE, len(data))[start])
 
 
 def gather_runs(values: np.ndarray, offsets: np.ndarray, picked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -124,7 +126,6 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     n = len(words)
     if n < size:
         return np.zeros(0, dtype=np.uint64)
-    table = 1 << max(12, n.bit_length())
     sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(words * powers(BASE, table)[:n], out=sums[1:])
-    return mix((sums[size:] - sums[:-size]) * powers(BASE_INVERSE, table)[:n - size + 1])
+    np.cumsum(words * powers(BASE, n), out=sums[1:])
+    return mix((sums[size:] - sums[:-size]) * powers(BASE_INVERSE, n - size + 1))
