@@ -5,6 +5,8 @@ down as more of those characters stand in links. Articles are dense and menus,
 footers and link lists are not. A node's density sum adds up its children's, so it
 peaks at the node that holds the article's paragraphs together. The least density on the
 path from the body to that node is the threshold for what belongs to the page's text.
+An ``article`` element only widens that choice, and words in a class or id only decide
+about text that is less dense than the text around it.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Blocks that can hold a text of several paragraphs.
+CONTAINERS = BLOCKS - HEADINGS - frozenset("caption hr p pre summary".split())
 # Never text of the page.
 HIDDEN = frozenset("button canvas datalist iframe input noscript object option script select style svg template textarea title".split())
 # Not part of the main text, whatever their density, unless they enclose it.
@@ -33,6 +37,9 @@ FURNITURE = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "login masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted related replies "
     "respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+# Those of them that name controls. Controls hold no prose, so prose under such a word is not what the word says (market-share).
+CONTROLS = frozenset(
+    "breadcrumb breadcrumbs login menu modal nav navbar navigation pagination popup share sharing signup social subscribe toolbar widget".split())
 ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
 # An opening tag ends open elements of these kinds, up to the nearest enclosing one of the second set.
 CLOSES = {
@@ -46,26 +53,29 @@ CLOSES = {
 class Node:
     """An element: its tag, children (elements and strings), and counts over everything below it."""
 
-    __slots__ = ("tag", "parent", "children", "skipped", "chars", "tags", "link_chars", "link_tags", "density", "density_sum")
+    __slots__ = ("tag", "parent", "children", "skipped", "control", "chars", "tags", "link_chars", "link_tags", "density", "density_sum")
 
-    def __init__(self, tag: str, parent: Node | None, skipped: bool = False):
-        self.tag, self.parent, self.children, self.skipped = tag, parent, [], skipped
+    def __init__(self, tag: str, parent: Node | None, skipped: bool = False, control: bool = False):
+        self.tag, self.parent, self.children, self.skipped, self.control = tag, parent, [], skipped, control
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.density_sum = 0.0
 
 
-def is_furniture(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
+def furniture_kind(tag: str, attributes: list[tuple[str, str | None]]) -> tuple[bool, bool]:
+    """Whether an element is page furniture, and whether only a word for controls says so."""
     if tag in SKIPPED:
-        return True
+        return True, False
     if tag in ("html", "body", "article", "main"):
-        return False
+        return False, False
+    words = set()
     for name, value in attributes:
         value = (value or "").lower()
-        if name in ("class", "id") and any(w in FURNITURE for w in value.replace("-", " ").replace("_", " ").split()):
-            return True
-        if name == "role" and value in ROLES or name in ("hidden",) or name == "aria-hidden" and value == "true":
-            return True
-    return False
+        if name in ("class", "id"):
+            words.update(value.replace("-", " ").replace("_", " ").split())
+        if name == "role" and value in ROLES or name == "hidden" or name == "aria-hidden" and value == "true":
+            return True, False
+    words &= FURNITURE
+    return bool(words), bool(words) and words <= CONTROLS
 
 
 class PageTree(HTMLParser):
@@ -82,7 +92,7 @@ class PageTree(HTMLParser):
             self.end_open(("p",), ("article", "body", "div", "li", "main", "section", "td", "table", "blockquote"))
         if tag in CLOSES:
             self.end_open(*CLOSES[tag])
-        node = Node(tag, self.open, is_furniture(tag, attrs))
+        node = Node(tag, self.open, *furniture_kind(tag, attrs))
         self.open.children.append(node)
         if tag not in VOID:
             self.open = node
@@ -112,8 +122,9 @@ def open_wrappers(root: Node) -> None:
 
     That is furniture around a ``main`` element. Without an ``article`` or ``main``
     outside furniture, it is also the element with the most text, if it has more than
-    all that stands outside furniture. Text counts for the innermost furniture around
-    it, without links, and twice within an article.
+    all that stands outside furniture, and its tag can enclose a page, as a footer can't.
+    Text counts for the innermost furniture around it, without links, and twice within an
+    article.
     """
     weights: dict[Node, int] = {root: 0}
     wrapped, outside = [], False
@@ -135,18 +146,50 @@ def open_wrappers(root: Node) -> None:
             else:
                 weights[owner] = weights.get(owner, 0) + weight * len(child.strip())
     if not wrapped and not outside:
-        wrapped.append(max(weights, key=weights.get))
+        wrapped.append(max((node for node in weights if node.tag not in SKIPPED or node.tag == "form"), key=weights.get))
     for node in wrapped:
         while node is not None:
             node.skipped = False
             node = node.parent
 
 
+def plain_density(root: Node) -> float:
+    """Characters outside links for each tag below a node, furniture included."""
+    chars, tags, stack = 0, 0, [root]
+    while stack:
+        for child in stack.pop().children:
+            if isinstance(child, str):
+                chars += len(child.strip())
+            elif child.tag not in HIDDEN:
+                tags += 1
+                if child.tag != "a":
+                    stack.append(child)
+    return chars / max(tags, 1)
+
+
+def keep_prose(article: Node) -> None:
+    """Don't skip controls inside an article whose text is as dense as the article's."""
+    controls, stack = [], [article]
+    while stack:
+        for child in stack.pop().children:
+            if isinstance(child, Node) and child.skipped and child.control:
+                controls.append(child)
+            if isinstance(child, Node) and (not child.skipped or child.control):
+                stack.append(child)
+    if controls:
+        least = plain_density(article)
+        for node in controls:
+            node.skipped = plain_density(node) < least
+
+
 def parse_page(html: str) -> Node:
     tree = PageTree()
     tree.feed(html)
     tree.close()
     open_wrappers(tree.root)
+    for node in in_order(tree.root):
+        if node.tag in ("article", "main"):
+            keep_prose(node)
     return tree.root
 
 
@@ -185,25 +228,29 @@ def measure(root: Node) -> list[Node]:
 def find_article(root: Node) -> Node:
     """The subtree that holds the main text.
 
-    It starts as the element with the greatest density sum. It moves up to an
-    enclosing ``article`` or ``main``, or else while everything beside it, headings aside,
-    is as dense as the least dense element on its path to the body. A page without inner
-    elements is its own article.
+    It starts as the container with the greatest density sum, and grows to the
+    enclosing element while everything beside it, headings aside, is as dense as the
+    least dense element on its path to the body. Inside an ``article`` it grows up to
+    that element, without the lists of links beside it, and not beyond. A page without
+    containers is its own article.
     """
-    best = max(measure(root), key=lambda node: (node.density_sum, node.chars))
+    best = max((node for node in measure(root) if node.tag in CONTAINERS), key=lambda node: (node.density_sum, node.chars))
     path = [best]
     while path[-1].parent is not None:
         path.append(path[-1].parent)
-    for node in path:
-        if node.tag in ("article", "main"):
-            return node
     threshold = min(node.density for node in path)
-    for node in path[1:]:
+    stated = next((i for i, node in enumerate(path) if node.tag == "article"), None)
+    for i, node in enumerate(path[1:], 1):
         beside = [x for x in node.children if isinstance(x, Node) and not x.skipped and x is not best and x.chars and x.tag not in HEADINGS]
-        loose = any(isinstance(x, str) and x.strip() for x in node.children)
-        if any(x.density < threshold for x in beside) and not loose:
+        if stated is not None:
+            if i > stated:
+                break
+            for x in beside:
+                x.skipped = x.tag in CONTAINERS and 2 * x.link_chars > x.chars
+        elif best.tag == "main" or any(x.density < threshold for x in beside) and not any(isinstance(x, str) and x.strip() for x in node.children):
             break
         best = node
+    keep_prose(best)
     return best
 
 

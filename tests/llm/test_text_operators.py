@@ -192,6 +192,28 @@ def test_long_comments_stay_out():
     assert html.main_text(page.replace("<p>Nice read!</p>", f"<article>{comments}</article>")) == html.main_text(page)
 
 
+@pytest.mark.parametrize("tag", ["article", "div", "section"])
+def test_prose_under_a_word_for_controls_stays(tag):
+    prose = "<p>Brands held their shares of the market through the year, as shops kept prices low.</p>" * 3
+    page = PAGE.replace("{tag}", tag)
+    start = page.index("<p>First")
+    with_prose = page[:start] + f"<div class='market-share'>{prose}</div>" + page[start:]
+    assert html.main_text(with_prose) == html.main_text(page[:start] + f"<div>{prose}</div>" + page[start:])
+    buttons = "<div class='share'><a href='#'>Mail</a> <a href='#'>Print</a></div>"
+    assert html.main_text(page[:start] + buttons + page[start:]) == html.main_text(page)
+
+
+def test_density_finds_the_text_between_other_blocks():
+    # A made-up page without an article element or telling class words.
+    text = "".join(f"<p>Paragraph {i} goes on for long enough to be text, with commas, and ends.</p><p>Short.</p>" for i in range(6))
+    links = "<div><ul>" + "".join(f"<li><a href='/{i}'>Topic {i}</a></li>" for i in range(12)) + "</ul></div>"
+    expected = " ".join(f"Paragraph {i} goes on for long enough to be text, with commas, and ends. Short." for i in range(6))
+    for page in (f"<body>{links}<div>{text}</div>{links}</body>", f"<body><div>{links}<div><div>{text}</div></div></div>{links}</body>",
+                 f"<body><article>{links}<div>{text}</div>{links}</article></body>"):
+        assert html.main_text(page) == expected
+    assert html.main_text("<body><div><h1>Hi</h1><p>One line.</p></div><footer>Rights reserved by the owners of this long name.</footer>") == "Hi One line."
+
+
 def test_main_text_of_odd_pages(spark):
     pages = [(1, "u", None), (2, "u", ""), (3, None, "plain &lt;text"), (4, "u", "<div>" * 5000 + "deep"), (4, "u", "</p>a<br>b")]
     rows = html.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
