@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from storelift.session import ensure_checkpoint_dir, ship_package
 from storelift.tables import read_table
 
-SLICES = 4
+# More slices ask for smaller shares of the cutoff, which more vectors have.
+SLICES = 2
 QUERY_BLOCK, VECTOR_BLOCK = 1024, 8192
 BLOCK_SCHEMA = "lane int, ids binary, vectors binary, width int, cutoffs binary"
 
@@ -63,24 +64,22 @@ def slice_scores(queries: np.ndarray, vectors: np.ndarray) -> list[np.ndarray]:
     return [queries[:, a:b].astype(kind) @ vectors[:, a:b].astype(kind).T for a, b in zip(cuts, cuts[1:])]
 
 
-def best_of_slices(scores: list[np.ndarray], whole: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def best_of_slices(scores: list[np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows and columns of the k best entries of every slice, each once."""
-    rows = np.arange(len(whole))[:, None]
-    listed = np.zeros(whole.shape, dtype=bool)
+    rows = np.arange(len(scores[0]))[:, None]
+    listed = np.zeros(scores[0].shape, dtype=bool)
     for part in scores:
         listed[rows, np.argpartition(-part, min(k, part.shape[1]) - 1, axis=1)[:, :k]] = True
     return np.nonzero(listed)
 
 
-def sufficient(scores: list[np.ndarray], whole: np.ndarray, cutoffs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and columns whose score in some slice is an even share of the cutoff, and whose whole score reaches it."""
+def sufficient(scores: list[np.ndarray], cutoffs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns whose score in some slice is at least an even share of the cutoff."""
     share = (cutoffs / len(scores))[:, None]
     enough = scores[0] >= share
     for part in scores[1:]:
         enough |= part >= share
-    rows, columns = np.nonzero(enough)
-    reached = whole[rows, columns] >= cutoffs[rows]
-    return rows[reached], columns[reached]
+    return np.nonzero(enough)
 
 
 def compare_blocks(queries: DataFrame, vectors: DataFrame, k: int, use_cutoffs: bool) -> DataFrame:
@@ -93,17 +92,15 @@ def compare_blocks(queries: DataFrame, vectors: DataFrame, k: int, use_cutoffs:
                 wanted, found = (np.frombuffer(row[x], np.float32 if len(row[x]) == 4 * n * row[w] else np.float64).reshape(n, row[w])
                                  for x, n, w in (("query_vectors", len(query_ids), "query_width"), ("vectors", len(ids), "width")))
                 parts = slice_scores(wanted, found)
-                whole = sum(parts[1:], parts[0].copy())
                 own = query_ids[:, None] == ids
-                if use_cutoffs:
-                    rows, columns = sufficient(parts, whole, np.frombuffer(row["cutoffs"], np.float64))
-                else:
-                    for part in parts:
-                        part[own] = -np.inf
-                    rows, columns = best_of_slices(parts, whole, k)
-                others = ~own[rows, columns]
-                rows, columns = rows[others], columns[others]
-                score = whole[rows, columns]
+                for part in parts:
+                    part[own] = -np.inf
+                cutoffs = np.frombuffer(row["cutoffs"], np.float64) if use_cutoffs else np.full(len(query_ids), -np.inf)
+                rows, columns = sufficient(parts, cutoffs) if use_cutoffs else best_of_slices(parts, k)
+                # Only the entries that passed get a whole score.
+                score = sum(part[rows, columns] for part in parts)
+                reached = (score >= cutoffs[rows]) & (score > -np.inf)
+                rows, columns, score = rows[reached], columns[reached], score[reached]
                 order = np.lexsort((ids[columns], -score, rows))
                 rows, columns, score = rows[order], columns[order], score[order]
                 first = np.searchsorted(rows, rows)
