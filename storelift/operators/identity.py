@@ -2,12 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelift.functions.dates import parse_week_cell
 from storelift.functions.text import strip_text
+from storelift.operators.common import broadcast_if_small
 from storelift.operators.reports import TIME_CELL, table_rows
+from storelift.session import ensure_checkpoint_dir
+
+# Escapes that stand for one character or place. Patterns with others, such as quoted parts or character codes, are not taken apart.
+PLAIN_ESCAPE = r"\\(?:[^A-Za-z0-9]|[sSdDwWbB])"
+
+
+def required_letters(pattern: Column) -> Column:
+    """The longest run of letters that every match of a pattern holds, in lower case; '' where none of three letters can be told."""
+    rest = F.regexp_replace(F.lower(F.regexp_replace(pattern, PLAIN_ESCAPE, "~")), r"\[[^\]]*\]|\+[?+]*", "~")
+    for _ in range(4):  # groups, the innermost first
+        rest = F.regexp_replace(rest, r"\([^()]*\)", "~")
+    readable = ~rest.rlike(r"[\\|()\[\]]") & ~pattern.rlike(r"\(\?[A-Za-z-]*x")
+    rest = F.regexp_replace(rest, r".(?:[*?]|\{[^}]*\})[?+]*", "~")
+    runs = F.transform(F.regexp_extract_all(rest, F.lit("([a-z]{3,})"), 1), lambda run: F.struct(F.length(run).alias("n"), run.alias("run")))
+    return F.when(readable, F.coalesce(F.array_max(runs)["run"], F.lit(""))).otherwise("")
+
+
+def named_brands(texts: DataFrame, brands: DataFrame) -> DataFrame:
+    """Every distinct text with each brand whose pattern finds it: (text, brand).
+
+    Texts look up the brands by three letters that a match must hold, so each text
+    meets few patterns however long the dictionary is. Brands whose pattern has no
+    such letters are tried on all texts.
+    """
+    usable = brands.where("brand IS NOT NULL AND brand_regex IS NOT NULL").select("brand", "brand_regex").distinct()
+    index = usable.withColumn("letters", required_letters(F.col("brand_regex"))).withColumn("key", F.substring("letters", 1, 3))
+    keys = F.regexp_extract_all(F.lower("text"), F.lit("(?=([a-z]{3}))"), 1)
+    if not index.where("key = ''").isEmpty():
+        keys = F.concat(keys, F.array(F.lit("")))
+    keyed = texts.where("text IS NOT NULL").distinct().select("text", F.explode(F.array_distinct(keys)).alias("key"))
+    found = F.lower("text").contains(F.col("letters")) & F.rlike("text", F.concat(F.lit("(?i)"), "brand_regex"))
+    return keyed.join(broadcast_if_small(index), "key").where(found).select("text", "brand").distinct()
 
 
 def identify_files(tables: DataFrame, rows: DataFrame, brands: DataFrame) -> DataFrame:
@@ -19,26 +52,16 @@ def identify_files(tables: DataFrame, rows: DataFrame, brands: DataFrame) -> Dat
     segment after the client's. Dates span the 'Time:Week Ending MM-DD-YY'
     cells and the 'Week Ending' column. On error the identity is null.
 
-    The brand dictionary is a small configuration table; its patterns become
-    literal expressions, so each is compiled once per task, and one combined
-    pattern skips the cells that name no brand.
+    A brand without a pattern is never found. Of a brand's clients, the first by name counts.
     """
-    dictionary = brands.select("brand", "client", "brand_regex").collect()
-    any_brand = "(?i)(" + "|".join(f"(?:{b['brand_regex']})" for b in dictionary) + ")" if dictionary else "$^"
-    def found_by(pattern: str):
-        return lambda c: c.rlike("(?i)" + pattern)
-
-    hits = F.array_compact(F.array(*[
-        F.when(F.exists("cells", found_by(b["brand_regex"])), F.lit(b["brand"])) for b in dictionary])) \
-        if dictionary else F.array().cast("array<string>")
-    first_hits = (rows.withColumn("cells", F.filter("cells", lambda c: c.rlike(any_brand))).filter(F.size("cells") > 0).withColumn("_hit", F.array_distinct(hits))
-                  .filter(F.size("_hit") > 0)
-                  .groupBy("file_path").agg(F.min_by("_hit", F.struct("sheet_key", "row_no")).alias("_row_brands")))
-    files = rows.select("file_path").distinct()
-    name = F.regexp_extract("file_path", r"[^/]*$", 0)
-    name_hits = F.array_compact(F.array(*[F.when(name.rlike("(?i)" + b["brand_regex"]), F.lit(b["brand"]))
-                                          for b in dictionary])) if dictionary else F.array().cast("array<string>")
-    files = files.withColumn("_name_brands", F.array_distinct(name_hits))
+    ensure_checkpoint_dir(rows.sparkSession)
+    files = rows.select("file_path", F.regexp_extract("file_path", r"[^/]*$", 0).alias("text")).distinct()
+    cells = rows.select("file_path", "sheet_key", "row_no", F.explode("cells").alias("text"))
+    named = named_brands(cells.select("text").union(files.select("text")), brands).checkpoint()
+    hits = cells.join(broadcast_if_small(named), "text").groupBy("file_path", "sheet_key", "row_no").agg(F.collect_set("brand").alias("_hit"))
+    first_hits = hits.groupBy("file_path").agg(F.min_by("_hit", F.struct("sheet_key", "row_no")).alias("_row_brands"))
+    name_hits = named.groupBy("text").agg(F.collect_set("brand").alias("_name_brands"))
+    files = files.join(name_hits, "text", "left").drop("text")
     time_dates = (rows.filter(F.col("_first").rlike(TIME_CELL))
                   .select("file_path", F.to_date(F.try_to_timestamp(F.regexp_extract("_first", TIME_CELL, 1),
                                                                     F.lit("MM-dd-yy"))).alias("_d")))
@@ -52,16 +75,15 @@ def identify_files(tables: DataFrame, rows: DataFrame, brands: DataFrame) -> Dat
     brand = (F.when(F.size(F.coalesce("_row_brands", F.array())) == 1, F.col("_row_brands")[0])
              .when(F.size("_name_brands") == 1, F.col("_name_brands")[0]))
     out = out.withColumn("_brand", brand)
-    clients = {b["brand"]: b["client"] for b in dictionary}
-    client = F.element_at(F.create_map(*[F.lit(x) for kv in clients.items() for x in kv]), F.col("_brand")) \
-        if clients else F.lit(None).cast("string")
+    clients = brands.groupBy(F.col("brand").alias("_brand")).agg(F.min("client").alias("_client"))
+    out = out.join(broadcast_if_small(clients), "_brand", "left")
     segments = F.split("file_path", "/")
-    chain = F.try_element_at(segments, (F.array_position(segments, client) + 1).cast("int"))
+    chain = F.try_element_at(segments, (F.array_position(segments, F.col("_client")) + 1).cast("int"))
     error = (F.when(F.col("_brand").isNull() & (F.size("_name_brands") > 1), F.lit("several brands match"))
              .when(F.col("_brand").isNull(), F.lit("no brand found"))
              .when(F.col("_start").isNull(), F.lit("no week dates found"))
              .when(chain.isNull(), F.lit("no chain in path")))
-    out = out.withColumn("_client", client).withColumn("_chain", chain).withColumn("error", error)
+    out = out.withColumn("_chain", chain).withColumn("error", error)
     ok = F.col("error").isNull()
     return out.select("file_path", F.when(ok, F.col("_client")).alias("client"), F.when(ok, F.col("_brand")).alias("brand"),
                       F.when(ok, F.col("_chain")).alias("chain"), F.when(ok, F.col("_start")).alias("start_date"),
