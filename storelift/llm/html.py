@@ -153,18 +153,20 @@ def open_wrappers(root: Node) -> None:
             node = node.parent
 
 
-def plain_density(root: Node) -> float:
-    """Characters outside links for each tag below a node, furniture included."""
-    chars, tags, stack = 0, 0, [root]
+def plain_densities(root: Node) -> dict[Node, float]:
+    """Characters outside links for each tag below every element of a subtree, furniture included."""
+    nodes, stack = [], [root]
     while stack:
-        for child in stack.pop().children:
-            if isinstance(child, str):
-                chars += len(child.strip())
-            elif child.tag not in HIDDEN:
-                tags += 1
-                if child.tag != "a":
-                    stack.append(child)
-    return chars / max(tags, 1)
+        node = stack.pop()
+        nodes.append(node)
+        if node.tag != "a":
+            stack.extend(child for child in node.children if isinstance(child, Node) and child.tag not in HIDDEN)
+    counts: dict[Node, tuple[int, int]] = {}
+    for node in reversed(nodes):
+        inside = [counts[child] for child in node.children if child in counts]
+        own = sum(len(child.strip()) for child in node.children if isinstance(child, str))
+        counts[node] = (0, 0) if node.tag == "a" else (own + sum(x[0] for x in inside), len(inside) + sum(x[1] for x in inside))
+    return {node: chars / max(tags, 1) for node, (chars, tags) in counts.items()}
 
 
 def keep_prose(article: Node) -> None:
@@ -172,14 +174,14 @@ def keep_prose(article: Node) -> None:
     controls, stack = [], [article]
     while stack:
         for child in stack.pop().children:
-            if isinstance(child, Node) and child.skipped and child.control:
-                controls.append(child)
             if isinstance(child, Node) and (not child.skipped or child.control):
                 stack.append(child)
+                if child.skipped:
+                    controls.append(child)
     if controls:
-        least = plain_density(article)
+        densities = plain_densities(article)
         for node in controls:
-            node.skipped = plain_density(node) < least
+            node.skipped = densities.get(node, 0) < densities[article]
 
 
 def parse_page(html: str) -> Node:
@@ -187,9 +189,13 @@ def parse_page(html: str) -> Node:
     tree.feed(html)
     tree.close()
     open_wrappers(tree.root)
-    for node in in_order(tree.root):
+    stack = [tree.root]
+    while stack:
+        node = stack.pop()
         if node.tag in ("article", "main"):
             keep_prose(node)
+        else:
+            stack.extend(child for child in node.children if isinstance(child, Node) and not child.skipped)
     return tree.root
 
 
