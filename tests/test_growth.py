@@ -35,7 +35,7 @@ def moved_weeks(df) -> list[str]:
     return [line for line in plan.splitlines() if "Exchange hashpartitioning(campaign_id" in line and "week#" in line]
 
 
-@pytest.mark.parametrize("job", [campaigns.store_weekly_rate, campaigns.historical_lift, campaigns.running_rate_lift], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [campaigns.store_weekly_rate, campaigns.historical_lift, campaigns.running_rate_lift, campaigns.incremental_lift], ids=lambda job: job.__name__)
 def test_shared_sales_are_moved_once(spark, shared_sales, job):
     assert moved_weeks(job(spark, shared_sales)) == []
 
