@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from storelift.operators import design
 from storelift.plans import campaigns
 
 
@@ -45,3 +46,28 @@ def test_rates_of_campaigns_that_share_sales(spark, shared_sales):
     stores = {1: range(6), 2: (1, 3, 5), 3: range(1, 6)}
     assert found == {(c, f"shop_{s}", period): 10.0 * (s + 1) + extra
                      for c, own in stores.items() for s in own for period, extra in (("history", 1.5), ("campaign", 5.5))}
+
+
+@pytest.fixture(scope="module")
+def reach(spark):
+    """Made-up scores of three stores in two campaigns, and the ZIPs around the stores."""
+    scores = spark.createDataFrame([(c, f"shop_{s}", float(s)) for c in (1, 2) for s in range(3)], "campaign_id long, store_id string, score double")
+    pairs = [("shop_0", "00501", True, 0), ("shop_0", "00502", False, 2), ("shop_1", "00502", True, 1), ("shop_1", "00503", False, 4),
+             ("shop_2", "00503", True, None)]
+    expansion = spark.createDataFrame([(*p, True) for p in pairs], "store_id string, zipcode_expanded string, is_original_zipcode boolean, radius int, validated boolean")
+    return scores, expansion
+
+
+def exchanges(df, *keys: str) -> int:
+    """How many shuffles of a plan deal out rows by all of these columns."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return sum("Exchange hashpartitioning" in line and all(f"{key}#" in line for key in keys) for line in plan.splitlines())
+
+
+def test_zips_are_listed_once_for_all_campaigns(spark, reach):
+    radii = spark.createDataFrame([(1, 2, 5), (2, 1, 2)], "campaign_id long, test_radius int, control_radius int")
+    found = design.influence_sets(*reach, radii)
+    assert exchanges(found, "campaign_id", "store_id", "score") == 0
+    assert {(r["campaign_id"], r["store_id"]): (r["test_influence"], r["control_influence"]) for r in found.collect()} == {
+        (1, "shop_0"): (["00501", "00502"], ["00501", "00502"]), (1, "shop_1"): (["00502"], ["00502", "00503"]), (1, "shop_2"): (["00503"], ["00503"]),
+        (2, "shop_0"): (["00501"], ["00501", "00502"]), (2, "shop_1"): (["00502"], ["00502"]), (2, "shop_2"): (["00503"], ["00503"])}
