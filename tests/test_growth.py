@@ -78,3 +78,12 @@ def test_stores_of_a_zip_are_moved_once_to_be_linked(spark):
     found = design.conflict_edges(spark.createDataFrame(rows, "campaign_id long, store_id string, test_influence array<string>, control_influence array<string>"))
     assert exchanges(found, "campaign_id", "zip") == 1
     assert sorted(map(tuple, found.collect())) == [(1, "b", "a"), (1, "c", "a"), (2, "b", "a")]
+
+
+def test_test_shares_need_no_search_of_their_own(spark, reach, monkeypatch):
+    plans = spark.createDataFrame([(1,), (2,)], "campaign_id long")
+    settings = design.candidate_settings(plans, (2, 5), (5,), (0.6, 0.7, 0.8))
+    searched, search = [], design.conflict_edges
+    monkeypatch.setattr(design, "conflict_edges", lambda influence: searched.append(influence.count()) or search(influence))
+    assert design.assign_candidates(*reach, settings).count() == 2 * 6 * 3
+    assert searched == [2 * 2 * 3]
