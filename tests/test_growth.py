@@ -87,3 +87,10 @@ def test_test_shares_need_no_search_of_their_own(spark, reach, monkeypatch):
     monkeypatch.setattr(design, "conflict_edges", lambda influence: searched.append(influence.count()) or search(influence))
     assert design.assign_candidates(*reach, settings).count() == 2 * 6 * 3
     assert searched == [2 * 2 * 3]
+
+
+def test_nearest_stores_are_found_in_one_move(spark, reach):
+    found = design.tie_stars(*reach, spark.createDataFrame([(1, 5), (2, 2)], "campaign_id long, control_radius int"))
+    assert exchanges(found, "campaign_id", "zipcode") == 1
+    assert sorted(map(tuple, found.collect())) == [
+        (1, "shop_1", "shop_0", 1, "00502"), (1, "shop_2", "shop_1", 1, "00503"), (2, "shop_1", "shop_0", 1, "00502")]
