@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+from storelift.operators.counters import SNAPSHOT
 from storelift.plans.maintenance import LAKE_COLUMNS, apply_resends, write_lake
 from storelift.streaming import counters as counter_stream
 from storelift.streaming import deliveries as delivery_stream
@@ -39,9 +40,21 @@ def test_counter_stream_handles_late_days_and_restarts(spark):
     got = sorted((r["date"].day, r["imp_1day"], r["clicks_1day"]) for r in
                  counter_stream.read_counter_deltas(spark, out).collect())
     assert got == [(2, 15, 1), (3, 15, 1)]
+    assert counter_stream.read_counter_deltas(spark, out).columns == [*SNAPSHOT, "imp_1day", "clicks_1day"]
     assert spark.read.parquet(out + "/quarantine").count() == 1
 
 
+def test_counter_batches_run_without_python(spark):
+    root = tempfile.mkdtemp(prefix="storelift-test-plan-")
+    src, out, ckpt = (os.path.join(root, p) for p in ("in", "out", "ckpt"))
+    os.makedirs(src)
+    # Made-up counter line.
+    _drop(spark, [("dsrow_x-p0_2024-09-01.json", 0, '1_10||{"imp": 10, "clicks": 1, "ctr": 10.0}')], LINE_SCHEMA, src, "a")
+    queries = counter_stream.start_counter_deltas(spark.readStream.schema(LINE_SCHEMA).parquet(src + "/*"), out, ckpt)
+    _run(queries)
+    assert all(not q.lastProgress["stateOperators"] for q in queries)
+
+
 LAKE = ("store_id string, retailer string, client string, brand string, week date, product string, product_cat string, "
         "product_sub_cat string, store_division string, sales_dollars double, sales_units double, sales_volume double, "
         "time_frame string, source_file string, loaded_at timestamp_ntz")
