@@ -5,6 +5,7 @@ import os
 import tempfile
 
 from storelift.operators.counters import SNAPSHOT
+from storelift.plans import maintenance
 from storelift.plans.maintenance import LAKE_COLUMNS, apply_resends, write_lake
 from storelift.streaming import counters as counter_stream
 from storelift.streaming import deliveries as delivery_stream
@@ -110,3 +111,14 @@ def test_resends_leave_other_groups_of_files_untouched(spark):
         (f"f{i}", 99.0 if i == 7 else float(i)) for i in range(40)}
     gone = before - set(glob.glob(f"{lake_dir}/*/*.parquet"))
     assert len(before) > 10 and len({os.path.dirname(path) for path in gone}) == 1
+
+
+def test_resends_open_only_their_own_groups(spark, monkeypatch):
+    lake_dir = tempfile.mkdtemp(prefix="storelift-test-groups-") + "/lake"
+    write_lake(spark.createDataFrame([_row("s", f"f{k}", 8, 1.0) for k in range(12)], LAKE), lake_dir, files_per_group=1)
+    read, merged = [], maintenance.merge.merge_late_deliveries
+    monkeypatch.setattr(maintenance.merge, "merge_late_deliveries", lambda lake, late: read.append(lake) or merged(lake, late))
+    resent = spark.createDataFrame([_row("s", "f3", 9, 5.0)], LAKE)
+    assert apply_resends(spark, lake_dir, resent).where("sales_dollars = 5").count() == 1
+    plan = read[0]._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "PartitionFilters: [isnotnull(file_group" in plan
