@@ -25,7 +25,7 @@ def _wide_expansion(t: Tables, campaigns: DataFrame) -> DataFrame:
 
 def _history_scores(t: Tables, campaigns: DataFrame) -> DataFrame:
     rows = sales.campaign_sales(campaigns, t.pos_weekly, periods=("history",), by_store=True)
-    return sales.store_weekly_rate(rows).select("campaign_id", "store_id", F.col("avg_sales").alias("score"))
+    return sales.store_weekly_rate(rows, by_week=True).select("campaign_id", "store_id", F.col("avg_sales").alias("score"))
 
 
 def _influence(t: Tables, campaigns: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
 """Sums per store move each sale once, however many campaigns share it."""
 
 import datetime as dt
+import re
 
 import pytest
 
-from storelift.operators import design
+from storelift.operators import design, sales
 from storelift.plans import campaigns
 
 
@@ -94,3 +95,22 @@ def test_nearest_stores_are_found_in_one_move(spark, reach):
     assert exchanges(found, "campaign_id", "zipcode") == 1
     assert sorted(map(tuple, found.collect())) == [
         (1, "shop_1", "shop_0", 1, "00502"), (1, "shop_2", "shop_1", 1, "00503"), (2, "shop_1", "shop_0", 1, "00502")]
+
+
+def sums_by_campaign_week(df) -> list[str]:
+    """The aggregates of a plan that hold one sum for every campaign, store and week."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if re.search(r"Aggregate\(keys=\[[^\]]*campaign_id#[^\]]*week#", line)]
+
+
+@pytest.mark.parametrize("job", [campaigns.incremental_lift], ids=lambda job: job.__name__)
+def test_no_sums_are_held_for_every_campaign_and_week(spark, shared_sales, job):
+    assert sums_by_campaign_week(job(spark, shared_sales)) == []
+
+
+def test_a_campaign_listed_twice_counts_its_sales_twice_a_week(spark, shared_sales):
+    periods = spark.read.parquet(f"{shared_sales}/campaigns.parquet").where("campaign_id = 2")
+    lake = spark.read.parquet(f"{shared_sales}/pos_weekly.parquet")
+    rates = sales.store_weekly_rate(sales.campaign_sales(periods.union(periods), lake, by_store=True), by_week=True)
+    assert {(r["store_id"], r["period"]): r["avg_sales"] for r in rates.collect()} == {
+        (f"shop_{s}", period): 2 * (10.0 * (s + 1) + extra) for s in (1, 3, 5) for period, extra in (("history", 1.5), ("campaign", 5.5))}
