@@ -103,7 +103,7 @@ def sums_by_campaign_week(df) -> list[str]:
     return [line for line in plan.splitlines() if re.search(r"Aggregate\(keys=\[[^\]]*campaign_id#[^\]]*week#", line)]
 
 
-@pytest.mark.parametrize("job", [campaigns.incremental_lift, campaigns.running_rate_lift], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [campaigns.incremental_lift, campaigns.running_rate_lift, campaigns.historical_lift], ids=lambda job: job.__name__)
 def test_no_sums_are_held_for_every_campaign_and_week(spark, shared_sales, job):
     assert sums_by_campaign_week(job(spark, shared_sales)) == []
 
