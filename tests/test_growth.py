@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from storelift.operators import design, sales
+from storelift.operators import design, sales, tiers
 from storelift.plans import campaigns
 
 
@@ -103,7 +103,11 @@ def sums_by_campaign_week(df) -> list[str]:
     return [line for line in plan.splitlines() if re.search(r"Aggregate\(keys=\[[^\]]*campaign_id#[^\]]*week#", line)]
 
 
-@pytest.mark.parametrize("job", [campaigns.incremental_lift, campaigns.running_rate_lift, campaigns.historical_lift], ids=lambda job: job.__name__)
+def tiered_stores(spark, folder):
+    return tiers.tier_stores(campaigns.incremental_lift(spark, folder))
+
+
+@pytest.mark.parametrize("job", [campaigns.incremental_lift, campaigns.running_rate_lift, campaigns.historical_lift, tiered_stores], ids=lambda job: job.__name__)
 def test_no_sums_are_held_for_every_campaign_and_week(spark, shared_sales, job):
     assert sums_by_campaign_week(job(spark, shared_sales)) == []
 
