@@ -56,7 +56,9 @@ def judge_effects(growth: DataFrame, arms: DataFrame, keys: list[str]) -> DataFr
     A group holds one row for each store of a campaign, so it fits in a task.
     """
     ship_package(growth.sparkSession)
-    rows = growth.join(arms, ["campaign_id", "store_id"])
+    # A store's arms are listed, so that growth that lies by store is not moved to meet them.
+    listed = arms.where("campaign_id IS NOT NULL").groupBy("store_id").agg(F.map_from_entries(F.collect_list(F.struct("campaign_id", "group_name"))).alias("_arms"))
+    rows = growth.join(listed, "store_id").withColumn("group_name", F.col("_arms")[F.col("campaign_id")]).where("group_name IS NOT NULL").drop("_arms")
     schema = ", ".join(f"{x} {rows.schema[x].dataType.simpleString()}" for x in keys)
 
     def judge(stores: pa.Table) -> pa.Table:

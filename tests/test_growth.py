@@ -6,7 +6,7 @@ import re
 import pytest
 
 from storelift.operators import design, sales, tiers
-from storelift.plans import campaigns
+from storelift.plans import campaigns, measurement_checks
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +37,8 @@ def moved_weeks(df) -> list[str]:
     return [line for line in plan.splitlines() if "Exchange hashpartitioning(campaign_id" in line and "week#" in line]
 
 
-@pytest.mark.parametrize("job", [campaigns.store_weekly_rate, campaigns.historical_lift, campaigns.running_rate_lift, campaigns.incremental_lift], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [campaigns.store_weekly_rate, campaigns.historical_lift, campaigns.running_rate_lift, campaigns.incremental_lift,
+                                 measurement_checks.lift_significance], ids=lambda job: job.__name__)
 def test_shared_sales_are_moved_once(spark, shared_sales, job):
     assert moved_weeks(job(spark, shared_sales)) == []
 
@@ -118,3 +119,12 @@ def test_a_campaign_listed_twice_counts_its_sales_twice_a_week(spark, shared_sal
     rates = sales.store_weekly_rate(sales.campaign_sales(periods.union(periods), lake, by_store=True), by_week=True)
     assert {(r["store_id"], r["period"]): r["avg_sales"] for r in rates.collect()} == {
         (f"shop_{s}", period): 2 * (10.0 * (s + 1) + extra) for s in (1, 3, 5) for period, extra in (("history", 1.5), ("campaign", 5.5))}
+
+
+def test_significance_of_campaigns_that_share_sales(spark, shared_sales):
+    """All stores grow alike, so no effect is found for any product."""
+    found = measurement_checks.lift_significance(spark, shared_sales).collect()
+    assert {(r["campaign_id"], r["phase"], r["product"]): (r["test_stores"], r["control_stores"]) for r in found} == {
+        (1, "live", None): (3, 3), (1, "live", "green tea"): (1, 2), (1, "live", "black tea"): (2, 1), (2, "live", None): (1, 2),
+        (2, "live", "green tea"): (1, 2), (3, "live", None): (2, 3), (3, "live", "green tea"): (1, 2), (3, "live", "black tea"): (1, 1)}
+    assert all(r["effect"] == pytest.approx(0, abs=1e-9) and r["p_value"] == 1 for r in found)
