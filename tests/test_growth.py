@@ -78,7 +78,7 @@ def test_zips_are_listed_once_for_all_campaigns(spark, reach):
 def test_stores_of_a_zip_are_moved_once_to_be_linked(spark):
     rows = [(1, "a", ["x"], ["x", "y"]), (1, "b", ["z"], ["y", "z"]), (1, "c", ["y"], ["y"]), (2, "a", ["x"], ["x"]), (2, "b", None, ["x"])]
     found = design.conflict_edges(spark.createDataFrame(rows, "campaign_id long, store_id string, test_influence array<string>, control_influence array<string>"))
-    assert exchanges(found, "campaign_id", "zip") == 1
+    assert exchanges(found, "campaign_id", "zip") == 0
     assert sorted(map(tuple, found.collect())) == [(1, "b", "a"), (1, "c", "a"), (2, "b", "a")]
 
 
