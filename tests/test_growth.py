@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from storelift.operators import design, sales, tiers
+from storelift.operators import design, running, sales, tiers
 from storelift.plans import campaigns, measurement_checks
 
 
@@ -82,6 +82,20 @@ def test_stores_of_a_zip_are_moved_once_to_be_linked(spark):
     assert sorted(map(tuple, found.collect())) == [(1, "b", "a"), (1, "c", "a"), (2, "b", "a")]
 
 
+def test_small_components_share_a_python_call(spark):
+    """Made-up stores of two plans: two that a ZIP ties together, and one on its own."""
+    rows = [(c, s, label, zips, zips) for c in (1, 2) for s, label, zips in (("a", "a", ["x", "y"]), ("b", "a", ["x", "y"]), ("c", "c", ["z"]))]
+    found = running.place_steps(spark.createDataFrame(
+        rows, "campaign_id long, store_id string, component string, test_influence array<string>, control_influence array<string>"))
+    assert "FlatMapGroups" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [(c, s, label, 1, 1, 1) for c in (1, 2) for s, label in (("a", "a"), ("b", "a"), ("c", "c"))]
+
+
+def test_zips_that_tie_the_same_stores_count_once():
+    stores = [("a", ["x", "y"], ["v", "x", "y"]), ("b", None, ["x", "y"]), ("c", ["w"], None)]
+    assert running.telling_zips(stores) == [("a", ["x"], ["x"]), ("b", None, ["x"]), ("c", [], None)]
+
+
 def test_test_shares_need_no_search_of_their_own(spark, reach, monkeypatch):
     plans = spark.createDataFrame([(1,), (2,)], "campaign_id long")
     settings = design.candidate_settings(plans, (2, 5), (5,), (0.6, 0.7, 0.8))
